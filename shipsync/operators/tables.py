@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, LongType, IntegerType
 
@@ -100,7 +101,11 @@ def assign_identity(
     tagged = ranged.withColumn("_id_part", F.spark_partition_id()).withColumn(
         "_id_pos", F.monotonically_increasing_id()
     )
+    # Persist first so the checkpoint writes from the cache instead of recomputing the input.
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = tagged
     tagged = tagged.checkpoint(eager=True)
+    cached.unpersist()
     counts = (
         tagged.groupBy("_id_part")
         .agg(F.count(F.lit(1)).alias("n"), F.min("_id_pos").alias("first"))

@@ -6,6 +6,7 @@ maintain the account mirror and compute day-over-day change sets.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
@@ -48,6 +49,15 @@ def _stage_builders(sources: Sources, cfg: StagingConfig, table: Callable[[str],
     }
 
 
+# Shipment stages grouped into waves: a stage only reads stages of earlier waves.
+SHIPMENT_WAVES = (
+    ("stg_accounts", "stg_addresses", "stg_order_extract", "stg_products", "stg_asset_extract"),
+    ("stg_order_enriched",),
+    ("stg_orders",),
+    ("stg_assets",),
+)
+
+
 def run_stages(
     spark: SparkSession,
     store: RunStore,
@@ -55,22 +65,35 @@ def run_stages(
     names: Sequence[str],
     builders: Mapping[str, Callable[[], DataFrame]],
     widths: Mapping[str, Mapping[str, int]] | None = None,
+    waves: Sequence[Sequence[str]] | None = None,
 ) -> list[tuple[str, int]]:
-    """Write each table of a run in order, skipping tables already recorded as done.
+    """Write each table of a run, skipping tables already recorded as done.
 
-    Later stages read earlier ones back from their written files, which cuts the
-    lineage: a lost executor never recomputes an upstream stage.
+    Stages of one wave are independent and are submitted as concurrent Spark
+    jobs, so small stages share the cluster instead of queueing. Later stages
+    read earlier ones back from their written files, which cuts the lineage: a
+    lost executor never recomputes an upstream stage.
     """
-    counts = []
-    for name in names:
+
+    def build(name: str) -> int:
         rows = store.done_rows(run, name)
         if rows is None:
             df = builders[name]()
             if widths and name in widths:
                 df = enforce_widths(df, widths[name])
             rows = store.write_table(run, name, df)
-        counts.append((name, rows))
-    return counts
+        return rows
+
+    done: dict[str, int] = {}
+    for wave in waves or [[n] for n in names]:
+        todo = [n for n in wave if n in names]
+        if len(todo) == 1:
+            done[todo[0]] = build(todo[0])
+            continue
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for name, rows in zip(todo, pool.map(build, todo)):
+                done[name] = rows
+    return [(n, done[n]) for n in names]
 
 
 def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target: str) -> DataFrame:
@@ -85,7 +108,7 @@ def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target
     staged_sources = dict(sources, fact_shipments=window)
     try:
         builders = _stage_builders(staged_sources, cfg, lambda n: store.read_table(run, n))
-        counts = run_stages(spark, store, run, SHIPMENT_STAGES, builders, cfg.declared_widths)
+        counts = run_stages(spark, store, run, SHIPMENT_STAGES, builders, cfg.declared_widths, SHIPMENT_WAVES)
     finally:
         window.unpersist()
     store.complete(run, dict(counts))
@@ -115,7 +138,8 @@ def channel_directory_sync(spark: SparkSession, channel_sources: Sources, cfg: S
     store = RunStore(spark, target)
     run = store.open_run("snapshot")
     builders = build_channel_stages(channel_sources, cfg, lambda n: store.read_table(run, n))
-    counts = run_stages(spark, store, run, CHANNEL_STAGES, builders)
+    waves = (("stg_channel_products", "stg_channel_addresses", "stg_channel_contacts"), ("stg_channel_accounts",))
+    counts = run_stages(spark, store, run, CHANNEL_STAGES, builders, waves=waves)
     store.complete(run, dict(counts))
     return _counts_frame(spark, counts)
 
