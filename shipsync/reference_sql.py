@@ -47,6 +47,16 @@ def load_sources(directory: Path = SQL_DIR) -> dict[str, str]:
 HELPERS = {"legacy_tag_candidates", "eligible_orders"}
 
 
-def reference_queries(directory: Path = SQL_DIR) -> dict[str, str]:
-    sources = load_sources(directory)
-    return {name: compose(name, sources) for name in sources if name not in HELPERS}
+def reference_queries(*directories: Path) -> dict[str, str]:
+    """Composed reference SQL of every job in the given folders (default: the library's).
+
+    Names starting with ``stand_in_`` or listed in HELPERS only feed other queries.
+    """
+    sources: dict[str, str] = {}
+    for d in directories or (SQL_DIR,):
+        sources.update(load_sources(d))
+    return {
+        name: compose(name, sources)
+        for name in sources
+        if name not in HELPERS and not name.startswith("stand_in_")
+    }
