@@ -161,10 +161,15 @@ def sink_csv_export(df: DataFrame, path: str) -> int:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a folder written by sink_csv_export back (quoted fields may span lines)."""
+    """Read a folder written by sink_csv_export back (quoted fields may span lines).
+
+    An empty unquoted field is NULL and "" is empty text: the NULL marker is set
+    to a string that never occurs, so only truly empty fields become NULL.
+    """
     reader = (
         spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0001<null>\u0001").option("emptyValue", "")
     )
     if schema is not None:
         reader = reader.schema(schema)
