@@ -5,7 +5,7 @@ distinct values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipsync.config import StagingConfig
@@ -59,16 +59,14 @@ def daily_load_volume(sources: Sources, cfg: StagingConfig) -> DataFrame:
     rows = fact.groupBy(F.to_date("fs_etl_load_date").alias("load_date")).agg(F.count(F.lit(1)).alias("fact_rows"))
     eligible = (F.col("fs_equipment") == 1) & (F.col("fs_returned") == 0)
     midnight = F.col("fs_etl_load_date") == F.to_date("fs_etl_load_date").cast("timestamp_ntz")
-    per_ship = fact.select(
-        "fs_shipments_key",
-        F.to_date("fs_etl_load_date").alias("load_date"),
-        F.coalesce(eligible, F.lit(False)).alias("_eq"),
-        midnight.alias("_mid"),
-    ).distinct()
+    per_ship = fact.groupBy(F.to_date("fs_etl_load_date").alias("load_date"), "fs_shipments_key").agg(
+        F.max(F.coalesce(eligible, F.lit(False))).alias("_eq"),
+        F.max(midnight).alias("_mid"),
+    )
     ships = per_ship.groupBy("load_date").agg(
-        F.count_distinct("fs_shipments_key").alias("shipments"),
-        F.count_distinct(F.when(F.col("_eq"), F.col("fs_shipments_key"))).alias("equipment_shipments"),
-        F.count_distinct(F.when(F.col("_mid"), F.col("fs_shipments_key"))).alias("midnight_shipments"),
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("_eq")).alias("equipment_shipments"),
+        F.count_if(F.col("_mid")).alias("midnight_shipments"),
     )
     return rows.join(ships, "load_date").select(
         "load_date", "fact_rows", "shipments", "equipment_shipments", "midnight_shipments"
@@ -89,8 +87,7 @@ def top_billto_customers(sources: Sources, cfg: StagingConfig, top: int = 10) ->
     )
     ranked = per_customer.orderBy(F.col("shipments").desc(), F.col("customer_number").asc_nulls_first()).limit(top)
     total = ships.agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-
+    # The window runs over the ten ranked rows only.
     order = Window.orderBy(F.col("shipments").desc(), F.col("customer_number").asc_nulls_first())
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),

@@ -248,6 +248,21 @@ def order_variant_counts(orders: DataFrame) -> DataFrame:
     return g.where(F.col("variants") > 1)
 
 
+def repeated_row_count(df: DataFrame, first: str, per_value: DataFrame | None = None) -> DataFrame:
+    """Rows beyond the first copy of each group of identical rows (NULL equal to NULL), one row.
+
+    Identical rows share their first column, so only rows whose first-column value
+    occurs more than once are compared in full; all other rows shuffle just that
+    one column, pre-aggregated on the map side.
+    """
+    per_value = per_value if per_value is not None else df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
+    repeated_keys = per_value.where(F.col("_n") > 1).select(F.col(first).alias("_rk"))
+    candidates = df.join(repeated_keys, df[first].eqNullSafe(repeated_keys["_rk"]), "left_semi")
+    rows = candidates.agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = candidates.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    return rows.select((F.col("_rows") - distinct.scalar()).cast("long").alias("violations"))
+
+
 def source_quality_report(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Rows breaking basic promises in every source table, and orphan fact keys (43 rows)."""
     parts = []
@@ -263,9 +278,7 @@ def source_quality_report(sources: Sources, cfg: StagingConfig) -> DataFrame:
                                          F.col("null_first_column").alias("violations")))
         parts.append(first_checks.select(F.lit(table).alias("table_name"), F.lit("repeated_first_column").alias("check_name"),
                                          F.col("repeated_first_column").alias("violations")))
-        repeated = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations")
-        )
+        repeated = repeated_row_count(df, first, per_value)
         parts.append(repeated.select(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("check_name"),
                                      "violations"))
     fact = sources["fact_shipments"]
@@ -284,15 +297,23 @@ def source_quality_report(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
 
 def fact_quarantine(sources: Sources, cfg: StagingConfig) -> DataFrame:
-    """Window fact rows classified before staging: the first failing check per shipment, or NULL."""
-    rows = window_facts(sources, cfg).select(*FACT_COLUMNS).distinct()
-    per_key = rows.groupBy("fs_shipments_key").agg(
-        F.count(F.lit(1)).alias("_variants"),
+    """Window fact rows classified before staging: the first failing check per shipment, or NULL.
+
+    Copies are compared in full only for shipment keys loaded more than once.
+    """
+    window = window_facts(sources, cfg).select(*FACT_COLUMNS)
+    per_key = window.groupBy("fs_shipments_key").agg(
+        F.count(F.lit(1)).alias("_copies"),
         F.max(F.col("fs_equipment").isNull() | F.col("fs_returned").isNull()).alias("_null_flag"),
         *[F.first(d[1]).alias(d[1]) for d in DIMENSIONS[:5]],
     )
-    x = per_key
-    checks = [(F.col("_variants") > 1, "conflicting_copies"), (F.col("_null_flag"), "null_flag")]
+    repeated = per_key.where(F.col("_copies") > 1).select("fs_shipments_key")
+    variants = (
+        window.join(repeated, "fs_shipments_key", "left_semi").distinct()
+        .groupBy("fs_shipments_key").agg(F.count(F.lit(1)).alias("_variants"))
+    )
+    x = per_key.join(variants, "fs_shipments_key", "left")
+    checks = [(F.coalesce(F.col("_variants"), F.lit(1)) > 1, "conflicting_copies"), (F.col("_null_flag"), "null_flag")]
     for name, fk, table, dk, _ in DIMENSIONS[:5]:
         keys = distinct_keys(sources[table], dk, f"_has_{name}")
         x = x.join(keys, x[fk] == keys[f"_has_{name}"], "left")
