@@ -232,6 +232,12 @@ def warehouse_id_width_check(spark, source_dir, cfg=None):
     return a.unionByName(b)
 
 
+def upsert_key_conflicts(spark, source_dir, cfg=None):
+    """Staged rows sharing one external ID in the tables the CRM upserts by external ID."""
+    stages = S.build_shipment_stages(_src(spark, source_dir, *ALL), _cfg(cfg), with_ids=False)
+    return Q.upsert_key_conflicts(stages)
+
+
 def fact_quarantine(spark, source_dir, cfg=None, target: str | None = None):
     """Classify window fact rows; write quarantined rows with their reason and accepted rows."""
     cfg = _cfg(cfg)
@@ -321,6 +327,14 @@ def staging_change_set(spark, source_dir, cfg=None):
     return Y.staging_change_set(old, S.stg_products(src, cfg))
 
 
+def asset_change_set(spark, source_dir, cfg=None):
+    """Asset change set between the previous day's staging and as_of's, by shipment key."""
+    cfg = _cfg(cfg)
+    src = _src(spark, source_dir, *ALL)
+    old = S.stg_assets(src, cfg.replace(as_of=cfg.as_of - timedelta(days=1)))
+    return Y.staging_change_set(old, S.stg_assets(src, cfg), key="dw_shipments_key")
+
+
 # ------------------------------------------------------------------ streaming
 
 

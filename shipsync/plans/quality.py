@@ -332,3 +332,31 @@ def fact_quarantine_rows(sources: Sources, cfg: StagingConfig) -> tuple[DataFram
     accepted = x.where(~F.col("quarantined")).select(*FACT_COLUMNS)
     quarantined = x.where(F.col("quarantined")).select(*FACT_COLUMNS, "reason")
     return accepted, quarantined
+
+
+# Staged tables the CRM upserts by external ID, with that ID's column.
+UPSERT_KEYS = (
+    ("stg_accounts", "warehouse_id"),
+    ("stg_addresses", "warehouse_id"),
+    ("stg_orders", "warehouse_id"),
+    ("stg_products", "warehouse_id__c"),
+    ("stg_assets", "dw_shipments_key"),
+)
+
+
+def upsert_key_conflicts(stages) -> DataFrame:
+    """External IDs held by more than one staged row, per table; an upsert by ID would keep one.
+
+    stages maps table names to staged DataFrames. IDs compare exactly; NULL IDs
+    are left out (they cannot be upserted at all).
+    """
+    parts = []
+    for table, key in UPSERT_KEYS:
+        df = stages[table]
+        ids = df.select(F.col(key).cast("string").alias("external_id")).where(F.col("external_id").isNotNull())
+        counts = ids.groupBy("external_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        parts.append(counts.select(F.lit(table).alias("table_name"), "external_id", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

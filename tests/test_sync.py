@@ -121,3 +121,20 @@ def test_snapshot_refuses_incompatible_schema(spark, sf001, scratch):
         spark, src, os.path.join(scratch, "snap"), CFG.as_of, ["dim_sales_office", "dim_sales_personnel"]).collect()}
     assert out == {"dim_sales_office": good.num_rows, "dim_sales_personnel": None}
     assert not os.path.exists(os.path.join(scratch, "snap", "dim_sales_personnel"))
+
+
+def test_asset_change_set_matches_a_direct_comparison(spark, sources):
+    old_cfg = CFG.replace(as_of=dt.date(2026, 11, 30))
+    old, new = S.stg_assets(sources, old_cfg), S.stg_assets(sources, CFG)
+    got = {r["dw_shipments_key"]: r["change"] for r in Y.staging_change_set(old, new, "dw_shipments_key").collect()}
+    before = {r["dw_shipments_key"]: tuple(r) for r in old.collect()}
+    after = {r["dw_shipments_key"]: tuple(r) for r in new.collect()}
+    want = {}
+    for k in set(before) | set(after):
+        if k not in before:
+            want[k] = "insert"
+        elif k not in after:
+            want[k] = "delete"
+        elif before[k] != after[k]:
+            want[k] = "update"
+    assert got == want and want
