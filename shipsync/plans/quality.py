@@ -196,7 +196,7 @@ def order_number_text_mismatch(sources: Sources, cfg: StagingConfig) -> DataFram
     )
     texts = active.select("_text").distinct()
     unmatched = nums.join(texts, F.rtrim("so_number") == texts["_text"], "left_anti")
-    value = F.rtrim("so_number").cast("decimal(38,0)")
+    value = F.rtrim("so_number").try_cast("decimal(38,0)")
     pairs = unmatched.join(active, value == active["soh_order_number"].cast("decimal(38,0)"))
     return pairs.select("so_number", "soh_order_number").distinct()
 
