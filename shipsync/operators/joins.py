@@ -27,6 +27,57 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# A key is hot when it holds more than this share of the rows on the fact side.
+HOT_KEY_SHARE = 0.01
+# At most this many hot keys are isolated (their dimension rows are broadcast).
+MAX_HOT_KEYS = 1000
+
+
+def adaptive_skew_handling(spark) -> bool:
+    """True when adaptive execution will split skewed sort-merge partitions at run time."""
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
+    """Key values holding more than `share` of df's rows (at most `limit` of them, largest first).
+
+    One aggregation with a map-side partial step; only the few hot values reach
+    the driver, never rows.
+    """
+    counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hk").isNotNull())
+    total = df.agg(F.count(F.lit(1)).alias("_t"))
+    hot = counts.where(F.col("_hn") > total.scalar() * share).orderBy(F.col("_hn").desc()).limit(limit)
+    return [r["_hk"] for r in hot.collect()]
+
+
+def lookup_join(
+    left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, how: str = "left", isolate: bool | None = None
+) -> DataFrame:
+    """Join fact-side rows to a dimension whose key is unique, robust to hot keys.
+
+    When adaptive execution handles skew (the default) this is a plain equi-join.
+    Otherwise, or when isolate=True, the hot key values of the left side are
+    found first; their few dimension rows are broadcast to the rows holding them,
+    and only the remaining rows take the shuffled join, so no task receives a hot
+    key's share of the rows.
+    """
+    if isolate is None:
+        isolate = not adaptive_skew_handling(left.sparkSession)
+    if not isolate:
+        return left.join(dim, left[left_key] == dim[dim_key], how)
+    hot = hot_keys(left, left_key)
+    if not hot:
+        return left.join(dim, left[left_key] == dim[dim_key], how)
+    hot_rows = left.where(F.col(left_key).isin(hot))
+    cold_rows = left.where(~F.col(left_key).isin(hot) | F.col(left_key).isNull())
+    hot_dim = F.broadcast(dim.where(F.col(dim_key).isin(hot)))
+    return hot_rows.join(hot_dim, hot_rows[left_key] == hot_dim[dim_key], how).unionByName(
+        cold_rows.join(dim, cold_rows[left_key] == dim[dim_key], how)
+    )
+
+
 def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 

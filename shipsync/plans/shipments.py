@@ -36,7 +36,7 @@ from shipsync.functions.text import (
 from shipsync.operators.aggregates import agg_survivorship_max, distinct_rows, folded_max
 from shipsync.operators.filters import filter_current_rows, load_window
 from shipsync.operators.joins import (
-    bounded_broadcast, join_padded_prefix, join_touched_members, join_validate_reference,
+    bounded_broadcast, join_padded_prefix, lookup_join, join_touched_members, join_validate_reference,
 )
 from shipsync.operators.tables import assign_identity
 
@@ -261,10 +261,10 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     personnel = _small(sources["dim_sales_personnel"])
     office = _small(sources["dim_sales_office"])
 
-    x = keys.join(oi, keys["fs_order_info_key"] == oi["doi_order_info_key"], "inner")
-    x = x.join(billto, x["fs_customer_billto_key"] == billto["dcb_customer_billto_key"], "left")
-    x = x.join(shipto, x["fs_customer_shipto_key"] == shipto["dcs_customer_shipto_key"], "left")
-    x = x.join(job, x["fs_job_key"] == job["dj_job_key"], "left")
+    x = lookup_join(keys, oi, "fs_order_info_key", "doi_order_info_key", "inner")
+    x = lookup_join(x, billto, "fs_customer_billto_key", "dcb_customer_billto_key")
+    x = lookup_join(x, shipto, "fs_customer_shipto_key", "dcs_customer_shipto_key")
+    x = lookup_join(x, job, "fs_job_key", "dj_job_key")
     x = x.join(personnel, x["fs_sales_channel_personnel_key"] == personnel["dscp_sales_channel_personnel_key"], "left")
     x = x.join(office, x["fs_sales_channel_office_key"] == office["dsco_sales_channel_office_key"], "left")
 
@@ -456,9 +456,9 @@ def stg_asset_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     office = _small(sources["dim_sales_office"])
 
     x = fact.join(product, fact["fs_product_key"] == product["dep_equipment_product_key"], "left")
-    x = x.join(oi, x["fs_order_info_key"] == oi["doi_order_info_key"], "left")
-    x = x.join(job, x["fs_job_key"] == job["dj_job_key"], "left")
-    x = x.join(shipto, x["fs_customer_shipto_key"] == shipto["dcs_customer_shipto_key"], "left")
+    x = lookup_join(x, oi, "fs_order_info_key", "doi_order_info_key")
+    x = lookup_join(x, job, "fs_job_key", "dj_job_key")
+    x = lookup_join(x, shipto, "fs_customer_shipto_key", "dcs_customer_shipto_key")
     x = x.join(personnel, x["fs_sales_channel_personnel_key"] == personnel["dscp_sales_channel_personnel_key"], "left")
     x = x.join(office, x["fs_sales_channel_office_key"] == office["dsco_sales_channel_office_key"], "left")
     x = join_padded_prefix(

@@ -128,3 +128,15 @@ def test_width_enforcement_fails_the_query(spark):
     assert enforce_widths(df, {"w": 10}).count() == 1
     with pytest.raises(Exception):
         enforce_widths(df, {"w": 9}).collect()
+
+
+def test_lookup_join_isolating_hot_keys_matches_plain_join(spark):
+    from shipsync.operators.joins import hot_keys, lookup_join
+
+    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
+                                 "k bigint, v int")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 30)], "dk bigint, name string")
+    assert hot_keys(fact, "k") == [1]
+    plain = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "dk", isolate=False).fillna(-1).collect())
+    split = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "dk", isolate=True).fillna(-1).collect())
+    assert plain == split and len(plain) == 339
