@@ -55,7 +55,7 @@ def strip_quotes(c: ColumnOrName) -> Column:
     return F.replace(col(c), F.lit('"'), F.lit(""))
 
 
-def strip_token(c: ColumnOrName, token: str, any_case: bool = False) -> Column:
+def strip_sentinel(c: ColumnOrName, token: str, any_case: bool = False) -> Column:
     """Delete every occurrence of a substring ('-12' loses '-1' and becomes '2')."""
     if any_case:
         return F.regexp_replace(col(c).cast("string"), "(?i)" + re.escape(token), "")
@@ -106,6 +106,11 @@ def blank_fallback(c: ColumnOrName, fallback: ColumnOrName) -> Column:
     return F.when(t == "", col(fallback)).otherwise(t)
 
 
+def coalesce_sources(*cs: ColumnOrName) -> Column:
+    """The first non-NULL of several sources (preferred source first), or a default given as a literal."""
+    return F.coalesce(*[col(c) for c in cs])
+
+
 def cast_text(c: ColumnOrName) -> Column:
     return col(c).cast("string")
 

@@ -53,7 +53,7 @@ def filter_current_rows(df: DataFrame, flag: str) -> DataFrame:
     return df.filter(F.col(flag) == 1)
 
 
-def like_any(c: ColumnOrName, patterns: Iterable[str]) -> Column:
+def filter_like_any(c: ColumnOrName, patterns: Iterable[str]) -> Column:
     """OR of SQL LIKE patterns."""
     cond = F.lit(False)
     for p in patterns:
@@ -61,5 +61,5 @@ def like_any(c: ColumnOrName, patterns: Iterable[str]) -> Column:
     return cond
 
 
-def is_null(c: ColumnOrName) -> Column:
+def filter_is_null(c: ColumnOrName) -> Column:
     return col(c).isNull()

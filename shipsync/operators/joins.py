@@ -108,6 +108,23 @@ def join_current_version(df: DataFrame, dim: DataFrame, left_key: str, right_key
     return df.join(current, df[left_key] == current[right_key], "left")
 
 
+def join_derived_table(df: DataFrame, derived: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a composed DataFrame (itself a join or aggregate) as one more lookup."""
+    return df.join(derived, on, how)
+
+
+def join_cross_source(df: DataFrame, lookups: Sequence[tuple]) -> DataFrame:
+    """Left-join lookups that come from different sources (Parquet, JDBC, staged tables).
+
+    lookups holds (source_df, condition-or-columns); each is an ordinary DataFrame,
+    so the sources only meet inside Spark's join.
+    """
+    out = df
+    for source, on in lookups:
+        out = out.join(source, on(out, source) if callable(on) else on, "left")
+    return out
+
+
 def join_star(fact: DataFrame, dims: Sequence[tuple]) -> DataFrame:
     """Flatten a fact against several dimensions.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shipsync.config import StagingConfig
 from shipsync.functions.decode import source_system_code
-from shipsync.functions.text import blank_fallback, fold_if, strip_token, zero_pad
+from shipsync.functions.text import blank_fallback, fold_if, strip_sentinel, zero_pad
 from shipsync.operators.aggregates import distinct_rows, folded_max
 from shipsync.operators.filters import filter_current_rows
 from shipsync.operators.joins import (
@@ -85,7 +85,7 @@ def account_name_fallback(sources: Sources, cfg: StagingConfig) -> DataFrame:
 def product_key_text(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Product keys as CRM text with the unknown-member '-1' removed, with shipment counts."""
     counts = sources["fact_shipments"].groupBy("fs_product_key").agg(F.count(F.lit(1)).alias("shipments"))
-    return counts.select("fs_product_key", strip_token("fs_product_key", "-1").alias("product_key_text"), "shipments")
+    return counts.select("fs_product_key", strip_sentinel("fs_product_key", "-1").alias("product_key_text"), "shipments")
 
 
 def line_number_padding(sources: Sources, cfg: StagingConfig) -> DataFrame:

@@ -31,7 +31,7 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key, date_text
 from shipsync.functions.decode import source_system_code
 from shipsync.functions.text import (
-    blank_fallback, escape_if, fold, fold_if, key_concat_strict, strip_quotes, strip_token, trim_spaces, upper_case,
+    blank_fallback, coalesce_sources, escape_if, fold, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
 )
 from shipsync.operators.aggregates import agg_survivorship_max, distinct_rows, folded_max
 from shipsync.operators.filters import filter_current_rows, load_window
@@ -345,7 +345,7 @@ def stg_order_enriched(
 
     v = join_validate_reference(extract, "billto_cust_warehouse_id", accounts, "warehouse_id", fold_text=f)
     v = join_validate_reference(v, "billto_addr_warehouse_id", addresses, "warehouse_id", fold_text=f)
-    v = v.withColumn("billto_addr_warehouse_id", strip_token("billto_addr_warehouse_id", "unknown", any_case=True))
+    v = v.withColumn("billto_addr_warehouse_id", strip_sentinel("billto_addr_warehouse_id", "unknown", any_case=True))
     v = join_validate_reference(v, "job_addr_warehouse_id", addresses, "warehouse_id", fold_text=f)
 
     v = v.withColumn("_so", fold_if("so_number", f))
@@ -378,9 +378,9 @@ def stg_order_enriched(
         F.col("billto_cust_warehouse_id"),
         esc("billto_addr_warehouse_id").alias("billto_addr_warehouse_id"),
         esc("job_addr_warehouse_id").alias("job_addr_warehouse_id"),
-        esc(F.coalesce("ods_cust_po", "leg_cust_po")).alias("customer_po"),
-        esc(F.coalesce("ods_rep_po", "leg_rep_po")).alias("rep_po"),
-        esc(F.coalesce("ods_job_number", "leg_job_number")).alias("tools_job_number"),
+        esc(coalesce_sources("ods_cust_po", "leg_cust_po")).alias("customer_po"),
+        esc(coalesce_sources("ods_rep_po", "leg_rep_po")).alias("rep_po"),
+        esc(coalesce_sources("ods_job_number", "leg_job_number")).alias("tools_job_number"),
         esc(F.col("leg_header_key").cast("string")).alias("oh_header_key"),
         esc(F.col("leg_orig_header_id").cast("string")).alias("oh_orig_system_header_id"),
         esc(date_text(entry)).alias("order_entry_date"),
@@ -568,8 +568,8 @@ def stg_assets(
     v = join_validate_reference(v, "job_address_warehouse_id", addresses, "warehouse_id", fold_text=f, keep="parent")
     v = v.withColumns(
         {
-            "dw_equipment_key": strip_token("dw_equipment_key", "-1"),
-            "dw_product_key": strip_token("dw_product_key", "-1"),
+            "dw_equipment_key": strip_sentinel("dw_equipment_key", "-1"),
+            "dw_product_key": strip_sentinel("dw_product_key", "-1"),
             "dw_source_system": F.coalesce("dw_source_system", F.lit("2")),
         }
     ).drop("dw_customer_billto_key", "dw_customer_shipto_key")

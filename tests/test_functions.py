@@ -10,7 +10,7 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key
 from shipsync.functions.decode import agent_type_label, flag_label, source_system_code
 from shipsync.functions.text import (
-    blank_fallback, escape_quotes, fold, key_concat_strict, key_concat_tolerant, strip_quotes, strip_token,
+    blank_fallback, escape_quotes, fold, key_concat_strict, key_concat_tolerant, strip_quotes, strip_sentinel,
     trim_spaces, zero_pad,
 )
 from shipsync.plans.shipments import office_number, rep_key
@@ -48,7 +48,7 @@ def test_zero_pad_never_truncates(spark):
 
 def test_strip_token_removes_every_substring(spark):
     df = one_column(spark, [-1, -12, -101, 31, None], kind="bigint")
-    assert values(df, strip_token("v", "-1")) == ["", "2", "01", "31", None]
+    assert values(df, strip_sentinel("v", "-1")) == ["", "2", "01", "31", None]
 
 
 def test_quotes_double_and_strip(spark):
