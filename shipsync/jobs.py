@@ -9,6 +9,7 @@ checkpoint directory (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from shipsync.plans import quality as Q
 from shipsync.plans import shipments as S
 from shipsync.plans import sync as Y
 from shipsync.session import work_path
+from shipsync.sources.sinks import sink_replace
 from shipsync.sources.tables import load_sources, read_source, table_path
 from shipsync.streaming import shipments as T
 
@@ -244,8 +246,8 @@ def fact_quarantine(spark, source_dir, cfg=None, target: str | None = None):
     src = _src(spark, source_dir, FACT, "dim_order_info", "dim_billto", "dim_shipto", "dim_job", "dim_product")
     target = target or _work(spark, "fact_quarantine", source_dir, f"as_of={cfg.as_of.isoformat()}")
     accepted, quarantined = Q.fact_quarantine_rows(src, cfg)
-    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
-    accepted.write.mode("overwrite").parquet(f"{target}/accepted")
+    sink_replace(quarantined, f"{target}/quarantine")
+    sink_replace(accepted, f"{target}/accepted")
     return Q.fact_quarantine(src, cfg)
 
 
@@ -289,8 +291,6 @@ def daily_sync_backfill(spark, source_dir, cfg=None, first: date | None = None,
 
 
 def staging_rerun_check(spark, source_dir, cfg=None, target: str | None = None):
-    import uuid
-
     target = target or _work(spark, "staging_rerun_check", source_dir, uuid.uuid4().hex)
     return Y.staging_rerun_check(spark, _src(spark, source_dir, *ALL), _cfg(cfg), f"{target}/first", f"{target}/second")
 
@@ -298,7 +298,7 @@ def staging_rerun_check(spark, source_dir, cfg=None, target: str | None = None):
 def crm_csv_export(spark, source_dir, cfg=None, target: str | None = None):
     """Run the daily staging and write its tables as quoted CSV for the CRM loader."""
     cfg = _cfg(cfg)
-    target = target or _work(spark, "crm_csv_export", source_dir, f"as_of={cfg.as_of.isoformat()}")
+    target = target or _work(spark, "crm_csv_export", source_dir, f"as_of={cfg.as_of.isoformat()}", uuid.uuid4().hex)
     Y.daily_sync(spark, _src(spark, source_dir, *ALL), cfg, f"{target}/staging")
     return Y.crm_csv_export(spark, f"{target}/staging", f"{target}/csv")
 
@@ -311,8 +311,6 @@ def source_snapshot_load(spark, source_dir, cfg=None, target: str | None = None)
 
 def account_mirror_upsert(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
     """Upsert the staged accounts of the days ending at as_of into a persistent mirror."""
-    import uuid
-
     cfg = _cfg(cfg)
     target = target or _work(spark, "account_mirror", source_dir, uuid.uuid4().hex)
     dates = [cfg.as_of - timedelta(days=i) for i in reversed(range(days))]

@@ -19,7 +19,7 @@ from shipsync.operators.tables import enforce_widths
 from shipsync.plans import shipments as S
 from shipsync.plans.channels import build_channel_stages
 from shipsync.schemas import CHANNEL_STAGES, SHIPMENT_STAGES, SOURCE_SCHEMAS
-from shipsync.sources.sinks import FileStore, RunStore, as_of_label, sink_csv_export
+from shipsync.sources.sinks import FileStore, RunStore, as_of_label, sink_csv_export, sink_replace
 from shipsync.sources.tables import SchemaMismatch, conform, table_path
 
 Sources = Mapping[str, DataFrame]
@@ -181,7 +181,8 @@ def source_snapshot_load(
     """Copy each source table, checked against its declared schema, into a dated snapshot folder.
 
     A table whose columns are missing or of an incompatible type is not written;
-    its row reports rows_read NULL.
+    its row reports rows_read NULL. Loading a date again publishes a new version
+    of that date's snapshot.
     """
     results = []
     for name in names or SOURCE_SCHEMAS:
@@ -191,8 +192,7 @@ def source_snapshot_load(
         except SchemaMismatch:
             results.append((name, None))
             continue
-        path = f"{target.rstrip('/')}/{name}/snapshot_date={snapshot_date.isoformat()}"
-        df.write.mode("overwrite").parquet(path)
+        path = sink_replace(df, f"{target.rstrip('/')}/{name}/snapshot_date={snapshot_date.isoformat()}")
         results.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(results, "table_name string, rows_read long")
 

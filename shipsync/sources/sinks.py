@@ -3,17 +3,19 @@ multi-table daily run atomic and restartable.
 
 Run layout under a target folder::
 
-    <target>/runs/<run>/<table>/          Parquet data of one staging table
-    <target>/runs/<run>/_done/<table>     marker with the row count, written after the table
-    <target>/runs/<run>/_COMPLETE         written after every table
-    <target>/CURRENT/<sequence>           name of the last complete run, published last
-
-Readers resolve CURRENT, so they see either the previous complete run or the
-new one, never a mix. A run that stopped part-way is resumed: tables with a
-done marker are kept, any other table is rewritten from scratch (overwrite mode
-replaces whatever partial output the stopped attempt left in its folder).
-Markers go through the Hadoop FileSystem API, so the same code runs on local
-disk, HDFS or an object store.
+    <target>/runs/<run>/<table>/attempt=<id>/   Parquet data of one write attempt of a table
+    <target>/runs/<run>/_done/<table>           record of the finished attempt and its row count
+    <target>/runs/<run>/_COMPLETE               written after every table
+    <target>/CURRENT/<sequence>                 name of the last complete run, published last
+
+Readers resolve CURRENT, then each table's recorded attempt, so they see either
+the previous complete run or the new one, never a mix, and never a partial
+write. A run that stopped part-way is resumed: recorded tables are kept, every
+other table is written again into a fresh attempt folder; output of the stopped
+attempt is never referenced. Nothing is overwritten or deleted: every write goes
+to a new folder and values that change are published as new files. Markers go
+through the Hadoop FileSystem API, so the same code runs on local disk, HDFS or
+an object store.
 """
 
 from __future__ import annotations
@@ -96,19 +98,35 @@ class FileStore:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p))
 
 
-def sink_replace(df: DataFrame, path: str) -> None:
-    """Replace the table at path with df (DROP + SELECT INTO)."""
-    df.write.mode("overwrite").parquet(path)
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the version of the table at path that readers see, if it is versioned."""
+    files = FileStore(spark, path)
+    version = files.get_pointer("CURRENT")
+    return files.path(version) if version else None
+
+
+def sink_replace(df: DataFrame, path: str) -> str:
+    """Replace the table at path with df (DROP + SELECT INTO) by publishing a new version.
+
+    The rows go to a new version folder; the table's CURRENT pointer moves to it
+    only after the write finished, so readers never see a partial table.
+    """
+    files = FileStore(df.sparkSession, path)
+    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(files.path(version))
+    files.set_pointer("CURRENT", version)
+    return files.path(version)
 
 
 def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Insert rows by column list: columns the rows lack become typed NULLs of the target schema."""
     spark = df.sparkSession
-    try:
-        target = spark.read.parquet(path).schema
-    except Exception:  # the target does not exist yet: create it with df's schema
-        df.write.mode("append").parquet(path)
+    target_path = current_version(spark, path) or path
+    files = FileStore(spark, target_path)
+    if not files.exists(target_path):
+        sink_replace(df, path)
         return
+    target = spark.read.parquet(target_path).schema
     cols = columns or df.columns
     aligned = df.select(
         *[
@@ -116,7 +134,7 @@ def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None)
             for f in target.fields
         ]
     )
-    aligned.write.mode("append").parquet(path)
+    aligned.write.mode("append").parquet(target_path)
 
 
 def csv_line(df: DataFrame) -> DataFrame:
@@ -156,7 +174,7 @@ def sink_csv_export(df: DataFrame, path: str) -> int:
                 first = False
             yield b
 
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
+    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").text(path)
     return read_csv_export(df.sparkSession, path).count()
 
 
@@ -208,23 +226,36 @@ class RunStore:
         return run
 
     # -- tables
-    def table_path(self, run: str, table: str) -> str:
-        return self.run_path(run, table)
+    def _record(self, run: str, table: str) -> dict | None:
+        text = self.files.read_text(self.run_path(run, "_done", table))
+        return None if text is None else json.loads(text)
+
+    def table_path(self, run: str, table: str) -> str | None:
+        """Folder of the recorded (finished) attempt of a table, or None."""
+        record = self._record(run, table)
+        return None if record is None else self.run_path(run, table, record["attempt"])
 
     def done_rows(self, run: str, table: str) -> int | None:
-        text = self.files.read_text(self.run_path(run, "_done", table))
-        return None if text is None else int(json.loads(text)["rows"])
+        record = self._record(run, table)
+        return None if record is None else int(record["rows"])
+
+    def new_attempt_path(self, run: str, table: str) -> tuple[str, str]:
+        attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return attempt, self.run_path(run, table, attempt)
 
     def write_table(self, run: str, table: str, df: DataFrame) -> int:
-        """Write one table of the run (replacing partial output) and record it as done."""
-        path = self.table_path(run, table)
-        df.write.mode("overwrite").parquet(path)
+        """Write one table of the run into a fresh attempt folder, then record it as done."""
+        attempt, path = self.new_attempt_path(run, table)
+        df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.files.write_text(self.run_path(run, "_done", table), json.dumps({"rows": rows}))
+        self.files.write_text(self.run_path(run, "_done", table), json.dumps({"rows": rows, "attempt": attempt}))
         return rows
 
     def read_table(self, run: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(run, table))
+        path = self.table_path(run, table)
+        if path is None:
+            raise FileNotFoundError(f"{table} is not recorded in run {run}")
+        return self.spark.read.parquet(path)
 
     def complete(self, run: str, counts: Mapping[str, int]) -> None:
         """Mark the run complete, then point readers at it."""

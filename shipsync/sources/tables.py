@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType, DataType, IntegerType, LongType, ShortType, StringType, StructType, TimestampNTZType, TimestampType,
+    ByteType, DataType, IntegerType, LongType, ShortType, StringType, StructType, TimestampNTZType,
 )
 
 from shipsync.schemas import CHANNEL_SCHEMAS, SOURCE_SCHEMAS
+from shipsync.sources.sinks import current_version
 
 
 class SchemaMismatch(ValueError):
@@ -110,7 +111,7 @@ def scan_remote_query(
 
 
 def scan_table(spark: SparkSession, path_or_name: str) -> DataFrame:
-    """A staging table by catalog name or by Parquet folder."""
+    """A staging table by catalog name or by Parquet folder (its current version when versioned)."""
     if "/" in path_or_name or ":" in path_or_name:
-        return spark.read.parquet(path_or_name)
+        return spark.read.parquet(current_version(spark, path_or_name) or path_or_name)
     return spark.table(path_or_name)

@@ -10,6 +10,8 @@ the checkpoint folder, so a restarted query resumes without loss or duplicates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,34 +104,51 @@ def stream_touched_accounts(
     """Maintain staged accounts from streaming shipments; return the folded account view.
 
     Each bill-to key is processed once (streaming de-duplication); each
-    micro-batch appends only account rows not emitted before, into its own
-    batch folder, rewritten whole if the batch is replayed after a failure.
-    The view folds case and trailing-space variants like the batch stage.
+    micro-batch appends only account rows not emitted before, into a fresh
+    folder that a commit record then names. A batch replayed after a failure is
+    skipped if it was committed, else written again to a new folder; readers only
+    see committed folders. The view folds case and trailing-space variants like
+    the batch stage.
     """
     stream = _eligible(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
     keys = stream.select("fs_customer_billto_key").dropDuplicates(["fs_customer_billto_key"])
     files = FileStore(spark, sink)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        marker = files.path("_committed", f"{batch_id:012d}")
+        if files.exists(marker):
+            return
         rows = _account_rows(batch, billto, cfg)
-        earlier = [n for n in files.list_names(sink) if n.startswith("batch=") and n != f"batch={batch_id}"]
+        earlier = committed_batches(spark, sink)
         if earlier:
-            seen = spark.read.parquet(*[files.path(n) for n in earlier]).select(*ACCOUNT_COLUMNS)
+            seen = spark.read.parquet(*earlier).select(*ACCOUNT_COLUMNS)
             cond = [rows[c].eqNullSafe(seen[c]) for c in ACCOUNT_COLUMNS]
             joined = cond[0]
             for c in cond[1:]:
                 joined = joined & c
             rows = rows.join(seen, joined, "left_anti")
-        rows.write.mode("overwrite").parquet(files.path(f"batch={batch_id}"))
+        attempt = f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(files.path("data", attempt))
+        files.write_text(marker, attempt)
 
     q = keys.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     return touched_accounts_view(spark, sink, cfg)
 
 
-def touched_accounts_view(spark: SparkSession, sink: str, cfg: StagingConfig) -> DataFrame:
+def committed_batches(spark: SparkSession, sink: str) -> list[str]:
+    """Folders of the micro-batches whose commit record exists."""
     files = FileStore(spark, sink)
-    batches = [files.path(n) for n in files.list_names(sink) if n.startswith("batch=")]
+    out = []
+    for n in files.list_names(files.path("_committed")):
+        if n.endswith(".tmp"):
+            continue
+        out.append(files.path("data", files.read_text(files.path("_committed", n)).strip()))
+    return out
+
+
+def touched_accounts_view(spark: SparkSession, sink: str, cfg: StagingConfig) -> DataFrame:
+    batches = committed_batches(spark, sink)
     if not batches:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in ACCOUNT_COLUMNS))
     emitted = spark.read.parquet(*batches).select(*ACCOUNT_COLUMNS)
@@ -154,10 +173,9 @@ def stream_daily_load_counts(
     files = FileStore(spark, sink)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"version={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(files.path(version))
-        if files.get_pointer("LATEST") != version:
-            files.set_pointer("LATEST", version)
+        version = f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(files.path(version))
+        files.set_pointer("LATEST", version)
 
     q = (
         per_day.writeStream.outputMode("complete").foreachBatch(publish)
