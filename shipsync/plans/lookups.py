@@ -20,7 +20,7 @@ from shipsync.operators.joins import (
 )
 from shipsync.operators.tables import assign_identity
 from shipsync.plans.shipments import (
-    SMALL_DIMENSION_ROWS, Sources, apply_tag_choice, eligible_facts, eligible_shipments, job_address_key, legacy_tag_candidates,
+    SMALL_DIMENSION_ROWS, Sources, apply_tag_choice, eligible_facts, order_keys, eligible_shipments, job_address_key, legacy_tag_candidates,
     office_number, rep_key, stg_accounts, stg_addresses, stg_order_extract,
 )
 
@@ -99,7 +99,8 @@ def legacy_line_tag_match(sources: Sources, cfg: StagingConfig) -> DataFrame:
     oi = sources["dim_order_info"].select("doi_order_info_key", "doi_sales_order_number", "doi_sales_order_line_number")
     x = ships.join(oi, ships["fs_order_info_key"] == oi["doi_order_info_key"], "inner")
     m = join_padded_prefix(
-        x, legacy_tag_candidates(sources, cfg), "doi_sales_order_number", "doi_sales_order_line_number",
+        x, legacy_tag_candidates(sources, cfg, order_keys(x, "doi_sales_order_number", cfg)), "doi_sales_order_number",
+        "doi_sales_order_line_number",
         "sol_sales_order_number", "sol_sales_order_line_number", cfg.line_pad_width, cfg.fold_text,
     )
     matched = F.col("sol_sales_order_number").isNotNull()

@@ -128,6 +128,25 @@ def office_number(c: Column, cfg: StagingConfig) -> Column:
     return F.when(is_unknown, F.lit("")).otherwise(c)
 
 
+def order_keys(df: DataFrame, so_col: str, cfg: StagingConfig, alias: str = "_ok") -> DataFrame:
+    """Distinct comparison forms of the order numbers in df (the window's orders).
+
+    Tables that hold all history (legacy headers and lines, the current order
+    store) are semi-joined to this small set before they are de-duplicated or
+    joined, so they are filtered where they are scanned instead of shuffled whole.
+    """
+    return df.select(fold_if(F.col(so_col).cast("string"), cfg.fold_text).alias(alias)).where(
+        F.col(alias).isNotNull()
+    ).distinct()
+
+
+def only_orders(df: DataFrame, order_expr: Column, orders: DataFrame | None, alias: str = "_ok") -> DataFrame:
+    """Rows of df whose order (in comparison form) is among orders; all rows when orders is None."""
+    if orders is None:
+        return df
+    return df.join(orders, order_expr == orders[alias], "left_semi")
+
+
 def _escaper(cfg: StagingConfig):
     """The quote-doubling step, or a plain text cast when pre-escaping is off."""
     return lambda c: escape_if(c, cfg.pre_escape)
@@ -303,9 +322,10 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     return distinct_rows(rows, cfg.fold_text)
 
 
-def _ods_headers(sources: Sources, cfg: StagingConfig) -> DataFrame:
+def _ods_headers(sources: Sources, cfg: StagingConfig, orders: DataFrame | None = None) -> DataFrame:
     """Active current-store headers keyed by the text form of their order number."""
     h = sources["ods_order_header"].where(F.col("soh_active_record") == 1)
+    h = only_orders(h, fold_if(F.col("soh_order_number").cast("string"), cfg.fold_text), orders)
     return h.select(
         fold_if(F.col("soh_order_number").cast("string"), cfg.fold_text).alias("_ods_so"),
         F.col("soh_source_header_id").alias("ods_header_id"),
@@ -316,8 +336,8 @@ def _ods_headers(sources: Sources, cfg: StagingConfig) -> DataFrame:
     )
 
 
-def _legacy_headers(sources: Sources, cfg: StagingConfig) -> DataFrame:
-    h = sources["legacy_order_header"]
+def _legacy_headers(sources: Sources, cfg: StagingConfig, orders: DataFrame | None = None) -> DataFrame:
+    h = only_orders(sources["legacy_order_header"], fold_if("soh_sales_order_number", cfg.fold_text), orders)
     return h.select(
         fold_if("soh_sales_order_number", cfg.fold_text).alias("_leg_so"),
         F.col("soh_header_key").alias("leg_header_key"),
@@ -349,7 +369,8 @@ def stg_order_enriched(
     v = join_validate_reference(v, "job_addr_warehouse_id", addresses, "warehouse_id", fold_text=f)
 
     v = v.withColumn("_so", fold_if("so_number", f))
-    ods, leg = _ods_headers(sources, cfg), _legacy_headers(sources, cfg)
+    orders = order_keys(extract, "so_number", cfg)
+    ods, leg = _ods_headers(sources, cfg, orders), _legacy_headers(sources, cfg, orders)
     v = v.join(ods, v["_so"] == ods["_ods_so"], "left")
     v = v.join(leg, v["_so"] == leg["_leg_so"], "left")
 
@@ -422,9 +443,20 @@ def stg_products(sources: Sources, cfg: StagingConfig) -> DataFrame:
 # ---------------------------------------------------------------- assets
 
 
-def legacy_tag_candidates(sources: Sources, cfg: StagingConfig) -> DataFrame:
-    """Distinct (order, line, tag) of legacy lines counted in units with no subtype."""
-    lines = sources["legacy_order_line"]
+def window_orders(sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """Comparison forms of the order numbers of the eligible shipments' order lines."""
+    keys = eligible_facts(sources, cfg).select(F.col("fs_order_info_key").alias("_oi")).distinct()
+    oi = sources["dim_order_info"]
+    lines = oi.join(keys, oi["doi_order_info_key"] == keys["_oi"], "left_semi")
+    return order_keys(lines, "doi_sales_order_number", cfg)
+
+
+def legacy_tag_candidates(sources: Sources, cfg: StagingConfig, orders: DataFrame | None = None) -> DataFrame:
+    """Distinct (order, line, tag) of legacy lines counted in units with no subtype.
+
+    With orders, only lines of those orders are considered (before de-duplication).
+    """
+    lines = only_orders(sources["legacy_order_line"], fold_if("sol_sales_order_number", cfg.fold_text), orders)
     unit_ok = fold_if("sol_unit_of_measure", cfg.fold_text) == (cfg.unit_each.lower() if cfg.fold_text else cfg.unit_each)
     cands = lines.where(unit_ok & F.col("sol_subtype").isNull()).select(
         "sol_sales_order_number", "sol_sales_order_line_number", "sol_tagging"
@@ -462,7 +494,8 @@ def stg_asset_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     x = x.join(personnel, x["fs_sales_channel_personnel_key"] == personnel["dscp_sales_channel_personnel_key"], "left")
     x = x.join(office, x["fs_sales_channel_office_key"] == office["dsco_sales_channel_office_key"], "left")
     x = join_padded_prefix(
-        x, legacy_tag_candidates(sources, cfg), "doi_sales_order_number", "doi_sales_order_line_number",
+        x, legacy_tag_candidates(sources, cfg, window_orders(sources, cfg)), "doi_sales_order_number",
+        "doi_sales_order_line_number",
         "sol_sales_order_number", "sol_sales_order_line_number", cfg.line_pad_width, cfg.fold_text,
     )
     rows = x.select(
@@ -510,7 +543,7 @@ def stg_asset_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     return distinct_rows(rows, cfg.fold_text)
 
 
-def ods_line_tags(sources: Sources, cfg: StagingConfig) -> tuple[DataFrame, DataFrame]:
+def ods_line_tags(sources: Sources, cfg: StagingConfig, orders: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Current-store tag evidence per order and per (order, line), both keyed by folded text.
 
     Returns (headers, lines): headers has one row per order number with the count
@@ -521,7 +554,8 @@ def ods_line_tags(sources: Sources, cfg: StagingConfig) -> tuple[DataFrame, Data
     """
     f = cfg.fold_text
     esc = _escaper(cfg)
-    h = sources["ods_order_header"].where(F.col("soh_active_record") == 1).select(
+    h = sources["ods_order_header"].where(F.col("soh_active_record") == 1)
+    h = only_orders(h, fold_if(F.col("soh_order_number").cast("string"), f), orders).select(
         fold_if(F.col("soh_order_number").cast("string"), f).alias("_t_so"),
         F.col("soh_source_header_id").alias("_t_hid"),
     )
@@ -587,7 +621,7 @@ def apply_tag_choice(rows: DataFrame, sources: Sources, cfg: StagingConfig, so_c
     where some active header lacks that line or a line has no tag (or no header exists), the row's
     own tag."""
     f = cfg.fold_text
-    headers, lines = ods_line_tags(sources, cfg)
+    headers, lines = ods_line_tags(sources, cfg, order_keys(rows, so_col, cfg))
     x = rows.withColumn("_r_so", fold_if(F.col(so_col).cast("string"), f)).withColumn(
         "_r_line", fold_if(F.col(line_col).cast("string"), f)
     )
