@@ -8,7 +8,7 @@ keys, the code-point-largest among case-equal values for maxima.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -8,12 +8,12 @@ check (``bounded_broadcast``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipsync.functions.text import ColumnOrName, col, fold, fold_if, substring_prefix, zero_pad
+from shipsync.functions.text import ColumnOrName, col, fold_if, substring_prefix, zero_pad
 from shipsync.operators.filters import filter_current_rows
 
 
@@ -269,11 +269,3 @@ def join_header_line(
     out = out.join(h, out["_r_order"] == h["_h_order"], "left")
     out = out.join(ln, (out["_h_id"] == ln["_l_hid"]) & (out["_r_line"] == ln["_l_num"]), "left")
     return out.drop("_r_order", "_r_line", "_h_order", "_l_hid", "_l_num")
-
-
-def union_all_rows(dfs: Iterable[DataFrame]) -> DataFrame:
-    dfs = list(dfs)
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out

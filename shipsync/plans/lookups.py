@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from shipsync.config import StagingConfig
 from shipsync.functions.decode import source_system_code
 from shipsync.functions.text import blank_fallback, fold_if, strip_sentinel, zero_pad
-from shipsync.operators.aggregates import distinct_rows, folded_max
+from shipsync.operators.aggregates import folded_max
 from shipsync.operators.filters import filter_current_rows
 from shipsync.operators.joins import (
-    bounded_broadcast, join_current_version, join_padded_prefix, join_validate_reference,
+    join_current_version, join_padded_prefix, join_validate_reference,
 )
 from shipsync.operators.tables import assign_identity
 from shipsync.plans.shipments import (
-    SMALL_DIMENSION_ROWS, Sources, apply_tag_choice, eligible_facts, order_keys, eligible_shipments, job_address_key, legacy_tag_candidates,
+    Sources, apply_tag_choice, eligible_facts, order_keys, job_address_key, legacy_tag_candidates,
     office_number, rep_key, stg_accounts, stg_addresses, stg_order_extract,
 )
 
@@ -192,16 +192,3 @@ def touched_job_sites(sources: Sources, cfg: StagingConfig) -> DataFrame:
     jobs = filter_current_rows(sources["dim_job"], "dj_current_row")
     x = jobs.join(counts, jobs["dj_job_key"] == counts["fs_job_key"], "inner")
     return x.select("dj_job_key", "dj_source", job_address_key(cfg).alias("job_address_key"), "shipments")
-
-
-def small_dimension(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df, SMALL_DIMENSION_ROWS)
-
-
-__all__ = [
-    "touched_billto_customers", "shipto_current_lookup", "job_address_keys", "rep_key_cleanup",
-    "office_number_cleanup", "source_system_codes", "account_name_fallback", "product_key_text",
-    "line_number_padding", "legacy_line_tag_match", "ods_header_match", "validated_order_links", "dense_row_ids",
-    "order_entry_dates", "asset_tag_choice", "touched_job_sites", "eligible_orders", "eligible_shipments",
-    "distinct_rows",
-]

@@ -31,7 +31,7 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key, date_text
 from shipsync.functions.decode import source_system_code
 from shipsync.functions.text import (
-    blank_fallback, coalesce_sources, escape_if, fold, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
+    blank_fallback, coalesce_sources, escape_if, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
 )
 from shipsync.operators.aggregates import agg_survivorship_max, distinct_rows, folded_max
 from shipsync.operators.filters import filter_current_rows, load_window

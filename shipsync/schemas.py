@@ -105,8 +105,6 @@ CHANNEL_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-SHIPMENT_SOURCES = tuple(SOURCE_SCHEMAS)
-
 # Shipment staging tables in build order.
 SHIPMENT_STAGES = (
     "stg_accounts",

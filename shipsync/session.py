@@ -7,7 +7,6 @@ session without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,14 +35,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder (the checkpoint folder's parent area)."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "shipsync", *parts])
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_part(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["checkpoint_dir", "ensure_checkpoint_dir", "work_path", "is_local_path", "local_part", "os"]
