@@ -139,3 +139,32 @@ def test_asset_change_set_matches_a_direct_comparison(spark, sources):
         elif before[k] != after[k]:
             want[k] = "update"
     assert got == want and want
+
+
+def test_account_mirror_matches_a_direct_merge(spark, sources, scratch):
+    days = [dt.date(2026, 11, 29), dt.date(2026, 11, 30), dt.date(2026, 12, 1)]
+    mirror = {r["warehouse_id"]: tuple(r) for r in Y.account_mirror_upsert(spark, sources, CFG, days, scratch).collect()}
+    want = {}
+    fields = ("recordtypeid", "name", "phone", "phone2", "email", "oracle_customer_number", "dw_source_system")
+    order = ("name", "phone", "phone2", "email", "dw_source_system")
+    for d in days:
+        best = {}
+        for r in S.stg_accounts(sources, CFG.replace(as_of=d), with_id=False).collect():
+            if r["warehouse_id"] is None:
+                continue
+            rank = tuple((v is not None, v or "") for v in (r[c] for c in order))
+            if r["warehouse_id"] not in best or rank > best[r["warehouse_id"]][0]:
+                best[r["warehouse_id"]] = (rank, r)
+        for k, (_, r) in best.items():
+            want[k] = (k, *[r[c] for c in fields], d)
+    assert mirror == want
+
+
+def test_backfill_counts_equal_each_days_stages(spark, sources, scratch):
+    days = [dt.date(2026, 11, 25), dt.date(2026, 12, 1)]
+    got = {(r["as_of"], r["table_name"]): r["row_count"]
+           for r in Y.daily_sync_backfill(spark, sources, CFG, days, scratch).collect()}
+    for d in days:
+        stages = S.build_shipment_stages(sources, CFG.replace(as_of=d), with_ids=False)
+        for name, df in stages.items():
+            assert got[(d, name)] == df.count(), (d, name)
