@@ -107,6 +107,9 @@ def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target
     window = S.window_facts(sources, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     staged_sources = dict(sources, fact_shipments=window)
     try:
+        # Fill the cache once, so the concurrent first-wave stages read it instead of
+        # each scanning the fact table while it is still being cached.
+        window.count()
         builders = _stage_builders(staged_sources, cfg, lambda n: store.read_table(run, n))
         counts = run_stages(spark, store, run, SHIPMENT_STAGES, builders, cfg.declared_widths, SHIPMENT_WAVES)
     finally:
