@@ -119,13 +119,22 @@ def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target
 
 
 def daily_sync_backfill(
-    spark: SparkSession, sources: Sources, cfg: StagingConfig, dates: Iterable[date], target: str
+    spark: SparkSession, sources: Sources, cfg: StagingConfig, dates: Iterable[date], target: str,
+    concurrent_dates: int = 3,
 ) -> DataFrame:
-    """One independent daily_sync per as_of date, each in its own location under target."""
-    frames = []
-    for d in dates:
+    """One independent daily_sync per as_of date, each in its own location under target.
+
+    Dates share nothing but the sources, so up to concurrent_dates runs are
+    submitted at once and share the cluster; each run is still atomic on its own.
+    """
+    dates = list(dates)
+
+    def one(d: date) -> DataFrame:
         counts = daily_sync(spark, sources, cfg.replace(as_of=d), f"{target.rstrip('/')}/{as_of_label(d)}")
-        frames.append(counts.select(F.lit(d).cast("date").alias("as_of"), "table_name", "row_count"))
+        return counts.select(F.lit(d).cast("date").alias("as_of"), "table_name", "row_count")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_dates, len(dates)))) as pool:
+        frames = list(pool.map(one, dates))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
