@@ -161,8 +161,8 @@ def staging_rerun_check(
 ) -> DataFrame:
     """Run daily_sync twice and compare each table of the two runs as a multiset of rows,
     ignoring identity columns."""
-    daily_sync(spark, sources, cfg, first_target)
-    daily_sync(spark, sources, cfg, second_target)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda t: daily_sync(spark, sources, cfg, t), [first_target, second_target]))
     a, b = RunStore(spark, first_target), RunStore(spark, second_target)
     parts = []
     for name in SHIPMENT_STAGES:
@@ -181,9 +181,12 @@ def staging_rerun_check(
 def crm_csv_export(spark: SparkSession, store_target: str, export_target: str) -> DataFrame:
     """Write every table of the current complete run as quoted CSV; return records written per table."""
     store = RunStore(spark, store_target)
-    counts = []
-    for name in SHIPMENT_STAGES:
-        counts.append((name, sink_csv_export(store.read_current(name), f"{export_target.rstrip('/')}/{name}")))
+
+    def export(name: str) -> tuple[str, int]:
+        return name, sink_csv_export(store.read_current(name), f"{export_target.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(export, SHIPMENT_STAGES))
     return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 
