@@ -63,6 +63,9 @@ def test_restart_finishes_a_partial_run(spark, sources, scratch):
     assert store.current_run() == run
     assert store.read_current("stg_addresses").columns == list(S.ADDRESS_COLUMNS)
     assert store.read_current("stg_addresses").count() == fresh["stg_addresses"]
+    uninterrupted = RunStore(spark, os.path.join(scratch, "fresh"))
+    for name in SHIPMENT_STAGES:
+        assert bag(store.read_current(name)) == bag(uninterrupted.read_current(name)), name
 
 
 def test_backfill_dates_are_independent(spark, sources, scratch):
@@ -168,3 +171,11 @@ def test_backfill_counts_equal_each_days_stages(spark, sources, scratch):
         stages = S.build_shipment_stages(sources, CFG.replace(as_of=d), with_ids=False)
         for name, df in stages.items():
             assert got[(d, name)] == df.count(), (d, name)
+
+
+def test_too_long_value_fails_the_write_and_publishes_nothing(spark, sources, scratch):
+    cfg = CFG.replace(declared_widths={"stg_accounts": {"warehouse_id": 3}})
+    with pytest.raises(Exception):
+        Y.daily_sync(spark, sources, cfg, scratch)
+    store = RunStore(spark, scratch)
+    assert store.current_run() is None
