@@ -26,6 +26,7 @@ DERBY = "jdbc:derby:memory:shipsync_test;create=true"
 
 
 def test_remote_query_reads_in_parallel_partitions(spark):
+    # office rows made up for the test, held by an in-process Derby database
     rows = [(i, f"R{i:03d}") for i in range(1, 101)]
     spark.createDataFrame(rows, "dsco_sales_channel_office_key bigint, dsco_office_number string").write.jdbc(
         DERBY, "offices", mode="overwrite", properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}

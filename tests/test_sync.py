@@ -119,6 +119,7 @@ def test_snapshot_refuses_incompatible_schema(spark, sf001, scratch):
     os.makedirs(src)
     good = pq.read_table(os.path.join(sf001, "dim_sales_office.parquet"))
     pq.write_table(good, os.path.join(src, "dim_sales_office.parquet"))
+    # a deliberately mistyped table, made up for the test: the key column holds text
     bad = pa.table({"dsco_sales_channel_office_key": pa.array(["x"]), "dsco_office_number": pa.array(["R1"])})
     pq.write_table(bad, os.path.join(src, "dim_sales_personnel.parquet"))
     out = {r["table_name"]: r["rows_read"] for r in Y.source_snapshot_load(
