@@ -79,7 +79,10 @@ def shipment_stream_extract(
         .start()
     )
     _run(q)
-    return spark.read.parquet(sink)
+    if not FileStore(spark, sink).exists(sink):
+        # no file has arrived yet: an empty extract with the full schema
+        return spark.createDataFrame([], SOURCE_SCHEMAS["fact_shipments"])
+    return spark.read.schema(SOURCE_SCHEMAS["fact_shipments"]).parquet(sink)
 
 
 def _account_rows(keys: DataFrame, billto: DataFrame, cfg: StagingConfig) -> DataFrame:

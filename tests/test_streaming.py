@@ -74,3 +74,10 @@ def test_touched_accounts_stream(spark, sf001, scratch):
                                     CFG, 1)
     expected = S.stg_accounts(load_sources(spark, sf001, ["fact_shipments", "dim_billto"]), CFG, with_id=False)
     assert rows(out) == rows(expected)
+
+
+def test_extract_stream_before_any_file_arrives(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out = T.shipment_stream_extract(spark, landing, os.path.join(scratch, "c"), os.path.join(scratch, "s"), CFG)
+    assert out.count() == 0 and out.columns == list(S.FACT_COLUMNS)
