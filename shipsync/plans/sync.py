@@ -128,6 +128,8 @@ def daily_sync_backfill(
     submitted at once and share the cluster; each run is still atomic on its own.
     """
     dates = list(dates)
+    if not dates:
+        return spark.createDataFrame([], "as_of date, table_name string, row_count long")
 
     def one(d: date) -> DataFrame:
         counts = daily_sync(spark, sources, cfg.replace(as_of=d), f"{target.rstrip('/')}/{as_of_label(d)}")
