@@ -58,38 +58,46 @@ def eligible_shipments(spark: SparkSession, source_dir: str, cfg: StagingConfig
 
 
 def stg_accounts(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Current bill-to customers with an eligible shipment, de-duplicated and numbered."""
     return S.stg_accounts(_src(spark, source_dir, FACT, "dim_billto"), _cfg(cfg))
 
 
 def stg_addresses(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Bill-to addresses (flag '0') then job-site addresses (flag '1'), each part de-duplicated,"""
     return S.stg_addresses(_src(spark, source_dir, FACT, "dim_billto", "dim_job"), _cfg(cfg))
 
 
 def stg_order_extract(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Eligible shipments flattened to order-level attributes."""
     return S.stg_order_extract(_src(spark, source_dir, *STAR), _cfg(cfg))
 
 
 def stg_order_enriched(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Order rows with validated links and header values from the current store, else legacy."""
     src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
     return S.stg_order_enriched(src, _cfg(cfg))
 
 
 def stg_orders(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """One CRM order row per group of order variants; an independent maximum per attribute."""
     src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
     return S.stg_orders(src, _cfg(cfg))
 
 
 def stg_products(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Every product on any fact row of the window (flags ignored), under CRM field names."""
     return S.stg_products(_src(spark, source_dir, FACT, "dim_product"), _cfg(cfg))
 
 
 def stg_asset_extract(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """Eligible shipments with product, order line, ship-to and job details, once per matching legacy tag."""
     src = _src(spark, source_dir, FACT, "dim_product", "dim_order_info", "dim_job", "dim_shipto",
                "dim_sales_personnel", "dim_sales_office", "legacy_order_line")
     return S.stg_asset_extract(src, _cfg(cfg))
 
 
 def stg_assets(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
+    """One CRM asset per shipped unit with validated links, one chosen tag and sentinels cleared."""
     return S.stg_assets(_src(spark, source_dir, *ALL), _cfg(cfg))
 
 
@@ -97,68 +105,84 @@ def stg_assets(spark: SparkSession, source_dir: str, cfg: StagingConfig | None =
 
 
 def touched_billto_customers(spark, source_dir, cfg=None):
+    """Current bill-to rows used by at least one eligible shipment, each once."""
     return L.touched_billto_customers(_src(spark, source_dir, FACT, "dim_billto"), _cfg(cfg))
 
 
 def shipto_current_lookup(spark, source_dir, cfg=None):
+    """Each eligible shipment with its current ship-to name; stale or missing versions give NULL."""
     return L.shipto_current_lookup(_src(spark, source_dir, FACT, "dim_shipto"), _cfg(cfg))
 
 
 def job_address_keys(spark, source_dir, cfg=None):
+    """External key of every job-site address version."""
     return L.job_address_keys(_src(spark, source_dir, "dim_job"), _cfg(cfg))
 
 
 def rep_key_cleanup(spark, source_dir, cfg=None):
+    """Each sales rep's number and external key, blanked for house accounts and unknown offices."""
     return L.rep_key_cleanup(_src(spark, source_dir, "dim_sales_personnel"), _cfg(cfg))
 
 
 def office_number_cleanup(spark, source_dir, cfg=None):
+    """Each sales office's number with the unknown-member sentinel blanked."""
     return L.office_number_cleanup(_src(spark, source_dir, "dim_sales_office"), _cfg(cfg))
 
 
 def source_system_codes(spark, source_dir, cfg=None):
+    """Every source label of the customer and job dimensions with its CRM code and row count."""
     return L.source_system_codes(_src(spark, source_dir, "dim_billto", "dim_job"), _cfg(cfg))
 
 
 def account_name_fallback(spark, source_dir, cfg=None):
+    """Each bill-to customer's account name, the customer number when the name is blank."""
     return L.account_name_fallback(_src(spark, source_dir, "dim_billto"), _cfg(cfg))
 
 
 def product_key_text(spark, source_dir, cfg=None):
+    """Product keys as CRM text with the unknown-member '-1' removed, with shipment counts."""
     return L.product_key_text(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def line_number_padding(spark, source_dir, cfg=None):
+    """Each distinct order line number zero-padded to four characters (NULL when longer)."""
     return L.line_number_padding(_src(spark, source_dir, "dim_order_info"), _cfg(cfg))
 
 
 def legacy_line_tag_match(spark, source_dir, cfg=None):
+    """Eligible shipments matched to legacy line tags by order and padded line prefix."""
     return L.legacy_line_tag_match(_src(spark, source_dir, FACT, "dim_order_info", "legacy_order_line"), _cfg(cfg))
 
 
 def ods_header_match(spark, source_dir, cfg=None):
+    """Each eligible order with its active current-store headers, order numbers compared as text."""
     return L.ods_header_match(_src(spark, source_dir, FACT, "dim_order_info", "ods_order_header"), _cfg(cfg))
 
 
 def validated_order_links(spark, source_dir, cfg=None):
+    """Order links kept only where the referenced account or address was staged in the same run."""
     return L.validated_order_links(_src(spark, source_dir, *STAR), _cfg(cfg))
 
 
 def dense_row_ids(spark, source_dir, cfg=None):
+    """Eligible shipments numbered 1..N in (load date, shipment key) order, without gaps."""
     return L.dense_row_ids(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def order_entry_dates(spark, source_dir, cfg=None):
+    """Each eligible order's entry date: active current-store header first, else legacy header."""
     src = _src(spark, source_dir, FACT, "dim_order_info", "ods_order_header", "legacy_order_header")
     return L.order_entry_dates(src, _cfg(cfg))
 
 
 def asset_tag_choice(spark, source_dir, cfg=None):
+    """One tag per eligible shipment: the current-store line tag where a line matches, else the"""
     src = _src(spark, source_dir, FACT, "dim_order_info", "legacy_order_line", "ods_order_header", "ods_order_line")
     return L.asset_tag_choice(src, _cfg(cfg))
 
 
 def touched_job_sites(spark, source_dir, cfg=None):
+    """Current job-site versions used by eligible shipments, with key and shipment count."""
     return L.touched_job_sites(_src(spark, source_dir, FACT, "dim_job"), _cfg(cfg))
 
 
@@ -166,62 +190,76 @@ def touched_job_sites(spark, source_dir, cfg=None):
 
 
 def orphan_dimension_keys(spark, source_dir, cfg=None):
+    """Eligible shipments (and distinct key values) whose key finds no row of each dimension."""
     src = _src(spark, source_dir, FACT, "dim_order_info", "dim_billto", "dim_shipto", "dim_job", "dim_product",
                "dim_sales_personnel", "dim_sales_office")
     return Q.orphan_dimension_keys(src, _cfg(cfg))
 
 
 def stale_dimension_references(spark, source_dir, cfg=None):
+    """Eligible shipments pointing at stale, current or missing versions of versioned dimensions."""
     return Q.stale_dimension_references(_src(spark, source_dir, FACT, "dim_billto", "dim_shipto", "dim_job"), _cfg(cfg))
 
 
 def duplicate_fact_rows(spark, source_dir, cfg=None):
+    """Shipment keys loaded more than once and whether all copies are identical."""
     return Q.duplicate_fact_rows(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def order_header_conflicts(spark, source_dir, cfg=None):
+    """Sales orders with several legacy headers, with their distinct POs and entry dates."""
     return Q.order_header_conflicts(_src(spark, source_dir, FACT, "dim_order_info", "legacy_order_header"), _cfg(cfg))
 
 
 def job_address_key_collisions(spark, source_dir, cfg=None):
+    """Job-address keys shared by several jobs: spelling variants of one site vs different sites."""
     return Q.job_address_key_collisions(_src(spark, source_dir, "dim_job"), _cfg(cfg))
 
 
 def quoted_key_breaks(spark, source_dir, cfg=None):
+    """Eligible orders whose job-site key holds a double quote, which loses the staged address link."""
     return Q.quoted_key_breaks(_src(spark, source_dir, FACT, "dim_order_info", "dim_job"), _cfg(cfg))
 
 
 def order_header_coverage(spark, source_dir, cfg=None):
+    """Eligible orders by which order stores hold a header: both, legacy, ods or none."""
     src = _src(spark, source_dir, FACT, "dim_order_info", "ods_order_header", "legacy_order_header")
     return Q.order_header_coverage(src, _cfg(cfg))
 
 
 def asset_link_gaps(spark, source_dir, cfg=None):
+    """Staged assets missing their order link, job-address link or tag."""
     return Q.asset_link_gaps(stg_assets(spark, source_dir, cfg))
 
 
 def late_arriving_shipments(spark, source_dir, cfg=None):
+    """Per load date, shipments loaded more than a week after they shipped and the largest lag."""
     return Q.late_arriving_shipments(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def order_number_text_mismatch(spark, source_dir, cfg=None):
+    """Order numbers that miss their current-store header only because of text vs numeric form."""
     return Q.order_number_text_mismatch(_src(spark, source_dir, "dim_order_info", "ods_order_header"), _cfg(cfg))
 
 
 def unknown_member_usage(spark, source_dir, cfg=None):
+    """Eligible shipments carrying unknown-member sentinels: product, job, office, rep."""
     src = _src(spark, source_dir, FACT, "dim_sales_office", "dim_sales_personnel")
     return Q.unknown_member_usage(src, _cfg(cfg))
 
 
 def current_version_conflicts(spark, source_dir, cfg=None):
+    """Bill-to customer numbers without exactly one current version."""
     return Q.current_version_conflicts(_src(spark, source_dir, "dim_billto"), _cfg(cfg))
 
 
 def order_variant_counts(spark, source_dir, cfg=None):
+    """Sales orders staged as several rows, with their distinct POs and entry dates."""
     return Q.order_variant_counts(stg_orders(spark, source_dir, cfg))
 
 
 def source_quality_report(spark, source_dir, cfg=None):
+    """Rows breaking basic promises in every source table, and orphan fact keys (43 rows)."""
     return Q.source_quality_report(_src(spark, source_dir, *ALL), _cfg(cfg))
 
 
@@ -255,18 +293,22 @@ def fact_quarantine(spark, source_dir, cfg=None, target: str | None = None):
 
 
 def approx_distinct_touched(spark, source_dir, cfg=None):
+    """Per load date: exact eligible shipments and estimated distinct customers, products, order lines."""
     return M.approx_distinct_touched(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def approx_load_lag_quantiles(spark, source_dir, cfg=None):
+    """Approximate 50th, 90th and 99th percentiles of the ship-to-load delay in hours."""
     return M.approx_load_lag_quantiles(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def daily_load_volume(spark, source_dir, cfg=None):
+    """Per load date: fact rows, distinct shipments, eligible equipment shipments, midnight loads."""
     return M.daily_load_volume(_src(spark, source_dir, FACT), _cfg(cfg))
 
 
 def top_billto_customers(spark, source_dir, cfg=None):
+    """The customers with the most eligible shipments, with their share of all eligible shipments."""
     return M.top_billto_customers(_src(spark, source_dir, FACT, "dim_billto"), _cfg(cfg))
 
 
@@ -291,6 +333,7 @@ def daily_sync_backfill(spark, source_dir, cfg=None, first: date | None = None,
 
 
 def staging_rerun_check(spark, source_dir, cfg=None, target: str | None = None):
+    """Run daily_sync twice and compare each table of the two runs as a multiset of rows,"""
     target = target or _work(spark, "staging_rerun_check", source_dir, uuid.uuid4().hex)
     return Y.staging_rerun_check(spark, _src(spark, source_dir, *ALL), _cfg(cfg), f"{target}/first", f"{target}/second")
 
@@ -304,6 +347,7 @@ def crm_csv_export(spark, source_dir, cfg=None, target: str | None = None):
 
 
 def source_snapshot_load(spark, source_dir, cfg=None, target: str | None = None):
+    """Copy each source table, checked against its declared schema, into a dated snapshot folder."""
     cfg = _cfg(cfg)
     target = target or _work(spark, "source_snapshot", source_dir)
     return Y.source_snapshot_load(spark, source_dir, target, cfg.as_of)
@@ -337,6 +381,7 @@ def asset_change_set(spark, source_dir, cfg=None):
 
 
 def shipment_stream_extract(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
+    """Append each newly arrived eligible shipment once to a Parquet sink; return the sink."""
     cfg = _cfg(cfg)
     work = work or _work(spark, "shipment_stream_extract", source_dir, f"as_of={cfg.as_of.isoformat()}")
     return T.shipment_stream_extract(spark, table_path(source_dir, FACT), f"{work}/checkpoint", f"{work}/sink", cfg,
@@ -344,6 +389,7 @@ def shipment_stream_extract(spark, source_dir, cfg=None, work: str | None = None
 
 
 def stream_touched_accounts(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
+    """Maintain staged accounts from streaming shipments; return the folded account view."""
     cfg = _cfg(cfg)
     work = work or _work(spark, "stream_touched_accounts", source_dir, f"as_of={cfg.as_of.isoformat()}")
     billto = read_source(spark, source_dir, "dim_billto")
@@ -352,6 +398,7 @@ def stream_touched_accounts(spark, source_dir, cfg=None, work: str | None = None
 
 
 def stream_daily_load_counts(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
+    """Distinct shipments per load date, updated as rows arrive; return the latest counts."""
     work = work or _work(spark, "stream_daily_load_counts", source_dir)
     return T.stream_daily_load_counts(spark, table_path(source_dir, FACT), f"{work}/checkpoint", f"{work}/sink",
                                       max_files_per_trigger)

@@ -52,6 +52,7 @@ def job_address_keys(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
 
 def rep_key_cleanup(sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """Each sales rep's number and external key, blanked for house accounts and unknown offices."""
     p = sources["dim_sales_personnel"]
     rep_number = F.col("dscp_personnel_id").cast("string")
     return p.select(
@@ -62,6 +63,7 @@ def rep_key_cleanup(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
 
 def office_number_cleanup(sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """Each sales office's number with the unknown-member sentinel blanked."""
     o = sources["dim_sales_office"]
     return o.select("dsco_sales_channel_office_key",
                     office_number(F.col("dsco_office_number"), cfg).alias("office_number"))
@@ -77,6 +79,7 @@ def source_system_codes(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
 
 def account_name_fallback(sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """Each bill-to customer's account name, the customer number when the name is blank."""
     b = sources["dim_billto"]
     return b.select("dcb_customer_billto_key",
                     blank_fallback("dcb_customer_name", "dcb_oracle_customer_number").alias("account_name"))
@@ -89,6 +92,7 @@ def product_key_text(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
 
 def line_number_padding(sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """Each distinct order line number zero-padded to four characters (NULL when longer)."""
     lines = sources["dim_order_info"].select(F.col("doi_sales_order_line_number").alias("line_number")).distinct()
     return lines.select("line_number", zero_pad("line_number", cfg.line_pad_width).alias("padded"))
 
