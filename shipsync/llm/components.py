@@ -1,0 +1,34 @@
+"""Connected components of a table of links, by alternating star contraction.
+
+Each round re-attaches every neighbour of a node to the smallest one, first the
+larger neighbours, then the smaller ones, until only stars around the smallest
+node of each component are left. Links stay distributed; each round is written
+to the shared checkpoint folder, so a lost executor costs one round at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shipsync.llm.source import materialised
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """The smallest of each node `a` and its neighbours `b`, written so that the join with the links can split a hub."""
+    return materialised(links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component) of every node of the links (a, b); the component is its smallest node. Self links and repeats are ignored."""
+    links = materialised(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.join(_to_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = materialised(large)
+        least = _to_smallest(large)
+        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+        small = materialised(small)
+        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
+            return small.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(small.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        links = small
