@@ -8,9 +8,10 @@ recall of links to the target.
 
 Nodes that stay large, as groups of near copies do, are dealt into small blocks.
 A first round offers each document one link in every block and confirms it on the
-full shingle sets. A second round offers every remaining pair of a node whose
-ends aren't connected yet, across its blocks too. Pairs inside a component are
-never written out, so a group costs as much as its size, not its square.
+full shingle sets. A second round looks at every remaining pair of a node whose
+ends aren't connected yet, across its blocks too: their full sets meet inside one
+task a block, which hands on a single link for two components. So no more rows
+are written for a group than it has members, however alike these are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from shipsync.llm.source import id_and_text, materialised, slices
 TREES, FIRST_LEVEL, LEVELS = 12, 3, 6
 #: Documents of a node that is compared exhaustively.
 SMALL = 48
+#: Documents on each side of a block in the second round.
+PART = 256
 _ORDERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Agreement of two sketches under the threshold by this much, over four standard deviations at 0.85, rules a link out.
 MARGIN = 0.17
@@ -78,53 +81,108 @@ def tree_nodes(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, shared.where(F.col("count") > SMALL).select("node", "id", F.col("count").alias("n"))
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns (block, id, label, minima) of rows sorted by block, regrouped so that no block is torn apart."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, `block`, regrouped so that no block is torn apart."""
     rest = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(i).to_numpy() for i in range(3)]
-        columns.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u4").reshape(-1, len(_ORDERS)))
-        columns = columns if rest is None else [np.concatenate(pair) for pair in zip(rest, columns, strict=True)]
-        cut = int(np.searchsorted(columns[0], columns[0][-1]))
-        rest = [c[cut:] for c in columns]
-        if cut:
-            yield [c[:cut] for c in columns]
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            block = table.column(0).to_numpy()
+            cut = int(np.searchsorted(block, block[-1]))
+            rest = table.slice(cut)
+            if cut:
+                yield table.slice(0, cut)
     if rest is not None:
         yield rest
 
 
-def offered_links(blocks: DataFrame, prints: DataFrame, threshold: float, best_only: bool) -> DataFrame:
-    """Distinct pairs (a, b), a < b, within a block of (block, id, label) whose labels differ and whose sketches allow the threshold.
+def _alike(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block with different labels whose sketches allow the threshold: (earlier rows, later rows, agreement)."""
+    block, labels = table["block"].to_numpy(), table["label"].to_numpy()
+    minima = np.frombuffer(b"".join(table["minima"].to_pylist()), "<u4").reshape(-1, len(_ORDERS))
+    for shift in range(1, len(block)):
+        near = np.flatnonzero(block[shift:] == block[:-shift])
+        if not len(near):
+            return
+        near = near[labels[near] != labels[near + shift]]
+        alike = (minima[near] == minima[near + shift]).mean(axis=1)
+        fits = alike >= threshold - MARGIN
+        yield near[fits], near[fits] + shift, alike[fits]
 
-    With `best_only` a document gets its most similar partner with a smaller id, and no other.
-    """
+
+def _sketched(blocks: DataFrame, prints: DataFrame) -> DataFrame:
+    rows = blocks.join(prints.select("id", "minima"), "id").select("block", "id", "label", "minima")
+    return rows.repartition("block").sortWithinPartitions("block", "id")
+
+
+def offered_links(blocks: DataFrame, prints: DataFrame, threshold: float) -> DataFrame:
+    """For each document of a block (block, id, label) its most similar partner with a smaller id: distinct (a, b), a < b."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            ids = table["id"].to_numpy()
+            best, partner = np.zeros(len(ids)), np.full(len(ids), -1)
+            for earlier, later, alike in _alike(table, threshold):
+                better = alike >= best[later]
+                best[later[better]], partner[later[better]] = alike[better], earlier[better]
+            has = np.flatnonzero(partner >= 0)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[partner[has]], pa.int64()), pa.array(ids[has], pa.int64())], ["a", "b"])
+
+    return _sketched(blocks, prints).mapInArrow(run, "a long, b long").distinct()
+
+
+def contested(blocks: DataFrame, prints: DataFrame, threshold: float) -> DataFrame:
+    """The rows (block, id, label) that have a partner with another label in their block whose sketch allows the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            needed = np.zeros(table.num_rows, bool)
+            for earlier, later, _ in _alike(table, threshold):
+                needed[earlier] = needed[later] = True
+            yield from table.select(["block", "id", "label"]).filter(pa.array(needed)).to_batches()
+
+    return _sketched(blocks, prints).mapInArrow(run, "block long, id long, label long")
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets share, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, column = owner[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(sets), len(sets)), np.float64)
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[part], column[part] - start] = 1
+        counts += held @ held.T
+    return counts
+
+
+def linking_labels(blocks: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (a, b) on full shingle sets between the labels of a block (block, id, label), one for any two labels."""
+    texts = materialised(texts.join(blocks.select("id").distinct(), "id", "left_semi"))
+    percent = round(100 * threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, labels, minima in _whole_blocks(batches):
-            best, partner, found = np.zeros(len(ids)), np.full(len(ids), -1), []
-            for shift in range(1, len(ids)):
-                near = np.flatnonzero(block[shift:] == block[:-shift])
-                if not len(near):
-                    break
-                near = near[labels[near] != labels[near + shift]]
-                alike = (minima[near] == minima[near + shift]).mean(axis=1)
-                near, alike = near[alike >= threshold - MARGIN], alike[alike >= threshold - MARGIN]
-                if best_only:
-                    better = alike >= best[near + shift]
-                    best[near[better] + shift], partner[near[better] + shift] = alike[better], near[better]
-                else:
-                    found.append(np.stack([ids[near], ids[near + shift]]))
-            if best_only:
-                has = np.flatnonzero(partner >= 0)
-                found.append(np.stack([ids[partner[has]], ids[has]]))
-            if found:
-                pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
-
-    sketched = blocks.join(prints.select("id", "minima"), "id").select("block", "id", "label", "minima")
-    return sketched.repartition("block").sortWithinPartitions("block", "id").mapInArrow(run, "a long, b long").distinct()
+        for table in _whole_blocks(batches):
+            block = table["block"].to_numpy()
+            edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1), len(block)]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                rows = table.slice(start, end - start)
+                labels = rows["label"].to_numpy()
+                sets = shingle_sets(rows["text"].to_pylist(), words)
+                sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+                one, other = np.nonzero((100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (labels[:, None] < labels))
+                if len(one):
+                    pairs = np.unique(np.stack([labels[one], labels[other]]), axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
+
+    rows = blocks.join(texts, "id").select("block", "id", "label", "text")
+    return materialised(rows.repartition("block").sortWithinPartitions("block", "id").mapInArrow(run, "a long, b long").distinct())
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -158,7 +216,7 @@ def _crossing_blocks(large: DataFrame) -> DataFrame:
     """
     counts = large.groupBy("node", "label").count()
     main = counts.groupBy("node").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("n"))
-    main = materialised(main.where(F.col("main.count") < F.col("n")).select("node", F.col("main.label").alias("main"), F.ceil(F.col("n") / SMALL).alias("parts"), F.ceil((F.col("n") - F.col("main.count")) / SMALL).alias("outer_parts")))
+    main = materialised(main.where(F.col("main.count") < F.col("n")).select("node", F.col("main.label").alias("main"), F.ceil(F.col("n") / PART).alias("parts"), F.ceil((F.col("n") - F.col("main.count")) / PART).alias("outer_parts")))
     members = large.select("node", "id", "label").join(main, "node")
 
     def blocks(rows: DataFrame, own_parts: str, other_parts: str, own_first: bool) -> DataFrame:
@@ -187,15 +245,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     large = materialised(large)
     blocks = materialised(small.select(F.xxhash64("node").alias("block"), "id"))
     dealt = large.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SMALL))).alias("block"), "id")
-    first_pairs = materialised(offered_links(blocks.unionByName(dealt).withColumn("label", F.col("id")), distinct, threshold, best_only=True))
+    first_pairs = materialised(offered_links(blocks.unionByName(dealt).withColumn("label", F.col("id")), distinct, threshold))
     links = confirmed_links(first_pairs, texts, words, threshold)
     labels = components(links)
 
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
 
-    later_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large))))
-    later_pairs = materialised(offered_links(later_blocks, distinct, threshold, best_only=False).join(first_pairs, ["a", "b"], "left_anti"))
-    if not later_pairs.isEmpty():
-        labels = components(links.unionByName(confirmed_links(later_pairs, texts, words, threshold)))
+    open_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large))))
+    open_blocks = materialised(contested(open_blocks, distinct, threshold))
+    if not open_blocks.isEmpty():
+        # Labels are ids of their own components, so links between them join the components.
+        labels = components(links.unionByName(linking_labels(open_blocks, texts, words, threshold)))
     return with_first.join(labels.select(F.col("id").alias("first"), "component"), "first", "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component"))
