@@ -20,15 +20,16 @@ def _to_smallest(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, component) of every node of the links (a, b); the component is its smallest node. Self links and repeats are ignored."""
-    links = materialised(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    """(id, component) of every node of the links (a, b) but the components' own smallest nodes. Self links and repeats are ignored."""
+    links, before = links.where("a <> b").select("a", "b"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_to_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = materialised(large)
-        least = _to_smallest(large)
-        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).distinct()
-        small = materialised(small)
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
-            return small.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(small.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        links = small
+        larger = materialised(both.join(_to_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        least = _to_smallest(larger)
+        moved = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = materialised(moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        # A count and a sum of hashes tell whether the round has changed any link.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        before = now

@@ -29,8 +29,8 @@ from shipsync.llm.hashing import shingle_sets
 from shipsync.llm.source import id_and_text, materialised, slices
 
 #: Two documents with similarity 0.85 share a node of 3 levels in a tree with probability 0.61, one of 6 with 0.38:
-#: 12 trees miss one link in 90,000, and in nodes that stay large one in 300.
-TREES, FIRST_LEVEL, LEVELS = 12, 3, 6
+#: 12 trees, branched three levels at a time, miss one link in 90,000, and in nodes that stay large one in 300.
+TREES, STEP, LEVELS = 12, 3, 6
 #: Documents of a node that is compared exhaustively.
 SMALL = 48
 #: Documents on each side of a block in the second round.
@@ -69,7 +69,7 @@ def tree_nodes(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     path = F.expr(f"substring(minima, tree * {width} + 1, {width})")
     open_paths = prints.select("id", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select("id", "tree", path.alias("path"))
     small = []
-    for level in range(FIRST_LEVEL, LEVELS + 1):
+    for level in range(STEP, LEVELS + 1, STEP):
         members = open_paths.withColumn("node", F.concat(F.expr("unhex(lpad(hex(tree), 2, '0'))"), F.expr(f"substring(path, 1, {4 * level})")))
         sizes = materialised(members.groupBy("node").count().where("count > 1"))
         shared = materialised(members.join(sizes, "node"))
@@ -255,6 +255,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     open_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large))))
     open_blocks = materialised(contested(open_blocks, distinct, threshold))
     if not open_blocks.isEmpty():
-        # Labels are ids of their own components, so links between them join the components.
-        labels = components(links.unionByName(linking_labels(open_blocks, texts, words, threshold)))
+        # A label is the smallest id of its component, so links between labels join whole components.
+        joined = components(linking_labels(open_blocks, texts, words, threshold)).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+        again = labels.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
+        labels = materialised(again.unionByName(joined.select(F.col("component").alias("id"), F.col("joined").alias("component"))))
     return with_first.join(labels.select(F.col("id").alias("first"), "component"), "first", "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component"))

@@ -11,6 +11,7 @@ through a join on the piece.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,10 +25,11 @@ from shipsync.llm.byte_bpe import units
 from shipsync.llm.source import id_and_text, materialised, slices
 
 #: Frequent pieces known to every task, and distinct pieces that a task counts before it hands them on.
-FREQUENT, MOST_COUNTED = 100_000, 400_000
+FREQUENT, MOST_COUNTED = 100_000, 100_000
 
 
 def _tokenizer(path: str) -> tuple[Tokenizer, list[str]]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
     tokenizer = Tokenizer.from_file(path)
     return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
@@ -57,8 +59,8 @@ def piece_counts(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, _ = _tokenizer(tokenizer_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
                 tokens = [len(e.ids) for e in tokenizer.encode_batch_fast(part.column(0).to_pylist(), add_special_tokens=False)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tokens, pa.int64())], ["piece", "n", "tokens"])
 
