@@ -356,7 +356,7 @@ def source_snapshot_load(spark, source_dir, cfg=None, target: str | None = None)
 def account_mirror_upsert(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
     """Upsert the staged accounts of the days ending at as_of into a persistent mirror."""
     cfg = _cfg(cfg)
-    target = target or _work(spark, "account_mirror", source_dir, uuid.uuid4().hex)
+    target = target or _work(spark, "account_mirror", source_dir)
     dates = [cfg.as_of - timedelta(days=i) for i in reversed(range(days))]
     return Y.account_mirror_upsert(spark, _src(spark, source_dir, FACT, "dim_billto"), cfg, dates, target)
 

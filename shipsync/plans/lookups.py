@@ -180,10 +180,10 @@ def asset_tag_choice(sources: Sources, cfg: StagingConfig) -> DataFrame:
     legacy = cands.groupBy("fs_shipments_key").agg((folded_max("tag") if f else F.max("tag")).alias("_legacy_tag"))
     ships = eligible_shipment_keys(sources, cfg, "fs_order_info_key")
     oi = sources["dim_order_info"].select("doi_order_info_key", "doi_sales_order_number", "doi_sales_order_line_number")
-    so = ships.join(oi, ships["fs_order_info_key"] == oi["doi_order_info_key"], "inner").select(
+    so = ships.join(oi, ships["fs_order_info_key"] == oi["doi_order_info_key"], "left").select(
         "fs_shipments_key", "doi_sales_order_number", "doi_sales_order_line_number"
     )
-    rows = so.join(legacy, "fs_shipments_key", "inner")
+    rows = so.join(legacy, "fs_shipments_key", "left")
     out = apply_tag_choice(rows, sources, cfg, "doi_sales_order_number", "doi_sales_order_line_number", "_legacy_tag")
     return out.select("fs_shipments_key", "tag")
 

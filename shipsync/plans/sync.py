@@ -99,11 +99,11 @@ def run_stages(
 def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target: str) -> DataFrame:
     """Build and write every shipment staging table for cfg.as_of; return (table_name, row_count).
 
-    Resumes an unfinished run of the same as_of (tables already recorded as done
-    are kept) and publishes the run only after every table is written.
+    Resumes an unfinished run of the same configuration (tables already recorded as
+    done are kept) and publishes the run only after every table is written.
     """
     store = RunStore(spark, target)
-    run = store.open_run(as_of_label(cfg.as_of))
+    run = store.open_run(as_of_label(cfg.as_of), repr(cfg))
     window = S.window_facts(sources, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     staged_sources = dict(sources, fact_shipments=window)
     try:
@@ -219,14 +219,16 @@ def account_mirror_upsert(
 ) -> DataFrame:
     """Merge each day's staged accounts into a persistent mirror keyed by warehouse_id.
 
-    Days are applied in date order; a day already applied is skipped, so a rerun
-    leaves the mirror unchanged. Each merge writes a new mirror version and then
-    publishes it; the previous version stays readable until then.
+    Days may come in any order and late. For each account the newest day it was
+    staged on wins, so a late day adds the accounts that are missing and leaves
+    newer rows alone. A day already applied is skipped. Each merge writes a new
+    mirror version and then publishes it; the previous version stays readable
+    until then.
     """
     files = FileStore(spark, mirror)
     for d in sorted(dates):
-        applied = files.get_pointer("APPLIED")
-        if applied is not None and date.fromisoformat(applied.split("|")[0]) >= d:
+        applied = set((files.get_pointer("APPLIED") or "").split(",")) - {""}
+        if d.isoformat() in applied:
             continue
         current = files.get_pointer("CURRENT")
         staged = S.stg_accounts(sources, cfg.replace(as_of=d), with_id=False).where(F.col("warehouse_id").isNotNull())
@@ -238,12 +240,14 @@ def account_mirror_upsert(
         )
         if current is not None:
             old = spark.read.parquet(files.path("versions", current))
+            newer = old.where(F.col("last_as_of") > F.lit(d)).select("warehouse_id")
+            day = day.join(newer, "warehouse_id", "left_anti")
             kept = old.join(day.select("warehouse_id"), "warehouse_id", "left_anti")
             day = kept.unionByName(day)
         version = f"v{time_token()}-{d.isoformat()}"
         day.write.mode("errorifexists").parquet(files.path("versions", version))
         files.set_pointer("CURRENT", version)
-        files.set_pointer("APPLIED", d.isoformat())
+        files.set_pointer("APPLIED", ",".join(sorted(applied | {d.isoformat()})))
     current = files.get_pointer("CURRENT")
     return spark.read.parquet(files.path("versions", current))
 

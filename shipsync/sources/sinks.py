@@ -212,16 +212,18 @@ class RunStore:
     def is_complete(self, run: str) -> bool:
         return self.files.exists(self.run_path(run, "_COMPLETE"))
 
-    def open_run(self, label: str) -> str:
-        """Resume the newest unfinished run with this label, or start a new one."""
+    def open_run(self, label: str, settings: str = "") -> str:
+        """Resume the newest unfinished run with this label and the same settings, or start a new one."""
         runs = [r for r in self.files.list_names(self.files.path("runs")) if r.startswith(label + "-run=")]
         runs.sort(key=lambda r: int(r.rsplit("=", 1)[1]))
         if runs and not self.is_complete(runs[-1]):
-            return runs[-1]
+            started = json.loads(self.files.read_text(self.run_path(runs[-1], "_STARTED")) or "{}")
+            if started.get("settings", "") == settings:
+                return runs[-1]
         n = int(runs[-1].rsplit("=", 1)[1]) + 1 if runs else 1
         run = f"{label}-run={n}"
         self.files.write_text(
-            self.run_path(run, "_STARTED"), json.dumps({"started": datetime.now(timezone.utc).isoformat()})
+            self.run_path(run, "_STARTED"), json.dumps({"started": datetime.now(timezone.utc).isoformat(), "settings": settings})
         )
         return run
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shipsync.session import ensure_checkpoint_dir, work_path
 from shipsync.config import StagingConfig
 from shipsync.plans import shipments as S
 from shipsync.plans import sync as Y
@@ -52,7 +53,7 @@ def test_restart_finishes_a_partial_run(spark, sources, scratch):
     fresh = counts(Y.daily_sync(spark, sources, CFG, os.path.join(scratch, "fresh")))
     target = os.path.join(scratch, "stopped")
     store = RunStore(spark, target)
-    run = store.open_run(as_of_label(CFG.as_of))
+    run = store.open_run(as_of_label(CFG.as_of), repr(CFG))
     store.write_table(run, "stg_accounts", S.stg_accounts(sources, CFG))
     # a writer that stopped part-way: some rows of the next table, no completion record
     _, partial = store.new_attempt_path(run, "stg_addresses")
@@ -180,3 +181,25 @@ def test_too_long_value_fails_the_write_and_publishes_nothing(spark, sources, sc
         Y.daily_sync(spark, sources, cfg, scratch)
     store = RunStore(spark, scratch)
     assert store.current_run() is None
+
+
+def test_account_mirror_is_the_same_for_any_order_of_days(spark, sources, scratch):
+    days = [dt.date(2026, 11, 29), dt.date(2026, 11, 30), dt.date(2026, 12, 1)]
+    in_order = bag(Y.account_mirror_upsert(spark, sources, CFG, days, f"{scratch}/a"))
+    for day in (days[2], days[0], days[1]):
+        late = Y.account_mirror_upsert(spark, sources, CFG, [day], f"{scratch}/b")
+    assert bag(late) == in_order
+
+
+def test_unfinished_run_is_resumed_only_with_equal_settings(spark, scratch):
+    store = RunStore(spark, scratch)
+    first = store.open_run("day", "lookback 3")
+    assert store.open_run("day", "lookback 3") == first
+    assert store.open_run("day", "lookback 10") != first
+
+
+def test_working_folder_is_stable(spark):
+    first = work_path(spark, "job")
+    for _ in range(300):
+        ensure_checkpoint_dir(spark)
+    assert work_path(spark, "job") == first
