@@ -28,10 +28,9 @@ from shipsync.llm.source import id_and_text, materialised, slices
 FREQUENT, MOST_COUNTED = 100_000, 100_000
 
 
-def _tokenizer(path: str) -> tuple[Tokenizer, list[str]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
-    tokenizer = Tokenizer.from_file(path)
-    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+def special_strings(tokenizer_file: str) -> list[str]:
+    """The strings that the tokenizer takes as one token wherever they stand."""
+    return [t.content for t in Tokenizer.from_file(tokenizer_file).get_added_tokens_decoder().values()]
 
 
 def _pieces(text: str, special: list[str]) -> list[str]:
@@ -39,11 +38,11 @@ def _pieces(text: str, special: list[str]) -> list[str]:
     return [text] if any(s in text for s in special) else units(text)
 
 
-def piece_counts(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+def piece_counts(texts: DataFrame, tokenizer_file: str, special: list[str]) -> DataFrame:
     """Distinct pieces of all texts: (piece, n occurrences, tokens)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special, seen = _tokenizer(tokenizer_file)[1], Counter()
+        seen = Counter()
 
         def flushed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["piece", "n"])
@@ -57,7 +56,8 @@ def piece_counts(texts: DataFrame, tokenizer_file: str) -> DataFrame:
         yield flushed()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _tokenizer(tokenizer_file)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
+        tokenizer = Tokenizer.from_file(tokenizer_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
@@ -74,12 +74,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     Special strings inside a text count as the tokenizer counts them by default; none are added.
     """
     texts = id_and_text(docs, id_col, text_col)
-    pieces = materialised(piece_counts(texts, tokenizer_file))
+    special = special_strings(tokenizer_file)
+    pieces = materialised(piece_counts(texts, tokenizer_file, special))
     top = pieces.orderBy(F.desc("n"), "piece").limit(frequent).select("piece", "tokens").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist(), strict=True)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special, tokens = _tokenizer(tokenizer_file)[1], known.value
+        tokens = known.value
         row = TaskContext.get().partitionId() << 33
         for keys, values in slices(batches):
             out: tuple[list, ...] = ([], [], [], [], [], [])
