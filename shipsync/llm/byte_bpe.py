@@ -20,6 +20,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 #: White space other than the space and the line feed.
 RARE_SPACE = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0                　"
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+#: A letter, a digit or a mark is followed by one of another kind. The apostrophe can join what follows it, so it counts as none.
+KIND_CUT = re.compile(f"(?<=[{_LETTER}])(?=[0-9{_MARK}])|(?<=[0-9])(?=[{_LETTER}{_MARK}])|(?<=[{_MARK}])(?=[0-9{_LETTER}])")
 
 
 def units(text: str) -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shipsync.llm.byte_bpe import units
+from shipsync.llm.byte_bpe import KIND_CUT, units
 from shipsync.llm.source import id_and_text, materialised, slices
 
 #: Frequent pieces known to every task, and distinct pieces that a task counts before it hands them on.
@@ -38,6 +38,11 @@ def _pieces(text: str, special: list[str]) -> list[str]:
     return [text] if any(s in text for s in special) else units(text)
 
 
+def _parts(piece: str, special: list[str]) -> list[str]:
+    """A piece without the punctuation and numbers next to its word, which are pieces of their own."""
+    return [piece] if any(s in piece for s in special) else KIND_CUT.split(piece)
+
+
 def piece_counts(texts: DataFrame, tokenizer_file: str, special: list[str]) -> DataFrame:
     """Distinct pieces of all texts: (piece, n occurrences, tokens)."""
 
@@ -45,7 +50,11 @@ def piece_counts(texts: DataFrame, tokenizer_file: str, special: list[str]) -> D
         seen = Counter()
 
         def flushed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["piece", "n"])
+            parts = Counter()
+            for piece, n in seen.items():
+                for part in _parts(piece, special):
+                    parts[part] += n
+            return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.string()), pa.array(list(parts.values()), pa.int64())], ["piece", "n"])
 
         for _, values in slices(batches):
             for text in values:
@@ -89,20 +98,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 for piece in _pieces(text, special):
                     if piece in tokens:
                         found += tokens[piece]
-                    else:
-                        rest[piece] += 1
+                        continue
+                    for part in _parts(piece, special):
+                        if part in tokens:
+                            found += tokens[part]
+                        else:
+                            rest[part] += 1
                 row += 1
-                # What is known already goes with the document's first row; a document without other pieces gets a row that matches none.
+                # The id and what is known already go with the document's first row; a document without other pieces gets a row that matches none.
                 rest = rest or {f"\0{row}": 0}
                 first = [0] * (len(rest) - 1)
-                for column, more in zip(out, ([row] * len(rest), [key] * len(rest), [len(text.encode()), *first], [found, *first], rest.keys(), rest.values()), strict=True):
+                for column, more in zip(out, ([row] * len(rest), [key, *[None] * len(first)], [len(text.encode()), *first], [found, *first], rest.keys(), rest.values()), strict=True):
                     column.extend(more)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (*[pa.int64()] * 4, pa.string(), pa.int64()), strict=True)], ["row", "id", "n_bytes", "found", "piece", "times"])
 
     rows = texts.mapInArrow(look_up, "row long, id long, n_bytes long, found long, piece string, times long")
     return (
         rows.join(pieces.select("piece", "tokens"), "piece", "left")
-        .groupBy("row", "id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("found") + F.col("times") * F.coalesce("tokens", F.lit(0))).alias("n_tokens"))
+        .groupBy("row")
+        .agg(F.max("id").alias("id"), F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("found") + F.col("times") * F.coalesce("tokens", F.lit(0))).alias("n_tokens"))
         .drop("row")
     )

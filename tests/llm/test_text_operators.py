@@ -30,6 +30,16 @@ def test_tree_encoding_equals_encoding_in_one_go(ranks):
         assert bpe_tree.decode(encoding, ids, leaf=3) == text.encode()
 
 
+def test_pieces_are_tokenised_as_inside_the_text(vocabulary):
+    tokenizer, rng = Tokenizer.from_file(vocabulary), random.Random(6)
+    special = token_counts.special_strings(vocabulary)
+    parts = ["a", "É", "ß", " ", "  ", "\n", "\t", "'s", "'", "re", "1", "½", "漢", "。", ".", ",\"", "#", " wor", "ld", "×", "<|endoftext|>"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, [9] * (len(parts) - 1) + [1], k=rng.randint(0, 40)))
+        pieces = [part for piece in token_counts._pieces(text, special) for part in token_counts._parts(piece, special)]
+        assert [i for piece in pieces for i in tokenizer.encode(piece, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_round_trip(odd_docs, ranks):
     rows = bpe_tree.decode_documents(bpe_tree.encode_documents(odd_docs, ranks), ranks).collect()
     assert {r.id: bytes(r.decoded).decode() for r in rows} == texts_of(odd_docs)
