@@ -40,7 +40,7 @@ def _pieces(text: str, special: list[str]) -> list[str]:
 
 def _parts(piece: str, special: list[str]) -> list[str]:
     """A piece without the punctuation and numbers next to its word, which are pieces of their own."""
-    return [piece] if any(s in piece for s in special) else KIND_CUT.split(piece)
+    return [piece] if piece.strip().isalpha() or any(s in piece for s in special) else KIND_CUT.split(piece)
 
 
 def piece_counts(texts: DataFrame, tokenizer_file: str, special: list[str]) -> DataFrame:
