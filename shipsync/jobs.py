@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shipsync.config import StagingConfig
-from shipsync.operators.tables import width_violations
+from shipsync.operators.tables import enforce_widths, width_violations
 from shipsync.plans import lookups as L
 from shipsync.plans import monitoring as M
 from shipsync.plans import quality as Q
@@ -52,6 +52,17 @@ ALL = (
 # ------------------------------------------------------------------ stages
 
 
+def stage_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a stage that runs on its own keeps its table."""
+    return _work(spark, "staging", source_dir, name)
+
+
+def publish_stage(spark: SparkSession, source_dir: str, name: str, rows: DataFrame, cfg: StagingConfig) -> DataFrame:
+    """Replace the stage's table with the rows, checked against the declared widths, and return the table."""
+    checked = enforce_widths(rows, cfg.declared_widths.get(name, {}))
+    return spark.read.parquet(sink_replace(checked, stage_path(spark, source_dir, name)))
+
+
 def eligible_shipments(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Shipments that drive the daily staging: equipment, not returned, inside the load window."""
     return S.eligible_shipments(_src(spark, source_dir, FACT), _cfg(cfg))
@@ -59,46 +70,46 @@ def eligible_shipments(spark: SparkSession, source_dir: str, cfg: StagingConfig
 
 def stg_accounts(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Current bill-to customers with an eligible shipment, de-duplicated and numbered."""
-    return S.stg_accounts(_src(spark, source_dir, FACT, "dim_billto"), _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_accounts", S.stg_accounts(_src(spark, source_dir, FACT, "dim_billto"), _cfg(cfg)), _cfg(cfg))
 
 
 def stg_addresses(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Bill-to addresses (flag '0') then job-site addresses (flag '1'), each part de-duplicated,"""
-    return S.stg_addresses(_src(spark, source_dir, FACT, "dim_billto", "dim_job"), _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_addresses", S.stg_addresses(_src(spark, source_dir, FACT, "dim_billto", "dim_job"), _cfg(cfg)), _cfg(cfg))
 
 
 def stg_order_extract(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Eligible shipments flattened to order-level attributes."""
-    return S.stg_order_extract(_src(spark, source_dir, *STAR), _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_order_extract", S.stg_order_extract(_src(spark, source_dir, *STAR), _cfg(cfg)), _cfg(cfg))
 
 
 def stg_order_enriched(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Order rows with validated links and header values from the current store, else legacy."""
     src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
-    return S.stg_order_enriched(src, _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_order_enriched", S.stg_order_enriched(src, _cfg(cfg)), _cfg(cfg))
 
 
 def stg_orders(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """One CRM order row per group of order variants; an independent maximum per attribute."""
     src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
-    return S.stg_orders(src, _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_orders", S.stg_orders(src, _cfg(cfg)), _cfg(cfg))
 
 
 def stg_products(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Every product on any fact row of the window (flags ignored), under CRM field names."""
-    return S.stg_products(_src(spark, source_dir, FACT, "dim_product"), _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_products", S.stg_products(_src(spark, source_dir, FACT, "dim_product"), _cfg(cfg)), _cfg(cfg))
 
 
 def stg_asset_extract(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Eligible shipments with product, order line, ship-to and job details, once per matching legacy tag."""
     src = _src(spark, source_dir, FACT, "dim_product", "dim_order_info", "dim_job", "dim_shipto",
                "dim_sales_personnel", "dim_sales_office", "legacy_order_line")
-    return S.stg_asset_extract(src, _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_asset_extract", S.stg_asset_extract(src, _cfg(cfg)), _cfg(cfg))
 
 
 def stg_assets(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """One CRM asset per shipped unit with validated links, one chosen tag and sentinels cleared."""
-    return S.stg_assets(_src(spark, source_dir, *ALL), _cfg(cfg))
+    return publish_stage(spark, source_dir, "stg_assets", S.stg_assets(_src(spark, source_dir, *ALL), _cfg(cfg)), _cfg(cfg))
 
 
 # ------------------------------------------------------------------ lookups
@@ -283,10 +294,11 @@ def fact_quarantine(spark, source_dir, cfg=None, target: str | None = None):
     cfg = _cfg(cfg)
     src = _src(spark, source_dir, FACT, "dim_order_info", "dim_billto", "dim_shipto", "dim_job", "dim_product")
     target = target or _work(spark, "fact_quarantine", source_dir, f"as_of={cfg.as_of.isoformat()}")
-    accepted, quarantined = Q.fact_quarantine_rows(src, cfg)
+    verdict = spark.read.parquet(sink_replace(Q.fact_quarantine(src, cfg), f"{target}/verdict"))
+    accepted, quarantined = Q.fact_quarantine_rows(src, cfg, verdict)
     sink_replace(quarantined, f"{target}/quarantine")
     sink_replace(accepted, f"{target}/accepted")
-    return Q.fact_quarantine(src, cfg)
+    return verdict
 
 
 # ------------------------------------------------------------------ monitoring
@@ -370,11 +382,15 @@ def staging_change_set(spark, source_dir, cfg=None):
 
 
 def asset_change_set(spark, source_dir, cfg=None):
-    """Asset change set between the previous day's staging and as_of's, by shipment key."""
+    """Asset change set between the previous day's staging and as_of's, by shipment key.
+
+    Both days are staged from the same sources, so a unit that is missing on the
+    second day has only left the load window: it is `expired`, not deleted.
+    """
     cfg = _cfg(cfg)
     src = _src(spark, source_dir, *ALL)
     old = S.stg_assets(src, cfg.replace(as_of=cfg.as_of - timedelta(days=1)))
-    return Y.staging_change_set(old, S.stg_assets(src, cfg), key="dw_shipments_key")
+    return Y.staging_change_set(old, S.stg_assets(src, cfg), key="dw_shipments_key", missing="expired")
 
 
 # ------------------------------------------------------------------ streaming

@@ -147,6 +147,23 @@ def join_cast_key(left: DataFrame, right: DataFrame, lkey: ColumnOrName, rkey: C
     return left.join(right, lk == rk, how)
 
 
+# Parts into which the rows of every key are dealt in a spread join.
+SPREAD = 8
+
+
+def spread_join(left: DataFrame, left_key: ColumnOrName, keys: DataFrame, key: str) -> DataFrame:
+    """Left join with distinct keys that deals the rows of each left key over several tasks, NULL keys too.
+
+    A side that was grouped on the join key keeps adaptive execution from
+    splitting a hot key. So each left row gets a part number from its own
+    content, and the far smaller key side is repeated once per part.
+    """
+    part = F.pmod(F.xxhash64(*left.columns), F.lit(SPREAD))
+    parts = keys.withColumn("_key_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    same = (col(left_key) == F.col(key)) & (F.col("_row_part") == F.col("_key_part"))
+    return left.withColumn("_row_part", part).join(parts, same, "left").drop("_row_part", "_key_part")
+
+
 def join_validate_reference(
     df: DataFrame,
     fk: str,
@@ -167,7 +184,7 @@ def join_validate_reference(
     keys = p.groupBy(fold_if("_pk", fold_text).alias("_pk_fold")).agg(F.min("_pk").alias("_pk_value"))
     tag = f"_v_{out}"
     keys = keys.select(F.col("_pk_fold").alias(tag + "_k"), F.col("_pk_value").alias(tag + "_v"))
-    joined = df.join(keys, fold_if(df[fk], fold_text) == F.col(tag + "_k"), "left")
+    joined = spread_join(df, fold_if(fk, fold_text), keys, tag + "_k")
     value = F.col(fk) if keep == "own" else F.col(tag + "_v")
     kept = F.when(F.col(tag + "_k").isNotNull(), value)
     return joined.withColumn(out, kept).drop(tag + "_k", tag + "_v")

@@ -15,7 +15,7 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key
 from shipsync.functions.text import fold, trim_spaces
 from shipsync.operators.filters import filter_current_rows
-from shipsync.operators.joins import distinct_keys
+from shipsync.operators.joins import distinct_keys, spread_join
 from shipsync.plans.lookups import eligible_orders, eligible_shipment_keys
 from shipsync.plans.shipments import (
     FACT_COLUMNS, JOB_ADDRESS_PARTS, Sources, job_address_key, rep_key, window_facts,
@@ -316,7 +316,7 @@ def fact_quarantine(sources: Sources, cfg: StagingConfig) -> DataFrame:
     checks = [(F.coalesce(F.col("_variants"), F.lit(1)) > 1, "conflicting_copies"), (F.col("_null_flag"), "null_flag")]
     for name, fk, table, dk, _ in DIMENSIONS[:5]:
         keys = distinct_keys(sources[table], dk, f"_has_{name}")
-        x = x.join(keys, x[fk] == keys[f"_has_{name}"], "left")
+        x = spread_join(x, fk, keys, f"_has_{name}")
         checks.append((F.col(f"_has_{name}").isNull(), f"orphan_{name}"))
     reason = None
     for cond, label in checks:
@@ -324,9 +324,8 @@ def fact_quarantine(sources: Sources, cfg: StagingConfig) -> DataFrame:
     return x.select("fs_shipments_key", reason.alias("reason"), reason.isNotNull().alias("quarantined"))
 
 
-def fact_quarantine_rows(sources: Sources, cfg: StagingConfig) -> tuple[DataFrame, DataFrame]:
-    """(accepted window fact rows unchanged, quarantined window fact rows with their reason)."""
-    verdict = fact_quarantine(sources, cfg)
+def fact_quarantine_rows(sources: Sources, cfg: StagingConfig, verdict: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted window fact rows unchanged, quarantined window fact rows with their reason), by the verdict per shipment."""
     rows = window_facts(sources, cfg).select(*FACT_COLUMNS).distinct()
     x = rows.join(verdict, "fs_shipments_key")
     accepted = x.where(~F.col("quarantined")).select(*FACT_COLUMNS)

@@ -181,11 +181,16 @@ def staging_rerun_check(
 
 
 def crm_csv_export(spark: SparkSession, store_target: str, export_target: str) -> DataFrame:
-    """Write every table of the current complete run as quoted CSV; return records written per table."""
+    """Write every table of the current complete run as quoted CSV; return records written per table.
+
+    The counts are those recorded when the run wrote its tables, which never change afterwards.
+    """
     store = RunStore(spark, store_target)
+    run = store.current_run()
 
     def export(name: str) -> tuple[str, int]:
-        return name, sink_csv_export(store.read_current(name), f"{export_target.rstrip('/')}/{name}")
+        sink_csv_export(store.read_table(run, name), f"{export_target.rstrip('/')}/{name}")
+        return name, store.done_rows(run, name)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         counts = list(pool.map(export, SHIPMENT_STAGES))
@@ -256,15 +261,18 @@ def time_token() -> str:
     return f"{time.time_ns():020d}"
 
 
-def staging_change_set(old: DataFrame, new: DataFrame, key: str = "warehouse_id__c") -> DataFrame:
-    """Inserts, updates and deletes between two versions of a staged table, by external ID."""
+def staging_change_set(old: DataFrame, new: DataFrame, key: str = "warehouse_id__c", missing: str = "delete") -> DataFrame:
+    """Inserts, updates and deletes between two versions of a staged table, by external ID.
+
+    `missing` is the change reported for rows that only the old version holds.
+    """
     cols = [c for c in new.columns if c != key]
     o = old.select(key, F.struct(*cols).alias("_old"))
     n = new.select(key, F.struct(*cols).alias("_new"))
     x = o.join(n, key, "full_outer")
     change = (
         F.when(F.col("_old").isNull(), F.lit("insert"))
-        .when(F.col("_new").isNull(), F.lit("delete"))
+        .when(F.col("_new").isNull(), F.lit(missing))
         .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("update"))
     )
     return x.select(key, change.alias("change")).where(F.col("change").isNotNull())

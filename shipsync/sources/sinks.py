@@ -154,28 +154,18 @@ def csv_line(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def sink_csv_export(df: DataFrame, path: str) -> int:
-    """Write df as quoted CSV with a header line in every file; returns the records written.
+def sink_csv_export(df: DataFrame, path: str) -> None:
+    """Write df as quoted CSV with a header line in every file.
 
-    Records are formatted by Spark expressions; the header is placed at the top
-    of each output file by the partition that writes it, so files stay
-    independent and no task sees more than its own partition.
+    The header goes before the first record of each partition, which is the one
+    whose lower 33 bits of the running id are 0. The first file holds the header
+    alone, so an empty table has one too.
     """
-    header = ",".join(df.columns)
-    lines = csv_line(df)
-
-    def with_header(batches):
-        import pandas as pd
-
-        first = True
-        for b in batches:
-            if first:
-                yield pd.DataFrame({"value": [header]})
-                first = False
-            yield b
-
-    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").text(path)
-    return read_csv_export(df.sparkSession, path).count()
+    header = F.lit(",".join(df.columns))
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = csv_line(df).select(F.when(first, F.concat(header, F.lit("\n"), "value")).otherwise(F.col("value")).alias("value"))
+    alone = df.sparkSession.range(0, 1, 1, 1).select(header.alias("value"))
+    alone.unionAll(lines).write.mode("errorifexists").text(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:

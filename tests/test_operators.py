@@ -140,3 +140,21 @@ def test_lookup_join_isolating_hot_keys_matches_plain_join(spark):
     plain = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "dk", isolate=False).fillna(-1).collect())
     split = sorted(tuple(r) for r in lookup_join(fact, dim, "k", "dk", isolate=True).fillna(-1).collect())
     assert plain == split and len(plain) == 339
+
+
+def test_reference_check_spreads_a_hot_key(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    # made-up rows: one key on two thirds of them, no key on the rest
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("job"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        checked = join_validate_reference(rows, "job", spark.createDataFrame([("hot",), ("other",)], "warehouse_id string"), "warehouse_id")
+        per_task = checked.groupBy(F.spark_partition_id().alias("task"), "job").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for job, total in (("hot", 2000), (None, 1000)):
+        counts = [r["count"] for r in per_task if r["job"] == job]
+        assert sum(counts) == total and max(counts) < total * 0.7

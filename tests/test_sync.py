@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shipsync import jobs
 from shipsync.session import ensure_checkpoint_dir, work_path
 from shipsync.config import StagingConfig
 from shipsync.plans import shipments as S
 from shipsync.plans import sync as Y
 from shipsync.schemas import SHIPMENT_STAGES
-from shipsync.sources.sinks import RunStore, as_of_label, read_csv_export, sink_csv_export
+from shipsync.sources.sinks import RunStore, as_of_label, current_version, read_csv_export, sink_csv_export
 from shipsync.sources.tables import load_sources
 
 CFG = StagingConfig()
@@ -92,11 +93,23 @@ def test_csv_round_trip_keeps_null_apart_from_empty(spark, scratch):
     rows = [("a", ' say "hi", ok '), ("", None), (None, "line\nbreak\t"), ('""', "x")]
     df = spark.createDataFrame(rows, "a string, b string").withColumn("d", F.lit(dt.date(2026, 12, 1)))
     path = os.path.join(scratch, "csv")
-    assert sink_csv_export(df, path) == 4
+    sink_csv_export(df.repartition(3), path)
     back = read_csv_export(spark, path, "a string, b string, d date")
     assert bag(back) == bag(df)
     first_lines = [open(os.path.join(path, f)).readline() for f in os.listdir(path) if f.startswith("part-")]
-    assert all(line.strip() == "a,b,d" for line in first_lines if line)
+    assert all(line == "a,b,d\n" for line in first_lines)
+
+
+def test_csv_of_an_empty_table_has_a_header(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    sink_csv_export(spark.createDataFrame([], "a string, b string"), path)
+    assert [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-")] == ["a,b\n"]
+
+
+def test_stage_writes_its_table(spark, sf001):
+    returned = jobs.stg_products(spark, sf001)
+    table = spark.read.parquet(current_version(spark, jobs.stage_path(spark, sf001, "stg_products")))
+    assert table.count() > 0 and bag(table) == bag(returned)
 
 
 def test_account_mirror_upsert_rerun_is_noop(spark, sources, scratch):
