@@ -285,8 +285,7 @@ def warehouse_id_width_check(spark, source_dir, cfg=None):
 
 def upsert_key_conflicts(spark, source_dir, cfg=None):
     """Staged rows sharing one external ID in the tables the CRM upserts by external ID."""
-    stages = S.build_shipment_stages(_src(spark, source_dir, *ALL), _cfg(cfg), with_ids=False)
-    return Q.upsert_key_conflicts(stages)
+    return Q.upsert_key_conflicts(Y.staged_tables(spark, _src(spark, source_dir, *ALL), _cfg(cfg), _work(spark, "upsert_key_conflicts", source_dir)))
 
 
 def fact_quarantine(spark, source_dir, cfg=None, target: str | None = None):
@@ -362,7 +361,7 @@ def source_snapshot_load(spark, source_dir, cfg=None, target: str | None = None)
     """Copy each source table, checked against its declared schema, into a dated snapshot folder."""
     cfg = _cfg(cfg)
     target = target or _work(spark, "source_snapshot", source_dir)
-    return Y.source_snapshot_load(spark, source_dir, target, cfg.as_of)
+    return Y.source_snapshot_load(spark, lambda name: spark.read.parquet(table_path(source_dir, name)), target, cfg.as_of)
 
 
 def account_mirror_upsert(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
@@ -389,8 +388,9 @@ def asset_change_set(spark, source_dir, cfg=None):
     """
     cfg = _cfg(cfg)
     src = _src(spark, source_dir, *ALL)
-    old = S.stg_assets(src, cfg.replace(as_of=cfg.as_of - timedelta(days=1)))
-    return Y.staging_change_set(old, S.stg_assets(src, cfg), key="dw_shipments_key", missing="expired")
+    target = _work(spark, "asset_change_set", source_dir)
+    old, new = (Y.staged_tables(spark, src, c, target)["stg_assets"] for c in (cfg.replace(as_of=cfg.as_of - timedelta(days=1)), cfg))
+    return Y.staging_change_set(old, new, key="dw_shipments_key", missing="expired")
 
 
 # ------------------------------------------------------------------ streaming

@@ -1,9 +1,8 @@
 """Join operators of the staging jobs.
 
 Every join here is an equi-join, so Spark plans it as a hash or sort-merge join
-and adaptive execution can re-plan it (broadcast a side that turned out small,
-split a skewed partition). Sides are broadcast explicitly only behind a row-count
-check (``bounded_broadcast``).
+and adaptive execution can re-plan it (broadcast a side whose bytes turned out few,
+split a skewed partition).
 """
 
 from __future__ import annotations
@@ -17,20 +16,8 @@ from shipsync.functions.text import ColumnOrName, col, fold_if, substring_prefix
 from shipsync.operators.filters import filter_current_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df only if it has at most max_rows rows; otherwise leave the strategy to Spark.
-
-    The check reads at most max_rows + 1 rows, so it is cheap for the small,
-    fixed-size dimensions it is meant for and never scans a large table fully.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # A key is hot when it holds more than this share of the rows on the fact side.
 HOT_KEY_SHARE = 0.01
-# At most this many hot keys are isolated (their dimension rows are broadcast).
-MAX_HOT_KEYS = 1000
 
 
 def adaptive_skew_handling(spark) -> bool:
@@ -40,15 +27,15 @@ def adaptive_skew_handling(spark) -> bool:
             and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
-    """Key values holding more than `share` of df's rows (at most `limit` of them, largest first).
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Key values holding more than `share` of df's rows; there are fewer than 1 / share of them.
 
     One aggregation with a map-side partial step; only the few hot values reach
     the driver, never rows.
     """
     counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hk").isNotNull())
     total = df.agg(F.count(F.lit(1)).alias("_t"))
-    hot = counts.where(F.col("_hn") > total.scalar() * share).orderBy(F.col("_hn").desc()).limit(limit)
+    hot = counts.where(F.col("_hn") > total.scalar() * share)
     return [r["_hk"] for r in hot.collect()]
 
 
@@ -78,15 +65,6 @@ def lookup_join(
     )
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left_lookup(df: DataFrame, dim: DataFrame, on) -> DataFrame:
-    """Add optional attributes; rows without a match keep NULLs."""
-    return df.join(dim, on, "left")
-
-
 def distinct_keys(df: DataFrame, key: ColumnOrName, alias: str) -> DataFrame:
     """Distinct non-NULL values of one key column.
 
@@ -130,12 +108,11 @@ def join_star(fact: DataFrame, dims: Sequence[tuple]) -> DataFrame:
 
     dims holds (dim_df, fact_key, dim_key, how, current_flag or None). A current
     flag filters the dimension before the join, so for a left join a stale match
-    yields NULLs instead of dropping the fact row.
+    yields NULLs instead of dropping the fact row. Dimension keys must be unique.
     """
     out = fact
     for dim, fact_key, dim_key, how, flag in dims:
-        d = filter_current_rows(dim, flag) if flag else dim
-        out = out.join(d, out[fact_key] == d[dim_key], how)
+        out = lookup_join(out, filter_current_rows(dim, flag) if flag else dim, fact_key, dim_key, how)
     return out
 
 

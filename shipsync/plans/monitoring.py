@@ -56,21 +56,20 @@ def approx_load_lag_quantiles(sources: Sources, cfg: StagingConfig) -> DataFrame
 def daily_load_volume(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Per load date: fact rows, distinct shipments, eligible equipment shipments, midnight loads."""
     fact = sources["fact_shipments"]
-    rows = fact.groupBy(F.to_date("fs_etl_load_date").alias("load_date")).agg(F.count(F.lit(1)).alias("fact_rows"))
     eligible = (F.col("fs_equipment") == 1) & (F.col("fs_returned") == 0)
     midnight = F.col("fs_etl_load_date") == F.to_date("fs_etl_load_date").cast("timestamp_ntz")
-    per_ship = fact.groupBy(F.to_date("fs_etl_load_date").alias("load_date"), "fs_shipments_key").agg(
+    loaded = fact.where(F.col("fs_etl_load_date").isNotNull())
+    per_ship = loaded.groupBy(F.to_date("fs_etl_load_date").alias("load_date"), "fs_shipments_key").agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.max(F.coalesce(eligible, F.lit(False))).alias("_eq"),
         F.max(midnight).alias("_mid"),
     )
-    ships = per_ship.groupBy("load_date").agg(
+    return per_ship.groupBy("load_date").agg(
+        F.sum("_rows").alias("fact_rows"),
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(F.col("_eq")).alias("equipment_shipments"),
         F.count_if(F.col("_mid")).alias("midnight_shipments"),
     )
-    return rows.join(ships, "load_date").select(
-        "load_date", "fact_rows", "shipments", "equipment_shipments", "midnight_shipments"
-    )
 
 
 def top_billto_customers(sources: Sources, cfg: StagingConfig, top: int = 10) -> DataFrame:

@@ -258,41 +258,37 @@ def repeated_row_count(df: DataFrame, first: str, per_value: DataFrame | None =
     per_value = per_value if per_value is not None else df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
     repeated_keys = per_value.where(F.col("_n") > 1).select(F.col(first).alias("_rk"))
     candidates = df.join(repeated_keys, df[first].eqNullSafe(repeated_keys["_rk"]), "left_semi")
-    rows = candidates.agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = candidates.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return rows.select((F.col("_rows") - distinct.scalar()).cast("long").alias("violations"))
+    copies = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("violations"))
+
+
+def orphan_counts(fact: DataFrame, sources: Sources) -> DataFrame:
+    """(check_name, violations): fact rows whose key finds no row, per dimension, in one pass over the fact."""
+    keys = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(fk).alias("key")) for name, fk, *_ in DIMENSIONS])
+    counts = fact.select(F.inline(keys)).groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("_n"))
+    members = None
+    for name, _, table, dk, _ in DIMENSIONS:
+        more = distinct_keys(sources[table], dk, "key").withColumn("dimension", F.lit(name))
+        members = more if members is None else members.unionByName(more)
+    orphans = counts.join(members, ["dimension", "key"], "left_anti")
+    names = [f"orphan_{name}" for name, *_ in DIMENSIONS]
+    totals = [F.coalesce(F.sum(F.when(F.concat(F.lit("orphan_"), "dimension") == n, F.col("_n"))), F.lit(0)).alias(n) for n in names]
+    return orphans.agg(*totals).unpivot([], names, "check_name", "violations")
 
 
 def source_quality_report(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Rows breaking basic promises in every source table, and orphan fact keys (43 rows)."""
-    parts = []
+    out = orphan_counts(sources["fact_shipments"], sources).select(F.lit("fact_shipments").alias("table_name"), "check_name", "violations")
     for table in SOURCE_SCHEMAS:
         df = sources[table]
         first = df.columns[0]
         per_value = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
         first_checks = per_value.agg(
-            F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_first_column"),
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("repeated_first_column"),
-        )
-        parts.append(first_checks.select(F.lit(table).alias("table_name"), F.lit("null_first_column").alias("check_name"),
-                                         F.col("null_first_column").alias("violations")))
-        parts.append(first_checks.select(F.lit(table).alias("table_name"), F.lit("repeated_first_column").alias("check_name"),
-                                         F.col("repeated_first_column").alias("violations")))
-        repeated = repeated_row_count(df, first, per_value)
-        parts.append(repeated.select(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("check_name"),
-                                     "violations"))
-    fact = sources["fact_shipments"]
-    for name, fk, table, dk, _ in DIMENSIONS:
-        counts = _key_counts(fact, fk)
-        dim_keys = distinct_keys(sources[table], dk, "_dk")
-        orphans = counts.join(dim_keys, counts["_fk"] == dim_keys["_dk"], "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")
-        )
-        parts.append(orphans.select(F.lit("fact_shipments").alias("table_name"), F.lit(f"orphan_{name}").alias("check_name"),
-                                    "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)).alias("null_first_column"),
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("repeated_first_column"),
+        ).unpivot([], ["null_first_column", "repeated_first_column"], "check_name", "violations")
+        repeated = repeated_row_count(df, first, per_value).select(F.lit("repeated_row").alias("check_name"), "violations")
+        out = out.unionByName(first_checks.unionByName(repeated).select(F.lit(table).alias("table_name"), "check_name", "violations"))
     return out
 
 

@@ -15,9 +15,8 @@ Scale notes
   per input partition before anything is shuffled.
 * Parent keys used for validation are de-duplicated (after folding) before the
   join, so staged keys that repeat never multiply rows.
-* The fixed-size dimensions (product, personnel, office) are broadcast only
-  behind a row-count check; every other join strategy is left to adaptive
-  execution, which also splits skewed partitions.
+* Join strategies are left to adaptive execution, which broadcasts a side by its
+  size in bytes and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -34,17 +33,14 @@ from shipsync.functions.text import (
     blank_fallback, coalesce_sources, escape_if, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
 )
 from shipsync.operators.aggregates import agg_survivorship_max, distinct_rows, folded_max
-from shipsync.operators.filters import filter_current_rows, load_window
+from shipsync.operators.filters import filter_current_rows, filter_equals, filter_load_window
 from shipsync.operators.joins import (
-    bounded_broadcast, join_padded_prefix, lookup_join, join_touched_members, join_validate_reference,
+    join_padded_prefix, join_star, join_touched_members, join_validate_reference,
 )
 from shipsync.operators.tables import assign_identity
 
 Sources = Mapping[str, DataFrame]
 
-# Dimensions with a fixed row count at every scale; broadcast when within this bound.
-SMALL_DIMENSION_ROWS = 100_000
-
 FACT_COLUMNS = (
     "fs_shipments_key", "fs_order_info_key", "fs_customer_billto_key", "fs_customer_shipto_key", "fs_job_key",
     "fs_product_key", "fs_code_string_key", "fs_sales_channel_personnel_key", "fs_sales_channel_office_key",
@@ -96,13 +92,12 @@ ADDRESS_COLUMNS = (
 
 def window_facts(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Fact rows loaded inside the window, whatever their flags."""
-    fact = sources["fact_shipments"]
-    return fact.where(load_window("fs_etl_load_date", cfg.as_of, cfg.lookback_days))
+    return filter_load_window(sources["fact_shipments"], "fs_etl_load_date", cfg.as_of, cfg.lookback_days)
 
 
 def eligible_facts(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Equipment, not returned, inside the window. NULL flags fail."""
-    return window_facts(sources, cfg).where((F.col("fs_equipment") == 1) & (F.col("fs_returned") == 0))
+    return filter_equals(window_facts(sources, cfg), {"fs_equipment": 1, "fs_returned": 0})
 
 
 def eligible_shipments(sources: Sources, cfg: StagingConfig) -> DataFrame:
@@ -160,10 +155,6 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df, SMALL_DIMENSION_ROWS)
-
-
 # ---------------------------------------------------------------- accounts
 
 
@@ -269,23 +260,14 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
         "fs_order_info_key", "fs_customer_billto_key", "fs_customer_shipto_key", "fs_job_key",
         "fs_sales_channel_personnel_key", "fs_sales_channel_office_key",
     ).distinct()
-    oi = sources["dim_order_info"]
-    billto = filter_current_rows(sources["dim_billto"], "dcb_current_row").select(
-        "dcb_customer_billto_key", "dcb_oracle_customer_number", "dcb_oracle_address_key"
-    )
-    shipto = filter_current_rows(sources["dim_shipto"], "dcs_current_row").select(
-        "dcs_customer_shipto_key", "dcs_source_system_customer_number", "dcs_original_system_address_id"
-    )
-    job = filter_current_rows(sources["dim_job"], "dj_current_row")
-    personnel = _small(sources["dim_sales_personnel"])
-    office = _small(sources["dim_sales_office"])
-
-    x = lookup_join(keys, oi, "fs_order_info_key", "doi_order_info_key", "inner")
-    x = lookup_join(x, billto, "fs_customer_billto_key", "dcb_customer_billto_key")
-    x = lookup_join(x, shipto, "fs_customer_shipto_key", "dcs_customer_shipto_key")
-    x = lookup_join(x, job, "fs_job_key", "dj_job_key")
-    x = x.join(personnel, x["fs_sales_channel_personnel_key"] == personnel["dscp_sales_channel_personnel_key"], "left")
-    x = x.join(office, x["fs_sales_channel_office_key"] == office["dsco_sales_channel_office_key"], "left")
+    x = join_star(keys, [
+        (sources["dim_order_info"], "fs_order_info_key", "doi_order_info_key", "inner", None),
+        (sources["dim_billto"], "fs_customer_billto_key", "dcb_customer_billto_key", "left", "dcb_current_row"),
+        (sources["dim_shipto"], "fs_customer_shipto_key", "dcs_customer_shipto_key", "left", "dcs_current_row"),
+        (sources["dim_job"], "fs_job_key", "dj_job_key", "left", "dj_current_row"),
+        (sources["dim_sales_personnel"], "fs_sales_channel_personnel_key", "dscp_sales_channel_personnel_key", "left", None),
+        (sources["dim_sales_office"], "fs_sales_channel_office_key", "dsco_sales_channel_office_key", "left", None),
+    ])
 
     t = trim_spaces
     rep_number = F.col("dscp_personnel_id").cast("string")
@@ -468,31 +450,14 @@ def stg_asset_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Eligible shipments with product, order line, ship-to and job details, once per matching legacy tag."""
     esc = _escaper(cfg)
     fact = eligible_facts(sources, cfg).select(*FACT_COLUMNS).distinct()
-    product = _small(sources["dim_product"]).select(
-        "dep_equipment_product_key", "dep_equipment_description", "dep_equipment_product_line",
-        "dep_equipment_product_family",
-    )
-    oi = sources["dim_order_info"].select(
-        "doi_order_info_key", "doi_go_line_number", "doi_sales_order_number", "doi_sales_order_line_number"
-    )
-    job = sources["dim_job"].select(
-        "dj_job_key", *JOB_ADDRESS_PARTS, "dj_owner_name", "dj_owner_phone", "dj_owner_contact",
-        "dj_general_contractor_name",
-    )
-    shipto = sources["dim_shipto"].select(
-        "dcs_customer_shipto_key", "dcs_customer_name", "dcs_address_line1", "dcs_address_line2",
-        "dcs_address_line3", "dcs_address_line4", "dcs_postal_code", "dcs_city", "dcs_county",
-        "dcs_state_province_code", "dcs_country_code",
-    )
-    personnel = _small(sources["dim_sales_personnel"]).select("dscp_sales_channel_personnel_key", "dscp_personnel_id")
-    office = _small(sources["dim_sales_office"])
-
-    x = fact.join(product, fact["fs_product_key"] == product["dep_equipment_product_key"], "left")
-    x = lookup_join(x, oi, "fs_order_info_key", "doi_order_info_key")
-    x = lookup_join(x, job, "fs_job_key", "dj_job_key")
-    x = lookup_join(x, shipto, "fs_customer_shipto_key", "dcs_customer_shipto_key")
-    x = x.join(personnel, x["fs_sales_channel_personnel_key"] == personnel["dscp_sales_channel_personnel_key"], "left")
-    x = x.join(office, x["fs_sales_channel_office_key"] == office["dsco_sales_channel_office_key"], "left")
+    x = join_star(fact, [
+        (sources["dim_product"], "fs_product_key", "dep_equipment_product_key", "left", None),
+        (sources["dim_order_info"], "fs_order_info_key", "doi_order_info_key", "left", None),
+        (sources["dim_job"], "fs_job_key", "dj_job_key", "left", None),
+        (sources["dim_shipto"], "fs_customer_shipto_key", "dcs_customer_shipto_key", "left", None),
+        (sources["dim_sales_personnel"], "fs_sales_channel_personnel_key", "dscp_sales_channel_personnel_key", "left", None),
+        (sources["dim_sales_office"], "fs_sales_channel_office_key", "dsco_sales_channel_office_key", "left", None),
+    ])
     x = join_padded_prefix(
         x, legacy_tag_candidates(sources, cfg, window_orders(sources, cfg)), "doi_sales_order_number",
         "doi_sales_order_line_number",

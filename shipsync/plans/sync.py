@@ -20,7 +20,7 @@ from shipsync.plans import shipments as S
 from shipsync.plans.channels import build_channel_stages
 from shipsync.schemas import CHANNEL_STAGES, SHIPMENT_STAGES, SOURCE_SCHEMAS
 from shipsync.sources.sinks import FileStore, RunStore, as_of_label, sink_csv_export, sink_replace
-from shipsync.sources.tables import SchemaMismatch, conform, table_path
+from shipsync.sources.tables import SchemaMismatch, conform
 
 Sources = Mapping[str, DataFrame]
 
@@ -118,6 +118,14 @@ def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target
     return _counts_frame(spark, counts)
 
 
+def staged_tables(spark: SparkSession, sources: Sources, cfg: StagingConfig, root: str) -> dict[str, DataFrame]:
+    """Run daily_sync for cfg.as_of in a folder of its own under root and read its tables back."""
+    target = f"{root.rstrip('/')}/{as_of_label(cfg.as_of)}"
+    daily_sync(spark, sources, cfg, target)
+    store = RunStore(spark, target)
+    return {name: store.read_current(name) for name in SHIPMENT_STAGES}
+
+
 def daily_sync_backfill(
     spark: SparkSession, sources: Sources, cfg: StagingConfig, dates: Iterable[date], target: str,
     concurrent_dates: int = 3,
@@ -171,9 +179,10 @@ def staging_rerun_check(
         t1, t2 = a.read_current(name), b.read_current(name)
         if "id" in t1.columns:
             t1, t2 = t1.drop("id"), t2.drop("id")
-        diff = t1.exceptAll(t2).unionAll(t2.exceptAll(t1)).agg(F.count(F.lit(1)))
-        rows = t1.agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(rows.select(F.lit(name).alias("table_name"), "rows", diff.scalar().alias("differing_rows")))
+        both = t1.withColumn("_side", F.lit(1)).unionByName(t2.withColumn("_side", F.lit(-1)))
+        copies = both.groupBy(*t1.columns).agg(F.count_if(F.col("_side") == 1).alias("_rows"), F.sum("_side").alias("_more"))
+        totals = copies.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.abs("_more")), F.lit(0)).alias("differing_rows"))
+        parts.append(totals.select(F.lit(name).alias("table_name"), "rows", "differing_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -198,19 +207,19 @@ def crm_csv_export(spark: SparkSession, store_target: str, export_target: str) -
 
 
 def source_snapshot_load(
-    spark: SparkSession, source_dir: str, target: str, snapshot_date: date, names: Iterable[str] | None = None
+    spark: SparkSession, read: Callable[[str], DataFrame], target: str, snapshot_date: date, names: Iterable[str] | None = None
 ) -> DataFrame:
     """Copy each source table, checked against its declared schema, into a dated snapshot folder.
 
-    A table whose columns are missing or of an incompatible type is not written;
+    `read` gives a table by its name, from files or from a remote database
+    (``scan_remote_query``). A table whose columns are missing or of an incompatible type is not written;
     its row reports rows_read NULL. Loading a date again publishes a new version
     of that date's snapshot.
     """
     results = []
     for name in names or SOURCE_SCHEMAS:
-        raw = spark.read.parquet(table_path(source_dir, name))
         try:
-            df = conform(raw, SOURCE_SCHEMAS[name], name)
+            df = conform(read(name), SOURCE_SCHEMAS[name], name)
         except SchemaMismatch:
             results.append((name, None))
             continue

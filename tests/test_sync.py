@@ -137,7 +137,7 @@ def test_snapshot_refuses_incompatible_schema(spark, sf001, scratch):
     bad = pa.table({"dsco_sales_channel_office_key": pa.array(["x"]), "dsco_office_number": pa.array(["R1"])})
     pq.write_table(bad, os.path.join(src, "dim_sales_personnel.parquet"))
     out = {r["table_name"]: r["rows_read"] for r in Y.source_snapshot_load(
-        spark, src, os.path.join(scratch, "snap"), CFG.as_of, ["dim_sales_office", "dim_sales_personnel"]).collect()}
+        spark, lambda name: spark.read.parquet(os.path.join(src, f"{name}.parquet")), os.path.join(scratch, "snap"), CFG.as_of, ["dim_sales_office", "dim_sales_personnel"]).collect()}
     assert out == {"dim_sales_office": good.num_rows, "dim_sales_personnel": None}
     assert not os.path.exists(os.path.join(scratch, "snap", "dim_sales_personnel"))
 
