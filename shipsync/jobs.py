@@ -407,7 +407,7 @@ def shipment_stream_extract(spark, source_dir, cfg=None, work: str | None = None
 def stream_touched_accounts(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
     """Maintain staged accounts from streaming shipments; return the folded account view."""
     cfg = _cfg(cfg)
-    work = work or _work(spark, "stream_touched_accounts", source_dir, f"as_of={cfg.as_of.isoformat()}")
+    work = work or _work(spark, "touched_accounts_stream", source_dir, f"as_of={cfg.as_of.isoformat()}")
     billto = read_source(spark, source_dir, "dim_billto")
     return T.stream_touched_accounts(spark, table_path(source_dir, FACT), billto, f"{work}/checkpoint",
                                      f"{work}/sink", cfg, max_files_per_trigger)

@@ -64,11 +64,18 @@ class FileStore:
             raise OSError(f"could not publish {path}")
 
     def set_pointer(self, name: str, value: str) -> None:
-        """Publish a new value of a named pointer as the next file of its sequence."""
-        self.write_text(self.path(name, f"{time.time_ns():020d}"), value)
+        """Publish a new value of a named pointer as the next file of its sequence.
+
+        Its number follows the last one's, so the newest value wins whatever the hosts' clocks say.
+        """
+        entries = self._pointer_entries(name)
+        self.write_text(self.path(name, f"{int(entries[-1]) + 1 if entries else 0:020d}"), value)
+
+    def _pointer_entries(self, name: str) -> list[str]:
+        return [n for n in self.list_names(self.path(name)) if not n.endswith(".tmp")]
 
     def get_pointer(self, name: str) -> str | None:
-        entries = [n for n in self.list_names(self.path(name)) if not n.endswith(".tmp")]
+        entries = self._pointer_entries(name)
         if not entries:
             return None
         text = self.read_text(self.path(name, entries[-1]))
@@ -98,11 +105,10 @@ class FileStore:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p))
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the version of the table at path that readers see, if it is versioned."""
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that together hold the table at path as readers see it; none if it isn't versioned."""
     files = FileStore(spark, path)
-    version = files.get_pointer("CURRENT")
-    return files.path(version) if version else None
+    return [files.path(folder) for folder in (files.get_pointer("CURRENT") or "").splitlines()]
 
 
 def sink_replace(df: DataFrame, path: str) -> str:
@@ -119,14 +125,19 @@ def sink_replace(df: DataFrame, path: str) -> str:
 
 
 def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Insert rows by column list: columns the rows lack become typed NULLs of the target schema."""
+    """Insert rows by column list: columns the rows lack become typed NULLs of the target schema.
+
+    The rows go to a folder of their own that joins the published ones once it is
+    complete, so readers see all of an insert or nothing. A plain Parquet folder,
+    which has no versions, is appended to in place.
+    """
     spark = df.sparkSession
-    target_path = current_version(spark, path) or path
-    files = FileStore(spark, target_path)
-    if not files.exists(target_path):
+    files, folders = FileStore(spark, path), current_folders(spark, path)
+    plain = not folders and any(name.endswith(".parquet") for name in files.list_names(path))
+    if not folders and not plain:
         sink_replace(df, path)
         return
-    target = spark.read.parquet(target_path).schema
+    target = spark.read.parquet(*(folders or [path])).schema
     cols = columns or df.columns
     aligned = df.select(
         *[
@@ -134,7 +145,12 @@ def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None)
             for f in target.fields
         ]
     )
-    aligned.write.mode("append").parquet(target_path)
+    if plain:
+        aligned.write.mode("append").parquet(path)
+        return
+    more = f"append={uuid.uuid4().hex}"
+    aligned.write.mode("errorifexists").parquet(files.path(more))
+    files.set_pointer("CURRENT", "\n".join([*(f.rpartition("/")[2] for f in folders), more]))
 
 
 def csv_line(df: DataFrame) -> DataFrame:

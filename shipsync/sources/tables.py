@@ -11,7 +11,7 @@ from pyspark.sql.types import (
 )
 
 from shipsync.schemas import CHANNEL_SCHEMAS, SOURCE_SCHEMAS
-from shipsync.sources.sinks import current_version
+from shipsync.sources.sinks import current_folders
 
 
 class SchemaMismatch(ValueError):
@@ -113,5 +113,5 @@ def scan_remote_query(
 def scan_table(spark: SparkSession, path_or_name: str) -> DataFrame:
     """A staging table by catalog name or by Parquet folder (its current version when versioned)."""
     if "/" in path_or_name or ":" in path_or_name:
-        return spark.read.parquet(current_version(spark, path_or_name) or path_or_name)
+        return spark.read.parquet(*(current_folders(spark, path_or_name) or [path_or_name]))
     return spark.table(path_or_name)

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shipsync.config import StagingConfig
 from shipsync.functions.decode import source_system_code
@@ -58,6 +59,23 @@ def _run(query, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
+def _append(spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str, schema: StructType) -> DataFrame:
+    """Append what is available now to a Parquet sink, which commits each micro-batch atomically; return the sink."""
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    if not FileStore(spark, sink).exists(sink):
+        # no file has arrived yet: an empty sink with the full schema
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
 def shipment_stream_extract(
     spark: SparkSession, fact_path: str, checkpoint: str, sink: str, cfg: StagingConfig,
     max_files_per_trigger: int | None = None,
@@ -70,34 +88,7 @@ def shipment_stream_extract(
     """
     stream = _eligible(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
     deduped = stream.select(*FACT_COLUMNS).dropDuplicates(["fs_shipments_key"])
-    q = (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    if not FileStore(spark, sink).exists(sink):
-        # no file has arrived yet: an empty extract with the full schema
-        return spark.createDataFrame([], SOURCE_SCHEMAS["fact_shipments"])
-    return spark.read.schema(SOURCE_SCHEMAS["fact_shipments"]).parquet(sink)
-
-
-def _account_rows(keys: DataFrame, billto: DataFrame, cfg: StagingConfig) -> DataFrame:
-    current = filter_current_rows(billto, "dcb_current_row")
-    x = current.join(keys, current["dcb_customer_billto_key"] == keys["fs_customer_billto_key"], "left_semi")
-    return x.select(
-        F.lit(cfg.account_record_type).alias("recordtypeid"),
-        blank_fallback("dcb_customer_name", "dcb_oracle_customer_number").alias("name"),
-        F.col("dcb_phone").alias("phone"),
-        F.col("dcb_phone2").alias("phone2"),
-        F.col("dcb_email").alias("email"),
-        F.col("dcb_oracle_customer_number").alias("oracle_customer_number"),
-        source_system_code("dcb_source_orig", cfg).alias("dw_source_system"),
-        F.col("dcb_oracle_customer_number").alias("warehouse_id"),
-    ).distinct()
+    return _append(spark, deduped, checkpoint, sink, SOURCE_SCHEMAS["fact_shipments"])
 
 
 def stream_touched_accounts(
@@ -106,55 +97,26 @@ def stream_touched_accounts(
 ) -> DataFrame:
     """Maintain staged accounts from streaming shipments; return the folded account view.
 
-    Each bill-to key is processed once (streaming de-duplication); each
-    micro-batch appends only account rows not emitted before, into a fresh
-    folder that a commit record then names. A batch replayed after a failure is
-    skipped if it was committed, else written again to a new folder; readers only
-    see committed folders. The view folds case and trailing-space variants like
+    Each bill-to key is looked up once and each account row is emitted once: the
+    state store remembers both across micro-batches and restarts, so no earlier
+    output is read again. The view folds case and trailing-space variants like
     the batch stage.
     """
     stream = _eligible(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
     keys = stream.select("fs_customer_billto_key").dropDuplicates(["fs_customer_billto_key"])
-    files = FileStore(spark, sink)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        marker = files.path("_committed", f"{batch_id:012d}")
-        if files.exists(marker):
-            return
-        rows = _account_rows(batch, billto, cfg)
-        earlier = committed_batches(spark, sink)
-        if earlier:
-            seen = spark.read.parquet(*earlier).select(*ACCOUNT_COLUMNS)
-            cond = [rows[c].eqNullSafe(seen[c]) for c in ACCOUNT_COLUMNS]
-            joined = cond[0]
-            for c in cond[1:]:
-                joined = joined & c
-            rows = rows.join(seen, joined, "left_anti")
-        attempt = f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(files.path("data", attempt))
-        files.write_text(marker, attempt)
-
-    q = keys.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
-    return touched_accounts_view(spark, sink, cfg)
-
-
-def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """Folders of the micro-batches whose commit record exists."""
-    files = FileStore(spark, sink)
-    out = []
-    for n in files.list_names(files.path("_committed")):
-        if n.endswith(".tmp"):
-            continue
-        out.append(files.path("data", files.read_text(files.path("_committed", n)).strip()))
-    return out
-
-
-def touched_accounts_view(spark: SparkSession, sink: str, cfg: StagingConfig) -> DataFrame:
-    batches = committed_batches(spark, sink)
-    if not batches:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ACCOUNT_COLUMNS))
-    emitted = spark.read.parquet(*batches).select(*ACCOUNT_COLUMNS)
+    current = filter_current_rows(billto, "dcb_current_row")
+    touched = keys.join(current, keys["fs_customer_billto_key"] == current["dcb_customer_billto_key"])
+    accounts = touched.select(
+        F.lit(cfg.account_record_type).alias("recordtypeid"),
+        blank_fallback("dcb_customer_name", "dcb_oracle_customer_number").alias("name"),
+        F.col("dcb_phone").alias("phone"),
+        F.col("dcb_phone2").alias("phone2"),
+        F.col("dcb_email").alias("email"),
+        F.col("dcb_oracle_customer_number").alias("oracle_customer_number"),
+        source_system_code("dcb_source_orig", cfg).alias("dw_source_system"),
+        F.col("dcb_oracle_customer_number").alias("warehouse_id"),
+    ).dropDuplicates(list(ACCOUNT_COLUMNS))
+    emitted = _append(spark, accounts, checkpoint, sink, StructType([StructField(c, StringType()) for c in ACCOUNT_COLUMNS]))
     return distinct_rows(emitted, cfg.fold_text)
 
 

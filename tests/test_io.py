@@ -59,6 +59,13 @@ def test_append_by_column_list_fills_typed_nulls(spark, scratch):
     assert back == [("a", "b", 1), ("c", None, None)]
 
 
+def test_append_to_a_plain_folder_keeps_its_rows(spark, scratch):
+    path = os.path.join(scratch, "plain")
+    spark.createDataFrame([("a",)], "x string").write.parquet(path)
+    sink_append(spark.createDataFrame([("b",)], "x string"), path)
+    assert sorted(r["x"] for r in scan_table(spark, path).collect()) == ["a", "b"]
+
+
 def test_star_and_current_version_joins(spark):
     fact = spark.createDataFrame([(1, 10, 20), (2, 11, 21), (3, 12, 99)], "f int, a int, b int")
     a = spark.createDataFrame([(10, 1, "a10"), (11, 0, "a11")], "ak int, cur int, an string")

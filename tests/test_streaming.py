@@ -81,3 +81,18 @@ def test_extract_stream_before_any_file_arrives(spark, scratch):
     os.makedirs(landing)
     out = T.shipment_stream_extract(spark, landing, os.path.join(scratch, "c"), os.path.join(scratch, "s"), CFG)
     assert out.count() == 0 and out.columns == list(S.FACT_COLUMNS)
+
+
+def test_touched_accounts_are_emitted_once_across_restarts(spark, sf001, scratch):
+    """The sink itself holds no row twice, though shipments of the same customers arrive in several runs."""
+    staging, landing = os.path.join(scratch, "staging"), os.path.join(scratch, "landing")
+    os.makedirs(staging)
+    os.makedirs(landing)
+    billto = read_source(spark, sf001, "dim_billto")
+    for file in split_fact(sf001, staging, 2):
+        os.rename(file, os.path.join(landing, os.path.basename(file)))
+        out = T.stream_touched_accounts(spark, landing, billto, os.path.join(scratch, "c"), os.path.join(scratch, "s"), CFG)
+    emitted = spark.read.parquet(os.path.join(scratch, "s"))
+    assert emitted.count() == emitted.distinct().count() >= out.count()
+    expected = S.stg_accounts(load_sources(spark, sf001, ["fact_shipments", "dim_billto"]), CFG, with_id=False)
+    assert rows(out) == rows(expected)

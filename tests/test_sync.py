@@ -17,7 +17,7 @@ from shipsync.config import StagingConfig
 from shipsync.plans import shipments as S
 from shipsync.plans import sync as Y
 from shipsync.schemas import SHIPMENT_STAGES
-from shipsync.sources.sinks import RunStore, as_of_label, current_version, read_csv_export, sink_csv_export
+from shipsync.sources.sinks import RunStore, as_of_label, current_folders, read_csv_export, sink_csv_export
 from shipsync.sources.tables import load_sources
 
 CFG = StagingConfig()
@@ -108,7 +108,7 @@ def test_csv_of_an_empty_table_has_a_header(spark, scratch):
 
 def test_stage_writes_its_table(spark, sf001):
     returned = jobs.stg_products(spark, sf001)
-    table = spark.read.parquet(current_version(spark, jobs.stage_path(spark, sf001, "stg_products")))
+    table = spark.read.parquet(*current_folders(spark, jobs.stage_path(spark, sf001, "stg_products")))
     assert table.count() > 0 and bag(table) == bag(returned)
 
 
