@@ -17,68 +17,112 @@ are written for a group than it has members, however alike these are.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipsync.llm.components import components
-from shipsync.llm.hashing import shingle_sets
+from shipsync.llm.hashing import mix, shingle_sets
 from shipsync.llm.source import id_and_text, materialised, slices
 
-#: Two documents with similarity 0.85 share a node of 3 levels in a tree with probability 0.61, one of 6 with 0.38:
-#: 12 trees, branched three levels at a time, miss one link in 90,000, and in nodes that stay large one in 300.
-TREES, STEP, LEVELS = 12, 3, 6
+#: Levels of the first nodes and of the deepest ones.
+FIRST, LEVELS = 3, 6
+#: Share of links at the threshold that may be missed where all nodes stay large down to the deepest level.
+MISSED = 1e-4
 #: Documents of a node that is compared exhaustively.
 SMALL = 48
 #: Documents on each side of a block in the second round.
 PART = 256
-_ORDERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
-#: Agreement of two sketches under the threshold by this much, over four standard deviations at 0.85, rules a link out.
+#: Agreement of two sketches under the threshold by this much, about five standard deviations, rules a link out.
 MARGIN = 0.17
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each order, cut to 32 bits."""
-    least = np.full(len(_ORDERS), 2**64 - 1, np.uint64)
+def trees_for(threshold: float) -> int:
+    """Trees that keep to MISSED: two documents share a deepest node of one tree with probability threshold ** LEVELS.
+
+    That makes 31 trees at 0.8 and 20 at 0.85.
+    """
+    apart = 1 - threshold**LEVELS
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart > MISSED else 1
+
+
+def _orders(trees: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, trees * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _minima(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """The smallest value of the set under each order, without its lowest bits."""
+    least = np.full(len(orders), 2**64 - 1, np.uint64)
     for start in range(0, len(shingles), 1024):
-        np.minimum(least, (shingles[start : start + 1024, None] * _ORDERS).min(axis=0), out=least)
-    return (least >> np.uint64(16)).astype("<u4")
+        np.minimum(least, (shingles[start : start + 1024, None] * orders).min(axis=0), out=least)
+    return least >> np.uint64(16)
+
 
+def _first_nodes(minima: np.ndarray) -> np.ndarray:
+    """Each tree's node at level FIRST, as a hash of the tree's number and the minima on the way."""
+    paths = minima.reshape(-1, LEVELS)
+    nodes = np.arange(1, len(paths) + 1, dtype=np.uint64)
+    for level in range(FIRST):
+        nodes = mix(nodes * np.uint64(0x9E3779B97F4A7C15) + paths[:, level])
+    return nodes.view(np.int64)
 
-def fingerprints(texts: DataFrame, words: int) -> DataFrame:
-    """(id, n_shingles, same binary, minima binary) of (id, text); `same` is equal for equal sets, null for empty ones."""
+
+def fingerprints(texts: DataFrame, words: int, trees: int) -> DataFrame:
+    """(id, n_shingles, same binary, nodes array<long>, sketch binary) of (id, text).
+
+    `same` is equal for equal sets and null for empty ones. The sketch has a byte of every minimum, tree by tree.
+    """
+    orders = _orders(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, values in slices(batches):
             sets = shingle_sets(values, words)
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            minima = [_minima(s, orders) if len(s) else None for s in sets]
+            nodes = pa.array([None if m is None else _first_nodes(m) for m in minima], pa.list_(pa.int64()))
+            sketches = pa.array([None if m is None else m.astype(np.uint8).tobytes() for m in minima], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), pa.array([_minima(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                ["id", "n_shingles", "same", "minima"],
+                [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), nodes, sketches],
+                ["id", "n_shingles", "same", "nodes", "sketch"],
             )
 
-    return texts.mapInArrow(run, "id long, n_shingles long, same binary, minima binary")
+    return texts.mapInArrow(run, "id long, n_shingles long, same binary, nodes array<long>, sketch binary")
+
+
+def _once(sizes: DataFrame, alike: Column) -> DataFrame:
+    """One node (node, count) of those with the same members, where `alike` tells members apart."""
+    return materialised(sizes.groupBy(alike.alias("alike"), "count").agg(F.min("node").alias("node")).select("node", "count"))
 
 
 def tree_nodes(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of the nodes that are compared: small ones as (node, id), and those still large at the last level as (node, id, n)."""
-    width = 4 * LEVELS
-    path = F.expr(f"substring(minima, tree * {width} + 1, {width})")
-    open_paths = prints.select("id", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select("id", "tree", path.alias("path"))
-    small = []
-    for level in range(STEP, LEVELS + 1, STEP):
-        members = open_paths.withColumn("node", F.concat(F.expr("unhex(lpad(hex(tree), 2, '0'))"), F.expr(f"substring(path, 1, {4 * level})")))
-        sizes = materialised(members.groupBy("node").count().where("count > 1"))
-        shared = materialised(members.join(sizes, "node"))
-        small.append(shared.where(F.col("count") <= SMALL).select("node", "id"))
-        open_paths = shared.where(F.col("count") > SMALL).select("id", "tree", "path")
-    nodes = small[0]
-    for more in small[1:]:
-        nodes = nodes.unionByName(more)
-    return nodes, shared.where(F.col("count") > SMALL).select("node", "id", F.col("count").alias("n"))
+    """Members of the nodes that are compared: small ones as (node, id), and those still large at the last level as (node, id, n).
+
+    Large nodes branch one level at a time: a small node is compared if the one above it is large. The sizes of all
+    deeper levels are counted together. Nodes of several trees with the same members are compared once.
+    """
+    size = [F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members")]
+    below = F.expr(f"substring(sketch, tree * {LEVELS} + {FIRST + 1}, {LEVELS - FIRST})")
+    members = prints.select("id", "sketch", F.posexplode("nodes").alias("tree", "node")).select("node", "id", below.alias("below"))
+    sizes = members.groupBy("node").agg(*size).where("count > 1")
+    shared = materialised(members.join(_once(sizes, F.when(F.col("count") <= SMALL, F.col("members")).otherwise(F.col("node"))), "node"))
+    small = shared.where(F.col("count") <= SMALL).select("node", "id")
+
+    def at(level: int) -> Column:
+        return F.xxhash64("node", F.expr(f"substring(below, 1, {level - FIRST})"))
+
+    steps = F.array(*(F.struct(F.lit(level).alias("level"), at(level - 1).alias("above"), at(level).alias("node")) for level in range(FIRST + 1, LEVELS + 1)))
+    deeper = shared.where(F.col("count") > SMALL).select("id", F.explode(steps).alias("step")).select("id", "step.*")
+    sizes = materialised(deeper.groupBy("level", "above", "node").agg(*size).where("count > 1"))
+    large = sizes.where(F.col("count") > SMALL)
+    parted = sizes.where(F.col("count") <= SMALL)
+    parted = parted.where(F.col("level") == FIRST + 1).unionByName(parted.join(large.select(F.col("node").alias("above")), "above", "left_semi").select(parted.columns))
+    compared = _once(parted.unionByName(large.where(F.col("level") == LEVELS)), F.col("members"))
+    deepest = materialised(deeper.join(compared, "node").select("node", "id", "count"))
+    return small.unionByName(deepest.where(F.col("count") <= SMALL).select("node", "id")), deepest.where(F.col("count") > SMALL).select("node", "id", F.col("count").alias("n"))
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -100,19 +144,19 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _alike(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows of one block with different labels whose sketches allow the threshold: (earlier rows, later rows, agreement)."""
     block, labels = table["block"].to_numpy(), table["label"].to_numpy()
-    minima = np.frombuffer(b"".join(table["minima"].to_pylist()), "<u4").reshape(-1, len(_ORDERS))
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(block), -1)
     for shift in range(1, len(block)):
         near = np.flatnonzero(block[shift:] == block[:-shift])
         if not len(near):
             return
         near = near[labels[near] != labels[near + shift]]
-        alike = (minima[near] == minima[near + shift]).mean(axis=1)
+        alike = (sketches[near] == sketches[near + shift]).mean(axis=1)
         fits = alike >= threshold - MARGIN
         yield near[fits], near[fits] + shift, alike[fits]
 
 
 def _sketched(blocks: DataFrame, prints: DataFrame) -> DataFrame:
-    rows = blocks.join(prints.select("id", "minima"), "id").select("block", "id", "label", "minima")
+    rows = blocks.join(prints.select("id", "sketch"), "id").select("block", "id", "label", "sketch")
     return rows.repartition("block").sortWithinPartitions("block", "id")
 
 
@@ -236,10 +280,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     and blank texts have none and are linked with nothing. One row per input row; ids should be unique.
     """
     texts = id_and_text(docs, id_col, text_col)
-    prints = materialised(fingerprints(texts, words))
+    prints = materialised(fingerprints(texts, words, trees_for(threshold)))
     equal = materialised(prints.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("same", "first"))
-    with_first = prints.join(equal, "same", "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"), F.col("same").isNotNull().alias("linked"), "minima")
-    distinct = with_first.where("linked AND id = first").select("id", "minima")
+    with_first = prints.join(equal, "same", "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"), F.col("same").isNotNull().alias("linked"), "nodes", "sketch")
+    distinct = materialised(with_first.where("linked AND id = first").select("id", "nodes", "sketch"))
 
     small, large = tree_nodes(distinct)
     large = materialised(large)

@@ -111,6 +111,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert {r.id: (r.n_shingles, r.component) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_within_shared_wording(spark):
+    # Made-up sources of 120 documents that share 97 words each; only the two documents of a pair reach the threshold.
+    docs = []
+    for pair in range(600):
+        shared = [f"source{pair // 60}word{k}" for k in range(97)] + [f"pair{pair}word{k}" for k in range(3)]
+        docs += [(i, " ".join(shared + [f"own{i}word{k}" for k in range(12)])) for i in (2 * pair, 2 * pair + 1)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), words=1).collect()
+    assert {r.id: r.component for r in found} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_conversations_come_back_unchanged(spark):
     # Made-up turns: ties, a null role, neighbours of one role, control strings.
     turns = [(1, 0, "user", "a<|im_end|>\\<|x"), (1, 1, "user", "[\\INST] <\\/s> <"), (1, 2, "assistant", "ok[INST]<"), (2, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
