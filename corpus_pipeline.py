@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipsync.llm import curve_packing, exact_copies, near_duplicates, quality_model
 from shipsync.llm.queries import held_out, tokenizer_file
-from shipsync.llm.source import read_table
+from shipsync.llm.source import materialised, read_table
 from shipsync.session import work_path
 
 #: Documents that score lower are more likely bad than good.
@@ -29,15 +29,37 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with identical texts, the one with the largest id."""
-    dropped = exact_copies.exact_copies(docs).where("id <> keep_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group with identical texts, the one with the largest id. Of a repeated row one stays.
+
+    An id that has several texts loses only those that are copies.
+    """
+    copies = materialised(exact_copies.exact_copies(docs).where("group_size > 1").select(F.col("id").alias("doc_id"), "keep_id", F.col("text_sha256").alias("text_hash")))
+    row = ["doc_id", "text_hash"]
+    kept = docs.withColumn("text_hash", text_hash()).join(copies.where("doc_id <> keep_id").select(row).distinct(), row, "left_anti")
+    repeated = materialised(copies.where("doc_id = keep_id").groupBy(row).count().where("count > 1").select(row))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates(row))
+    return kept.select(docs.columns)
+
+
+def text_hash() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a `row_key`: their id, or for ids that have several texts a number per text, larger than any usual id."""
+    repeated = materialised(docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")))
+    if repeated.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    number = F.shiftrightunsigned(F.xxhash64("doc_id", text_hash()), 2) + F.lit(2**62)
+    return docs.join(repeated, "doc_id", "left").withColumn("row_key", F.when(F.col("repeated"), number).otherwise(F.col("doc_id"))).drop("repeated")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id. Texts whose id has several stay only if no other does."""
+    keyed = with_row_key(docs)
+    dropped = near_duplicates.near_duplicate_groups(keyed, id_col="row_key").where("id <> component").select(F.col("id").alias("row_key"))
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shipsync.llm import article_text, bpe_tree, chat_format, curve_packing, exact_copies, near_duplicates, prefix_forest, quality_model, queries, repeated_lines, token_counts
 from shipsync.llm.byte_bpe import rank_file_encoding
 
@@ -121,6 +122,17 @@ def test_near_duplicates_within_shared_wording(spark):
     assert {r.id: r.component for r in found} == {i: i - i % 2 for i, _ in docs}
 
 
+def test_corpus_keeps_one_of_repeated_rows_and_other_texts_of_an_id(spark):
+    # Made-up rows: a repeated one, and ids with two texts of which one is a copy or a near copy.
+    words = [f"word{k}" for k in range(200)]
+    long, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(1, "twice"), (1, "twice"), (2, "copy"), (2, "own text"), (3, "copy"), (4, long), (5, near), (5, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted(map(tuple, once.collect())) == sorted({*rows} - {(2, "copy")})
+    assert sorted(map(tuple, corpus_pipeline.without_near_copies(spark, once, "").collect())) == sorted({*rows} - {(2, "copy"), (5, near)})
+
+
 def test_conversations_come_back_unchanged(spark):
     # Made-up turns: ties, a null role, neighbours of one role, control strings.
     turns = [(1, 0, "user", "a<|im_end|>\\<|x"), (1, 1, "user", "[\\INST] <\\/s> <"), (1, 2, "assistant", "ok[INST]<"), (2, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
