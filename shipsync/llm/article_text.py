@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +30,10 @@ RAW = frozenset("script style textarea iframe noscript template".split())
 FURNITURE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9])", re.I)
+#: What readers wrote doesn't count when a page's text is weighed.
+COMMENTS = re.compile(r"<(\w+)\b[^<>]*?\b(?:class|id)\s*=\s*[\"']?(?:[^\"'<>]*[\s_-])?(?:comments?|disqus)(?![a-z0-9])[^<>]*>", re.I)
+#: Markup, links and elements without text.
+UNWEIGHED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe|noscript|template|select)\b.*?(?:</\1\s*>|\Z)|<a\b.*?(?:</a\s*>|(?=<a\b)|\Z)|<[/!?a-z][^<>]*>?|\s+", re.I | re.S)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 
@@ -39,6 +44,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = article = at = 0
     in_link = False
+    wraps = _wrappers(page)
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -62,8 +68,10 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             continue
         if not closes and name not in VOID and name not in ("html", "body", *ARTICLE) and (name in FURNITURE or attributes and FURNITURE_NAME.search(attributes)):
             end_line()
-            lines += [("", 0, False)] * WINDOW
-            at = _end_of(page, name, at)
+            end = _end_of(page, name, at)
+            if name != "form" and name in FURNITURE or not wraps(name, attributes, at, end):
+                lines += [("", 0, False)] * WINDOW
+                at = end
         elif name == "a":
             in_link = not closes
         elif name not in INLINE:
@@ -76,6 +84,44 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _weight(page: str, start: int, end: int) -> int:
+    """Characters of text between two places of the page outside links and comments."""
+    total = 0
+    while start < end:
+        found = COMMENTS.search(page, start, end)
+        total += len(UNWEIGHED.sub("", page[start : found.start() if found else end]))
+        start = _end_of(page, found[1], found.end()) if found else end
+    return total
+
+
+def _wrappers(page: str) -> Callable[[str, str, int, int], bool]:
+    """Tells whether an element that looks like furniture is wrapped around the page's article.
+
+    It is if it holds the first <main> or <article> or most of the page's text, or looks just like one that does.
+    Later articles in such elements are comments and teasers.
+    """
+    firsts = [found.start() for tag in ARTICLE if (found := re.compile(rf"<{tag}\b", re.I).search(page))]
+    known: set[tuple[str, str]] = set()
+    whole = -1
+
+    def wraps(name: str, attributes: str, start: int, end: int) -> bool:
+        nonlocal whole
+        if (name, attributes) in known or any(start <= first < end for first in firsts):
+            known.update([(name, attributes)] if attributes else [])
+            return True
+        if COMMENTS.match(f"<{name}{attributes}>"):
+            return False
+        if whole < 0:
+            whole = _weight(page, 0, len(page))
+        # Markup only adds to the length, so a short element needs no closer look.
+        if 2 * (end - start) <= whole or 2 * _weight(page, start, end) <= whole:
+            return False
+        known.update([(name, attributes)] if attributes else [])
+        return True
+
+    return wraps
+
+
 def _end_of(page: str, name: str, at: int) -> int:
     """Where the element that has just opened ends. One that is never closed ends before the next article, or with the page."""
     tag = re.compile(rf"<(/?){name}\b[^>]*>", re.I)

@@ -148,6 +148,19 @@ def test_article_text():
     assert article_text.main_text("") == article_text.main_text("<script>var t='<p>x</p>'") == ""
 
 
+def test_article_inside_elements_that_look_like_furniture():
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    text = ("A long story. " * 20).strip()
+    for page in (
+        f"<body><form action=x><div>{story}</div><input></form>",
+        f'<div class="content-sidebar-wrap"><main>{story}</main><div class="sidebar">More</div></div>',
+        f'<main><div class="layout has-sidebar"><article>{story}</article></div></main>',
+        f'<div class="layout has-sidebar">{story}</div><div class="comments">{story * 3}</div>',
+        f'<article>{story}</article><div class="comments"><article>I like it</article></div><form>Your name</form>',
+    ):
+        assert article_text.main_text(page) == text
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     scored = queries.document_quality(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
