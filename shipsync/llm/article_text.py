@@ -36,11 +36,17 @@ COMMENTS = re.compile(r"<(\w+)\b[^<>]*?\b(?:class|id)\s*=\s*[\"']?(?:[^\"'<>]*[\
 UNWEIGHED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe|noscript|template|select)\b.*?(?:</\1\s*>|\Z)|<a\b.*?(?:</a\s*>|(?=<a\b)|\Z)|<[/!?a-z][^<>]*>?|\s+", re.I | re.S)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold lines together; text outside of them lies directly in the page.
+HOLDERS = frozenset("article center div fieldset form main section td th".split())
+#: Text, characters of it inside links, whether it lies in the article, and the number of its holder, 0 for the page.
+Line = tuple[str, int, bool, int]
+BLANK: Line = ("", 0, False, 0)
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: (text, characters of it inside links, whether it lies in the article)."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(page: str) -> list[Line]:
+    """The page's lines, with blank ones for furniture."""
+    lines: list[Line] = []
+    holders, held = [("", 0)], 0
     parts: list[str] = []
     linked = article = at = 0
     in_link = False
@@ -56,7 +62,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, min(linked, len(text)), article > 0))
+            lines.append((text, min(linked, len(text)), article > 0, holders[-1][1]))
         parts.clear()
         linked = 0
 
@@ -70,15 +76,21 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             end_line()
             end = _end_of(page, name, at)
             if name != "form" and name in FURNITURE or not wraps(name, attributes, at, end):
-                lines += [("", 0, False)] * WINDOW
+                lines += [BLANK] * WINDOW
                 at = end
         elif name == "a":
             in_link = not closes
         elif name not in INLINE:
             end_line()
+            if name in HOLDERS and not closes:
+                held += 1
+                holders.append((name, held))
+            elif name in HOLDERS:
+                opened = next((i for i in range(len(holders) - 1, 0, -1) if holders[i][0] == name), len(holders))
+                del holders[opened:]
             if name in ARTICLE:
                 article = max(0, article + (-1 if closes else 1))
-                lines += [("", 0, False)] * WINDOW
+                lines += [BLANK] * WINDOW
     add(page[at:])
     end_line()
     return lines
@@ -135,21 +147,49 @@ def _end_of(page: str, name: str, at: int) -> int:
     return following.start() if following else len(page)
 
 
-def main_text(page: str) -> str:
-    """The page's main text, a line per block; empty if it has none."""
-    lines = lines_of(page)
-    sums = [sum(len(text) for text, _, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
+def _passages(lines: list[Line]) -> list[tuple[int, int]]:
+    """Where passages begin and end."""
+    sums = [sum(len(line[0]) for line in lines[i : i + WINDOW]) for i in range(len(lines))]
     passages, start = [], None
     for i, total in enumerate([*sums, 0]):
         if total and start is None:
             start = i  # surge
         elif not total and start is not None:
-            passages.append(lines[start:i])  # dive
+            passages.append((start, i))  # dive
             start = None
-    weights = [sum(len(text) - linked for text, linked, _ in p) for p in passages]
-    whole = any(inside and text for p in passages for text, _, inside in p)
-    kept = [p for p, weight in zip(passages, weights, strict=True) if (any(line[2] for line in p) if whole else weight and weight >= LEAST_SHARE * max(weights))]
-    return "\n".join(text for p in kept for text, _, inside in p if text and (inside or not whole))
+    return passages
+
+
+def _joined(lines: list[Line], passages: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The passages, those with text in the same holder as one, with all between them.
+
+    Text directly in the page belongs together only if nothing but furniture parts it.
+    """
+    joined: list[tuple[int, int]] = []
+    place: dict[int, int] = {}
+    for start, end in passages:
+        holders = {holder for text, linked, _, holder in lines[start:end] if len(text) > linked}
+        first = min((place[h] for h in holders if h and h in place), default=len(joined))
+        if first == len(joined) and 0 in holders and place.get(0) == first - 1 and not any(line[0] for line in lines[joined[-1][1] : start]):
+            first -= 1
+        if first < len(joined):
+            start = joined[first][0]
+            holders |= {h for h, i in place.items() if i >= first}
+            del joined[first:]
+        place.update(dict.fromkeys(holders, first))
+        joined.append((start, end))
+    return joined
+
+
+def main_text(page: str) -> str:
+    """The page's main text, a line per block; empty if it has none."""
+    lines = lines_of(page)
+    if any(inside for _, _, inside, _ in lines):
+        return "\n".join(text for text, _, inside, _ in lines if inside)
+    passages = _joined(lines, _passages(lines))
+    weights = [sum(len(text) - linked for text, linked, _, _ in lines[start:end]) for start, end in passages]
+    kept = [p for p, weight in zip(passages, weights, strict=True) if weight and weight >= LEAST_SHARE * max(weights)]
+    return "\n".join(text for start, end in kept for text, _, _, _ in lines[start:end] if text)
 
 
 def article_text(page: str | Column) -> Column:

@@ -161,6 +161,13 @@ def test_article_inside_elements_that_look_like_furniture():
         assert article_text.main_text(page) == text
 
 
+def test_short_parts_beside_an_advert_stay():
+    story = ("A long story. " * 20).strip()
+    inner = f'<p>Opening.</p><div class="ad">Buy</div><p>{story}</p><aside>More</aside><p>{story}</p><div class="ad">Buy</div><p>The end.</p>'
+    for page in (f"<body>{inner}</body>", f"<body><div><div>{inner}</div></div></body>"):
+        assert article_text.main_text(page) == f"Opening.\n{story}\n{story}\nThe end."
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     scored = queries.document_quality(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
