@@ -1,10 +1,11 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
 Markup is stripped so that every block element becomes a line; elements that
-only ever hold page furniture leave blank lines behind. The text lengths of a
-few neighbouring lines are summed in a sliding window. Where the sums surge from
-nothing a passage begins, where they dive to nothing it ends, and the passages
-that carry the page are kept with all their lines, short ones included.
+only ever hold page furniture leave blank lines behind. A page's <article> or
+<main> is its text. Without one, the lengths of the unlinked text of a few
+neighbouring lines are summed in a sliding window. Where the sums surge a passage
+begins, where they dive to next to nothing it ends, and the passages that carry
+the page are kept with all their lines, short ones included.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Lines of a window; furniture leaves as many blank lines.
 WINDOW = 3
+#: Characters of unlinked text in a window that count as none, such as the current entry of a menu.
+NOTHING = 20
 #: A passage outside the page's article is kept if it has this share of the longest passage's unlinked text.
 LEAST_SHARE = 0.3
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([/]?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^>]*\Z", re.S)
@@ -148,15 +151,24 @@ def _end_of(page: str, name: str, at: int) -> int:
 
 
 def _passages(lines: list[Line]) -> list[tuple[int, int]]:
-    """Where passages begin and end."""
-    sums = [sum(len(line[0]) for line in lines[i : i + WINDOW]) for i in range(len(lines))]
-    passages, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i  # surge
-        elif not total and start is not None:
-            passages.append((start, i))  # dive
-            start = None
+    """Where passages begin and end, by the unlinked text in windows of lines.
+
+    Lines that are mostly links count as empty unless they hold a sentence besides. A passage ends where the windows
+    over a line fall to next to nothing, and after as many empty lines as a window has. Short lines on their own are
+    passages too, as they may belong to a longer one beside them.
+    """
+    lengths = [len(text) - linked for text, linked, _, _ in lines]
+    lengths = [n if n > NOTHING or 2 * n >= len(line[0]) else 0 for n, line in zip(lengths, lines, strict=True)]
+    sums = [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines) + WINDOW - 1)]
+    least = min(NOTHING, LEAST_SHARE * max(sums, default=0))
+    passages: list[tuple[int, int]] = []
+    dense = False
+    for i in (i for i, length in enumerate(lengths) if length):
+        before, dense = dense, max(sums[i : i + WINDOW]) > least
+        if passages and dense == before and i - passages[-1][1] < WINDOW:
+            passages[-1] = (passages[-1][0], i + 1)
+        else:
+            passages.append((i, i + 1))  # surge or dive
     return passages
 
 

@@ -168,6 +168,15 @@ def test_short_parts_beside_an_advert_stay():
         assert article_text.main_text(page) == f"Opening.\n{story}\n{story}\nThe end."
 
 
+def test_menus_and_notices_in_plain_markup_are_left_out():
+    links = "".join(f"<li><a href=/{k}>Section {k}</a></li>" for k in range(5))
+    story = ("A long story. " * 20).strip()
+    page = f"<body><div>We use cookies here.</div><ul><li>Home</li>{links}</ul><div><h1>Title</h1><p>By me</p><p>{story}</p><ul>{links}</ul><p>The end.</p></div><div>{links}</div><div>All rights reserved.</div>"
+    inside = "\n".join(f"Section {k}" for k in range(5))
+    assert article_text.main_text(page) == f"Title\nBy me\n{story}\n{inside}\nThe end."
+    assert article_text.main_text("<p>Short") == "Short"
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     scored = queries.document_quality(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
