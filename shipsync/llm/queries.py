@@ -6,12 +6,16 @@ compared cheaply; the operators themselves return texts, spans and ids.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipsync.llm import article_text, bpe_tree, chat_format, curve_packing, exact_copies, near_duplicates, prefix_forest, quality_model, repeated_lines, token_counts
+from shipsync.llm import (
+    article_text, bpe_tree, chat_format, conversation_repair, curve_packing, exact_copies, near_duplicates, periodic_runs, prefix_forest, quality_model, repeated_lines,
+    simhash_groups, token_counts,
+)
 from shipsync.llm.source import read_table
 
 
@@ -96,3 +100,39 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = read_table(spark, source_dir, "embeddings")
     found = prefix_forest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """Find periodic runs of words and collapse them, with the run that repeats most often.
+
+    Returns (doc_id, n_runs, start, length, period, exponent_milli, runs_sha256, collapsed_sha256).
+    """
+    found = periodic_runs.collapsed_runs(docs)
+    # Exponents are compared as fractions, by cross products, so that ties are exact.
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n")))
+    return found.select("id", "runs", "text", longest.alias("longest")).select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Repair conversations and report on each of `conv_ids`; one without turns has zeros and an empty text.
+
+    Returns (conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit, repaired_sha256).
+    """
+    report = conv_ids.select("conv_id").distinct().join(conversation_repair.repair_report(turns), "conv_id", "left")
+    return report.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most two bits: (doc_id, fingerprint, component_id)."""
+    groups = simhash_groups.simhash_groups(read_table(spark, source_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
