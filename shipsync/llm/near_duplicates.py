@@ -93,22 +93,23 @@ def fingerprints(texts: DataFrame, words: int, trees: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, n_shingles long, same binary, nodes array<long>, sketch binary")
 
 
-def _once(sizes: DataFrame, alike: Column) -> DataFrame:
-    """One node (node, count) of those with the same members, where `alike` tells members apart."""
-    return materialised(sizes.groupBy(alike.alias("alike"), "count").agg(F.min("node").alias("node")).select("node", "count"))
+def _once(sizes: DataFrame, alike: Column, rows: int) -> DataFrame:
+    """One node (node, count) of those with the same members, where `alike` tells members apart. There are up to `rows`."""
+    return materialised(sizes.groupBy(alike.alias("alike"), "count").agg(F.min("node").alias("node")).select("node", "count"), rows)
 
 
-def tree_nodes(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tree_nodes(prints: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
     """Members of the nodes that are compared: small ones as (node, id), and those still large at the last level as (node, id, n).
 
     Large nodes branch one level at a time: a small node is compared if the one above it is large. The sizes of all
-    deeper levels are counted together. Nodes of several trees with the same members are compared once.
+    deeper levels are counted together. Nodes of several trees with the same members are compared once. `rows` is
+    how many nodes all documents have at one level.
     """
     size = [F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members")]
     below = F.expr(f"substring(sketch, tree * {LEVELS} + {FIRST + 1}, {LEVELS - FIRST})")
     members = prints.select("id", "sketch", F.posexplode("nodes").alias("tree", "node")).select("node", "id", below.alias("below"))
     sizes = members.groupBy("node").agg(*size).where("count > 1")
-    shared = materialised(members.join(_once(sizes, F.when(F.col("count") <= SMALL, F.col("members")).otherwise(F.col("node"))), "node"))
+    shared = materialised(members.join(_once(sizes, F.when(F.col("count") <= SMALL, F.col("members")).otherwise(F.col("node")), rows), "node"), rows)
     small = shared.where(F.col("count") <= SMALL).select("node", "id")
 
     def at(level: int) -> Column:
@@ -116,12 +117,12 @@ def tree_nodes(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     steps = F.array(*(F.struct(F.lit(level).alias("level"), at(level - 1).alias("above"), at(level).alias("node")) for level in range(FIRST + 1, LEVELS + 1)))
     deeper = shared.where(F.col("count") > SMALL).select("id", F.explode(steps).alias("step")).select("id", "step.*")
-    sizes = materialised(deeper.groupBy("level", "above", "node").agg(*size).where("count > 1"))
+    sizes = materialised(deeper.groupBy("level", "above", "node").agg(*size).where("count > 1"), rows)
     large = sizes.where(F.col("count") > SMALL)
     parted = sizes.where(F.col("count") <= SMALL)
     parted = parted.where(F.col("level") == FIRST + 1).unionByName(parted.join(large.select(F.col("node").alias("above")), "above", "left_semi").select(parted.columns))
-    compared = _once(parted.unionByName(large.where(F.col("level") == LEVELS)), F.col("members"))
-    deepest = materialised(deeper.join(compared, "node").select("node", "id", "count"))
+    compared = _once(parted.unionByName(large.where(F.col("level") == LEVELS)), F.col("members"), rows)
+    deepest = materialised(deeper.join(compared, "node").select("node", "id", "count"), rows)
     return small.unionByName(deepest.where(F.col("count") <= SMALL).select("node", "id")), deepest.where(F.col("count") > SMALL).select("node", "id", F.col("count").alias("n"))
 
 
@@ -253,14 +254,14 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, threshold: f
     return materialised(with_both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
-def _crossing_blocks(large: DataFrame) -> DataFrame:
+def _crossing_blocks(large: DataFrame, rows: int) -> DataFrame:
     """Blocks (block, id, label) in which every document outside a large node's main component meets the whole node.
 
     Both sides are cut into parts of bounded size, and each pair of parts is a block.
     """
     counts = large.groupBy("node", "label").count()
     main = counts.groupBy("node").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("n"))
-    main = materialised(main.where(F.col("main.count") < F.col("n")).select("node", F.col("main.label").alias("main"), F.ceil(F.col("n") / PART).alias("parts"), F.ceil((F.col("n") - F.col("main.count")) / PART).alias("outer_parts")))
+    main = materialised(main.where(F.col("main.count") < F.col("n")).select("node", F.col("main.label").alias("main"), F.ceil(F.col("n") / PART).alias("parts"), F.ceil((F.col("n") - F.col("main.count")) / PART).alias("outer_parts")), rows)
     members = large.select("node", "id", "label").join(main, "node")
 
     def blocks(rows: DataFrame, own_parts: str, other_parts: str, own_first: bool) -> DataFrame:
@@ -281,26 +282,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     """
     texts = id_and_text(docs, id_col, text_col)
     prints = materialised(fingerprints(texts, words, trees_for(threshold)))
-    equal = materialised(prints.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("same", "first"))
+    size = prints.count()
+    equal = materialised(prints.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("same", "first"), size)
     with_first = prints.join(equal, "same", "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"), F.col("same").isNotNull().alias("linked"), "nodes", "sketch")
-    distinct = materialised(with_first.where("linked AND id = first").select("id", "nodes", "sketch"))
+    distinct = materialised(with_first.where("linked AND id = first").select("id", "nodes", "sketch"), size)
 
-    small, large = tree_nodes(distinct)
-    large = materialised(large)
-    blocks = materialised(small.select(F.xxhash64("node").alias("block"), "id"))
+    rows = size * trees_for(threshold)
+    small, large = tree_nodes(distinct, rows)
+    large = materialised(large, rows)
+    blocks = materialised(small.select(F.xxhash64("node").alias("block"), "id"), rows)
     dealt = large.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SMALL))).alias("block"), "id")
-    first_pairs = materialised(offered_links(blocks.unionByName(dealt).withColumn("label", F.col("id")), distinct, threshold))
+    first_pairs = materialised(offered_links(blocks.unionByName(dealt).withColumn("label", F.col("id")), distinct, threshold), rows)
     links = confirmed_links(first_pairs, texts, words, threshold)
     labels = components(links)
 
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
 
-    open_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large))))
+    open_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large), rows), rows))
     open_blocks = materialised(contested(open_blocks, distinct, threshold))
     if not open_blocks.isEmpty():
         # A label is the smallest id of its component, so links between labels join whole components.
         joined = components(linking_labels(open_blocks, texts, words, threshold)).select(F.col("id").alias("component"), F.col("component").alias("joined"))
         again = labels.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
-        labels = materialised(again.unionByName(joined.select(F.col("component").alias("id"), F.col("joined").alias("component"))))
+        labels = materialised(again.unionByName(joined.select(F.col("component").alias("id"), F.col("joined").alias("component"))), size)
     return with_first.join(labels.select(F.col("id").alias("first"), "component"), "first", "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component"))

@@ -133,6 +133,20 @@ def test_corpus_keeps_one_of_repeated_rows_and_other_texts_of_an_id(spark):
     assert sorted(map(tuple, corpus_pipeline.without_near_copies(spark, once, "").collect())) == sorted({*rows} - {(2, "copy"), (5, near)})
 
 
+def test_corpus_stages_on_odd_rows_and_columns_named_like_their_own(spark, sf001):
+    words = " ".join(f"word{k}" for k in range(300))
+    # Made-up rows: nulls, a blank and a repeated row, an id with two texts.
+    rows = [(1, None), (2, ""), (3, " \n"), (4, words), (4, words), (5, words + " end"), (6, "a"), (6, "b")]
+    for chosen in (rows, []):
+        docs = spark.createDataFrame([(i, text, -i, "hash", "clash", "key") for i, text in chosen], "doc_id long, text string, repeated long, text_hash string, _text_hash string, row_key string")
+        for name, stage in corpus_pipeline.STAGES[1:3]:
+            kept = stage(spark, docs, sf001)
+            assert kept.columns == docs.columns
+            assert {(r.doc_id, r.repeated, r.text_hash, r.row_key) for r in kept.collect()} <= {(i, -i, "hash", "key") for i, _ in chosen}
+            assert kept.count() == 6 * bool(chosen)
+        assert corpus_pipeline.good_documents(spark, docs, sf001).columns == docs.columns
+
+
 def test_conversations_come_back_unchanged(spark):
     # Made-up turns: ties, a null role, neighbours of one role, control strings.
     turns = [(1, 0, "user", "a<|im_end|>\\<|x"), (1, 1, "user", "[\\INST] <\\/s> <"), (1, 2, "assistant", "ok[INST]<"), (2, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
