@@ -42,7 +42,10 @@ class StagingConfig:
 
     as_of          business date of the run; read once for every stage.
     lookback_days  fact rows loaded strictly after midnight of as_of minus this
-                   many days are in the window; there is no upper bound.
+                   many days are in the window.
+    closed_day     only rows loaded before the midnight that ends as_of are in
+                   the window, so that a later run of the same day sees the same
+                   rows; off, there is no upper bound.
     fold_text      compare text ignoring letter case and trailing spaces, as the
                    warehouse collation does, in joins, de-duplication and grouping.
     pre_escape     double every '"' in the staged text columns the CRM loader
@@ -51,6 +54,7 @@ class StagingConfig:
 
     as_of: date = DEFAULT_AS_OF
     lookback_days: int = 10
+    closed_day: bool = False
     fold_text: bool = True
     pre_escape: bool = True
     account_record_type: str = "RT-ACCOUNT"

@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shipsync.config import StagingConfig
 from shipsync.operators.tables import enforce_widths, width_violations
+from shipsync.plans import accounts as A
+from shipsync.plans import deltas as D
 from shipsync.plans import lookups as L
 from shipsync.plans import monitoring as M
 from shipsync.plans import quality as Q
+from shipsync.plans import refresh as R
 from shipsync.plans import shipments as S
 from shipsync.plans import sync as Y
 from shipsync.session import work_path
 from shipsync.sources.sinks import sink_replace
-from shipsync.sources.tables import load_sources, read_source, table_path
+from shipsync.sources.tables import folder_reader, load_sources, read_source, table_path
+from shipsync.streaming import orders as O
 from shipsync.streaming import shipments as T
 
 
@@ -240,7 +244,7 @@ def order_header_coverage(spark, source_dir, cfg=None):
 
 def asset_link_gaps(spark, source_dir, cfg=None):
     """Staged assets missing their order link, job-address link or tag."""
-    return Q.asset_link_gaps(stg_assets(spark, source_dir, cfg))
+    return Q.asset_link_gaps(S.stg_assets(_src(spark, source_dir, *ALL), _cfg(cfg)))
 
 
 def late_arriving_shipments(spark, source_dir, cfg=None):
@@ -266,7 +270,8 @@ def current_version_conflicts(spark, source_dir, cfg=None):
 
 def order_variant_counts(spark, source_dir, cfg=None):
     """Sales orders staged as several rows, with their distinct POs and entry dates."""
-    return Q.order_variant_counts(stg_orders(spark, source_dir, cfg))
+    src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
+    return Q.order_variant_counts(S.stg_orders(src, _cfg(cfg)))
 
 
 def source_quality_report(spark, source_dir, cfg=None):
@@ -380,17 +385,70 @@ def staging_change_set(spark, source_dir, cfg=None):
     return Y.staging_change_set(old, S.stg_products(src, cfg))
 
 
+def _fresh(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A new working folder, for jobs whose kept state belongs to one series of runs."""
+    return _work(spark, job, source_dir, uuid.uuid4().hex)
+
+
+def order_change_set(spark, source_dir, cfg=None):
+    """Orders inserted, updated or expired since the day before, by external ID."""
+    src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
+    return D.order_change_set(spark, src, _cfg(cfg), _work(spark, "order_change_set", source_dir))
+
+
 def asset_change_set(spark, source_dir, cfg=None):
-    """Asset change set between the previous day's staging and as_of's, by shipment key.
+    """Assets inserted, updated or expired since the day before, by shipment key."""
+    return D.asset_change_set(spark, _src(spark, source_dir, *ALL), _cfg(cfg), _work(spark, "asset_change_set", source_dir))
+
 
-    Both days are staged from the same sources, so a unit that is missing on the
-    second day has only left the load window: it is `expired`, not deleted.
+def daily_delta_sync(spark, source_dir, cfg=None, target: str | None = None):
+    """Write only what changed since the day before for each of the five CRM objects; counts per table."""
+    target = target or _work(spark, "daily_delta_sync", source_dir)
+    return D.daily_delta_sync(spark, _src(spark, source_dir, *ALL), _cfg(cfg), target)
+
+
+def _last_days(cfg: StagingConfig, days: int) -> list[date]:
+    return [cfg.as_of - timedelta(days=i) for i in reversed(range(days))]
+
+
+def staging_archive(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
+    """Archive the CRM tables of the days ending at as_of; when each record was sent and whether it changed.
+
+    Without a target the archive starts anew.
     """
-    cfg = _cfg(cfg)
-    src = _src(spark, source_dir, *ALL)
-    target = _work(spark, "asset_change_set", source_dir)
-    old, new = (Y.staged_tables(spark, src, c, target)["stg_assets"] for c in (cfg.replace(as_of=cfg.as_of - timedelta(days=1)), cfg))
-    return Y.staging_change_set(old, new, key="dw_shipments_key", missing="expired")
+    cfg, target = _cfg(cfg), target or _fresh(spark, "staging_archive", source_dir)
+    return D.staging_archive(spark, _src(spark, source_dir, *ALL), cfg, _last_days(cfg, days), target)
+
+
+def lasting_record_ids(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
+    """Number accounts and addresses so that a record keeps its number; without a target numbering starts anew."""
+    cfg, target = _cfg(cfg), target or _fresh(spark, "lasting_record_ids", source_dir)
+    return D.lasting_record_ids(spark, _src(spark, source_dir, FACT, "dim_billto", "dim_job"), cfg, _last_days(cfg, days), target)
+
+
+def warehouse_refresh(spark, source_dir, cfg=None, target: str | None = None):
+    """Bring a local copy of the warehouse up to date; rows added and changed per table.
+
+    A target without a copy first gets one of the shipments loaded before as_of. Without a target that is a new folder.
+    """
+    cfg, target = _cfg(cfg), target or _fresh(spark, "warehouse_refresh", source_dir)
+    read = folder_reader(spark, source_dir)
+    R.first_copy(spark, read, target, datetime.combine(cfg.as_of, datetime.min.time()))
+    return R.refresh_copy(spark, read, target)
+
+
+# ------------------------------------------------------------------ accounts
+
+
+def job_party_accounts(spark, source_dir, cfg=None):
+    """The customer accounts of each current job's owner and general contractor, matched by company name."""
+    return A.job_party_accounts(_src(spark, source_dir, "dim_job", "dim_billto"))
+
+
+def account_installed_base(spark, source_dir, cfg=None, target: str | None = None):
+    """Equipment each customer has received, by product family; with a target, totals of past loads are kept there."""
+    target = target or _fresh(spark, "account_installed_base", source_dir)
+    return A.account_installed_base(spark, _src(spark, source_dir, FACT, "dim_billto", "dim_product"), target)
 
 
 # ------------------------------------------------------------------ streaming
@@ -413,6 +471,14 @@ def stream_touched_accounts(spark, source_dir, cfg=None, work: str | None = None
                                      f"{work}/sink", cfg, max_files_per_trigger)
 
 
+def stream_order_extract(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
+    """Keep the order extract current from new shipments and dimension changes; return the extract."""
+    cfg = _cfg(cfg)
+    work = work or _work(spark, "stream_order_extract", source_dir, f"as_of={cfg.as_of.isoformat()}")
+    return O.stream_order_extract(spark, source_dir, _src(spark, source_dir, *STAR[1:]), f"{work}/checkpoint", f"{work}/extract",
+                                  cfg, max_files_per_trigger)
+
+
 def stream_daily_load_counts(spark, source_dir, cfg=None, work: str | None = None, max_files_per_trigger=None):
     """Distinct shipments per load date, updated as rows arrive; return the latest counts."""
     work = work or _work(spark, "stream_daily_load_counts", source_dir)

@@ -39,13 +39,14 @@ def filter_hierarchy(df: DataFrame, id_col: str, parent_col: str) -> tuple[DataF
     return df.filter(F.col(parent_col) == F.col(id_col)), df.filter(F.col(parent_col) != F.col(id_col))
 
 
-def load_window(c: ColumnOrName, as_of: date, days: int) -> Column:
-    """Loaded strictly after midnight `days` days before as_of, with no upper bound."""
-    return col(c) > timestamp_ntz_literal(date_offset(as_of, -days))
+def load_window(c: ColumnOrName, as_of: date, days: int, closed_day: bool = False) -> Column:
+    """Loaded strictly after midnight `days` days before as_of and, with `closed_day`, before the midnight that ends as_of."""
+    after = col(c) > timestamp_ntz_literal(date_offset(as_of, -days))
+    return after & (col(c) < timestamp_ntz_literal(date_offset(as_of, 1))) if closed_day else after
 
 
-def filter_load_window(df: DataFrame, c: str, as_of: date, days: int = 10) -> DataFrame:
-    return df.filter(load_window(c, as_of, days))
+def filter_load_window(df: DataFrame, c: str, as_of: date, days: int = 10, closed_day: bool = False) -> DataFrame:
+    return df.filter(load_window(c, as_of, days, closed_day))
 
 
 def filter_current_rows(df: DataFrame, flag: str) -> DataFrame:

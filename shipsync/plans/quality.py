@@ -20,7 +20,7 @@ from shipsync.plans.lookups import eligible_orders, eligible_shipment_keys
 from shipsync.plans.shipments import (
     FACT_COLUMNS, JOB_ADDRESS_PARTS, Sources, job_address_key, rep_key, window_facts,
 )
-from shipsync.schemas import SOURCE_SCHEMAS
+from shipsync.schemas import SOURCE_SCHEMAS, UPSERT_KEYS
 
 # (dimension name, fact key, dimension table, dimension key, current flag or None)
 DIMENSIONS = (
@@ -329,16 +329,6 @@ def fact_quarantine_rows(sources: Sources, cfg: StagingConfig, verdict: DataFram
     return accepted, quarantined
 
 
-# Staged tables the CRM upserts by external ID, with that ID's column.
-UPSERT_KEYS = (
-    ("stg_accounts", "warehouse_id"),
-    ("stg_addresses", "warehouse_id"),
-    ("stg_orders", "warehouse_id"),
-    ("stg_products", "warehouse_id__c"),
-    ("stg_assets", "dw_shipments_key"),
-)
-
-
 def upsert_key_conflicts(stages) -> DataFrame:
     """External IDs held by more than one staged row, per table; an upsert by ID would keep one.
 

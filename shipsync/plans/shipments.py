@@ -79,6 +79,11 @@ ASSET_COLUMNS = (
     "general_contractor_name", "so_number", "tag",
 )
 
+SHIPMENT_KEYS = (
+    "fs_order_info_key", "fs_customer_billto_key", "fs_customer_shipto_key", "fs_job_key",
+    "fs_sales_channel_personnel_key", "fs_sales_channel_office_key",
+)
+
 ADDRESS_COLUMNS = (
     "oracle_address_key", "warehouse_id", "dw_source_system", "address_1", "address_2", "address_3",
     "address_4", "postal_code", "city", "county", "state", "country", "oracle_customer_number",
@@ -92,7 +97,7 @@ ADDRESS_COLUMNS = (
 
 def window_facts(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Fact rows loaded inside the window, whatever their flags."""
-    return filter_load_window(sources["fact_shipments"], "fs_etl_load_date", cfg.as_of, cfg.lookback_days)
+    return filter_load_window(sources["fact_shipments"], "fs_etl_load_date", cfg.as_of, cfg.lookback_days, cfg.closed_day)
 
 
 def eligible_facts(sources: Sources, cfg: StagingConfig) -> DataFrame:
@@ -256,10 +261,12 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
     Only dimension attributes reach the output, so the fact is first reduced to
     its distinct dimension-key tuples.
     """
-    keys = eligible_facts(sources, cfg).select(
-        "fs_order_info_key", "fs_customer_billto_key", "fs_customer_shipto_key", "fs_job_key",
-        "fs_sales_channel_personnel_key", "fs_sales_channel_office_key",
-    ).distinct()
+    keys = eligible_facts(sources, cfg).select(*SHIPMENT_KEYS).distinct()
+    return distinct_rows(order_attributes(keys, sources, cfg).drop(*SHIPMENT_KEYS), cfg.fold_text)
+
+
+def order_attributes(keys: DataFrame, sources: Sources, cfg: StagingConfig) -> DataFrame:
+    """The order-level attributes of each tuple of dimension keys, beside the keys; tuples without an order drop."""
     x = join_star(keys, [
         (sources["dim_order_info"], "fs_order_info_key", "doi_order_info_key", "inner", None),
         (sources["dim_billto"], "fs_customer_billto_key", "dcb_customer_billto_key", "left", "dcb_current_row"),
@@ -271,7 +278,8 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
 
     t = trim_spaces
     rep_number = F.col("dscp_personnel_id").cast("string")
-    rows = x.select(
+    return x.select(
+        *SHIPMENT_KEYS,
         F.col("doi_go_number").alias("go_number"),
         F.col("doi_sales_order_number").alias("so_number"),
         F.col("doi_job_name").alias("job_name"),
@@ -301,7 +309,6 @@ def stg_order_extract(sources: Sources, cfg: StagingConfig) -> DataFrame:
         F.col("dcs_original_system_address_id").cast("string").alias("shipto_addr_warehouse_id"),
         job_address_key(cfg).alias("job_addr_warehouse_id"),
     )
-    return distinct_rows(rows, cfg.fold_text)
 
 
 def _ods_headers(sources: Sources, cfg: StagingConfig, orders: DataFrame | None = None) -> DataFrame:

@@ -87,23 +87,24 @@ def run_stages(
     done: dict[str, int] = {}
     for wave in waves or [[n] for n in names]:
         todo = [n for n in wave if n in names]
-        if len(todo) == 1:
-            done[todo[0]] = build(todo[0])
-            continue
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
             for name, rows in zip(todo, pool.map(build, todo)):
                 done[name] = rows
     return [(n, done[n]) for n in names]
 
 
-def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target: str) -> DataFrame:
-    """Build and write every shipment staging table for cfg.as_of; return (table_name, row_count).
+def daily_sync(
+    spark: SparkSession, sources: Sources, cfg: StagingConfig, target: str, stages: Sequence[str] = SHIPMENT_STAGES
+) -> DataFrame:
+    """Build and write the shipment staging tables for cfg.as_of; return (table_name, row_count).
+
+    `stages` must hold the stages that its own members read.
 
     Resumes an unfinished run of the same configuration (tables already recorded as
     done are kept) and publishes the run only after every table is written.
     """
     store = RunStore(spark, target)
-    run = store.open_run(as_of_label(cfg.as_of), repr(cfg))
+    run = store.open_run(as_of_label(cfg.as_of), repr(cfg) if tuple(stages) == SHIPMENT_STAGES else f"{cfg!r} {stages!r}")
     window = S.window_facts(sources, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     staged_sources = dict(sources, fact_shipments=window)
     try:
@@ -111,19 +112,21 @@ def daily_sync(spark: SparkSession, sources: Sources, cfg: StagingConfig, target
         # each scanning the fact table while it is still being cached.
         window.count()
         builders = _stage_builders(staged_sources, cfg, lambda n: store.read_table(run, n))
-        counts = run_stages(spark, store, run, SHIPMENT_STAGES, builders, cfg.declared_widths, SHIPMENT_WAVES)
+        counts = run_stages(spark, store, run, stages, builders, cfg.declared_widths, SHIPMENT_WAVES)
     finally:
         window.unpersist()
     store.complete(run, dict(counts))
     return _counts_frame(spark, counts)
 
 
-def staged_tables(spark: SparkSession, sources: Sources, cfg: StagingConfig, root: str) -> dict[str, DataFrame]:
+def staged_tables(
+    spark: SparkSession, sources: Sources, cfg: StagingConfig, root: str, stages: Sequence[str] = SHIPMENT_STAGES
+) -> dict[str, DataFrame]:
     """Run daily_sync for cfg.as_of in a folder of its own under root and read its tables back."""
     target = f"{root.rstrip('/')}/{as_of_label(cfg.as_of)}"
-    daily_sync(spark, sources, cfg, target)
+    daily_sync(spark, sources, cfg, target, stages)
     store = RunStore(spark, target)
-    return {name: store.read_current(name) for name in SHIPMENT_STAGES}
+    return {name: store.read_current(name) for name in stages}
 
 
 def daily_sync_backfill(
@@ -270,18 +273,15 @@ def time_token() -> str:
     return f"{time.time_ns():020d}"
 
 
-def staging_change_set(old: DataFrame, new: DataFrame, key: str = "warehouse_id__c", missing: str = "delete") -> DataFrame:
-    """Inserts, updates and deletes between two versions of a staged table, by external ID.
-
-    `missing` is the change reported for rows that only the old version holds.
-    """
+def staging_change_set(old: DataFrame, new: DataFrame, key: str = "warehouse_id__c") -> DataFrame:
+    """Inserts, updates and deletes between two versions of a staged table, by external ID."""
     cols = [c for c in new.columns if c != key]
     o = old.select(key, F.struct(*cols).alias("_old"))
     n = new.select(key, F.struct(*cols).alias("_new"))
     x = o.join(n, key, "full_outer")
     change = (
         F.when(F.col("_old").isNull(), F.lit("insert"))
-        .when(F.col("_new").isNull(), F.lit(missing))
+        .when(F.col("_new").isNull(), F.lit("delete"))
         .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("update"))
     )
     return x.select(key, change.alias("change")).where(F.col("change").isNotNull())

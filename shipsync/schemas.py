@@ -86,6 +86,16 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Feeds of changed dimension rows: the dimension, its key and its feed. A change is the full new state of a row.
+CHANGE_FEEDS = (
+    ("dim_billto", "dcb_customer_billto_key", "billto_changes"),
+    ("dim_shipto", "dcs_customer_shipto_key", "shipto_changes"),
+    ("dim_job", "dj_job_key", "job_changes"),
+)
+CHANGE_SCHEMAS = {
+    feed: StructType([StructField("change_key", LongType()), *SOURCE_SCHEMAS[dimension].fields]) for dimension, _, feed in CHANGE_FEEDS
+}
+
 # Channel directory (full snapshot source of the channel staging tables).
 CHANNEL_SCHEMAS: dict[str, StructType] = {
     "channels": _schema(
@@ -117,4 +127,13 @@ SHIPMENT_STAGES = (
     "stg_assets",
 )
 
+# Staged tables the CRM upserts by external ID, with that ID's column.
+UPSERT_KEYS = (
+    ("stg_accounts", "warehouse_id"),
+    ("stg_addresses", "warehouse_id"),
+    ("stg_orders", "warehouse_id"),
+    ("stg_products", "warehouse_id__c"),
+    ("stg_assets", "dw_shipments_key"),
+)
+
 CHANNEL_STAGES = ("stg_channel_products", "stg_channel_accounts", "stg_channel_addresses", "stg_channel_contacts")

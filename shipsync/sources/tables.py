@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import (
     ByteType, DataType, IntegerType, LongType, ShortType, StringType, StructType, TimestampNTZType,
 )
 
-from shipsync.schemas import CHANNEL_SCHEMAS, SOURCE_SCHEMAS
+from shipsync.schemas import CHANGE_SCHEMAS, CHANNEL_SCHEMAS, SOURCE_SCHEMAS
 from shipsync.sources.sinks import current_folders
 
 
@@ -67,7 +67,7 @@ def read_source(spark: SparkSession, root: str, name: str, schema: StructType |
     The Parquet footer is checked against the declaration; column pruning and
     filters of later steps still reach the scan.
     """
-    schema = schema or SOURCE_SCHEMAS.get(name) or CHANNEL_SCHEMAS[name]
+    schema = schema or SOURCE_SCHEMAS.get(name) or CHANGE_SCHEMAS.get(name) or CHANNEL_SCHEMAS[name]
     return conform(spark.read.parquet(table_path(root, name)), schema, name)
 
 
@@ -110,6 +110,27 @@ def scan_remote_query(
     return conform(df, schema, "remote query") if schema is not None else df
 
 
+#: Reads the rows of a table that meet a condition, given as SQL that Spark and remote databases both understand.
+Reader = Callable[[str, str], DataFrame]
+
+
+def folder_reader(spark: SparkSession, root: str) -> Reader:
+    """Tables of a folder; the condition reaches the Parquet scan."""
+    return lambda name, where="": read_source(spark, root, name).where(where or "true")
+
+
+def remote_reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> Reader:
+    """Tables of a remote database; the condition is part of the query that the database runs."""
+    properties = {"preferTimestampNTZ": "true", **(properties or {})}
+    schemas = SOURCE_SCHEMAS | CHANGE_SCHEMAS
+
+    def read(name: str, where: str = "") -> DataFrame:
+        query = f"SELECT {', '.join(schemas[name].names)} FROM {name}" + (f" WHERE {where}" if where else "")
+        return scan_remote_query(spark, url, query, properties, schema=schemas[name])
+
+    return read
+
+
 def scan_table(spark: SparkSession, path_or_name: str) -> DataFrame:
     """A staging table by catalog name or by Parquet folder (its current version when versioned)."""
     if "/" in path_or_name or ":" in path_or_name:

@@ -31,13 +31,18 @@ ACCOUNT_COLUMNS = (
 
 
 def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The fact table as a stream of Parquet files with the declared schema.
+    """The fact table as a stream of Parquet files with the declared schema."""
+    return read_stream(spark, path, SOURCE_SCHEMAS["fact_shipments"], max_files_per_trigger)
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream of Parquet files.
 
     path is normally a landing folder that receives new files. A single file is
     read through a glob that matches exactly that file, since the file source
     lists folders or globs.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["fact_shipments"])
+    reader = spark.readStream.schema(schema)
     if path.endswith(".parquet"):
         path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
@@ -45,15 +50,15 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _eligible(stream: DataFrame, cfg: StagingConfig) -> DataFrame:
+def eligible_stream(stream: DataFrame, cfg: StagingConfig) -> DataFrame:
     return stream.where(
-        load_window("fs_etl_load_date", cfg.as_of, cfg.lookback_days)
+        load_window("fs_etl_load_date", cfg.as_of, cfg.lookback_days, cfg.closed_day)
         & (F.col("fs_equipment") == 1)
         & (F.col("fs_returned") == 0)
     )
 
 
-def _run(query, timeout_s: float | None = None) -> None:
+def run_to_end(query, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
@@ -69,7 +74,7 @@ def _append(spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str,
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    run_to_end(q)
     if not FileStore(spark, sink).exists(sink):
         # no file has arrived yet: an empty sink with the full schema
         return spark.createDataFrame([], schema)
@@ -86,7 +91,7 @@ def shipment_stream_extract(
     micro-batch atomically through its metadata log, and the state store
     remembers seen shipment keys across batches and restarts.
     """
-    stream = _eligible(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
+    stream = eligible_stream(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
     deduped = stream.select(*FACT_COLUMNS).dropDuplicates(["fs_shipments_key"])
     return _append(spark, deduped, checkpoint, sink, SOURCE_SCHEMAS["fact_shipments"])
 
@@ -102,7 +107,7 @@ def stream_touched_accounts(
     output is read again. The view folds case and trailing-space variants like
     the batch stage.
     """
-    stream = _eligible(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
+    stream = eligible_stream(read_fact_stream(spark, fact_path, max_files_per_trigger), cfg)
     keys = stream.select("fs_customer_billto_key").dropDuplicates(["fs_customer_billto_key"])
     current = filter_current_rows(billto, "dcb_current_row")
     touched = keys.join(current, keys["fs_customer_billto_key"] == current["dcb_customer_billto_key"])
@@ -146,7 +151,7 @@ def stream_daily_load_counts(
         per_day.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    _run(q)
+    run_to_end(q)
     latest = files.get_pointer("LATEST")
     if latest is None:
         return spark.createDataFrame([], "load_date date, shipments long")

@@ -13,7 +13,7 @@ import duckdb
 TABLES = (
     "fact_shipments", "dim_billto", "dim_shipto", "dim_job", "dim_order_info", "dim_product", "dim_sales_personnel",
     "dim_sales_office", "legacy_order_header", "legacy_order_line", "ods_order_header", "ods_order_line",
-    "customer", "orders", "part", "region",
+    "customer", "orders", "part", "region", "billto_changes", "shipto_changes", "job_changes",
 )
 
 
