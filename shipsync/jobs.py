@@ -99,6 +99,13 @@ def stg_orders(spark: SparkSession, source_dir: str, cfg: StagingConfig | None =
     return publish_stage(spark, source_dir, "stg_orders", S.stg_orders(src, _cfg(cfg)), _cfg(cfg))
 
 
+def crm_orders(spark, source_dir, cfg=None, target: str | None = None):
+    """One staged row per order for the CRM; the rows not chosen are written beside them, for review."""
+    cfg, target = _cfg(cfg), target or _work(spark, "crm_orders", source_dir)
+    src = _src(spark, source_dir, *STAR, "legacy_order_header", "ods_order_header")
+    return Y.crm_orders(spark, Y.staged_tables(spark, src, cfg, f"{target}/staging", D.ORDER_STAGES)["stg_orders"], target)
+
+
 def stg_products(spark: SparkSession, source_dir: str, cfg: StagingConfig | None = None) -> DataFrame:
     """Every product on any fact row of the window (flags ignored), under CRM field names."""
     return publish_stage(spark, source_dir, "stg_products", S.stg_products(_src(spark, source_dir, FACT, "dim_product"), _cfg(cfg)), _cfg(cfg))
@@ -445,6 +452,19 @@ def job_party_accounts(spark, source_dir, cfg=None):
     return A.job_party_accounts(_src(spark, source_dir, "dim_job", "dim_billto"))
 
 
+def account_groups(spark, source_dir, cfg=None):
+    """Customer accounts of the same company, linked by name or e-mail address."""
+    return A.account_groups(_src(spark, source_dir, "dim_billto"))
+
+
+def order_account_repair(spark, source_dir, cfg=None, target: str | None = None):
+    """The customers of orders that lost their account link; accounts still missing are written to `<target>/accounts`."""
+    cfg, target = _cfg(cfg), target or _work(spark, "order_account_repair", source_dir)
+    orders, accounts = A.order_account_repair(_src(spark, source_dir, FACT, "dim_order_info", "dim_billto"), cfg)
+    sink_replace(accounts, f"{target}/accounts")
+    return orders
+
+
 def account_installed_base(spark, source_dir, cfg=None, target: str | None = None):
     """Equipment each customer has received, by product family; with a target, totals of past loads are kept there."""
     target = target or _fresh(spark, "account_installed_base", source_dir)

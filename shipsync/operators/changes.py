@@ -11,9 +11,12 @@ from pyspark.sql.types import StringType
 from shipsync.functions.text import fold
 
 
-def row_digest(df: DataFrame, ignore: Sequence[str] = ("id",)) -> Column:
-    """128 bits that differ between rows that differ in a column, NULL and '' included."""
-    columns = [F.col(c) for c in df.columns if c not in ignore]
+def row_digest(df: DataFrame, ignore: Sequence[str] = ("id",), prefix: str = "") -> Column:
+    """128 bits that differ between rows that differ in a column, NULL and '' included.
+
+    With a prefix such as `row.`, the columns are fields of that struct.
+    """
+    columns = [F.col(prefix + c) for c in df.columns if c not in ignore]
     # Spark's hash skips NULLs, so their places are hashed as well.
     nulls = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
     return F.struct(F.xxhash64(F.lit(1), nulls, *columns).alias("a"), F.xxhash64(F.lit(2), *columns, nulls).alias("b"))

@@ -1,8 +1,9 @@
 """Table-shaping operators: projection, constants, added and retyped columns,
-conditional updates and dense identity numbers."""
+conditional updates, dense identity numbers and results written between steps."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -13,6 +14,23 @@ from pyspark.sql.types import DataType, StructField, StructType, LongType, Integ
 from shipsync.functions.text import ColumnOrName, col
 from shipsync.session import ensure_checkpoint_dir
 
+#: Rows that share a file where a table of a few narrow columns is known to be small.
+FILE_ROWS = 100_000
+
+
+def materialised(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, so that later steps read them instead of computing them again.
+
+    Where `rows` tells how many there are at most, a small table goes to few files, and few tasks read it later. The last
+    stage of `df` runs in as few tasks, so it should be a cheap one.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df if rows is None else in_few_parts(df, rows)).checkpoint()
+
+
+def in_few_parts(df: DataFrame, rows: int) -> DataFrame:
+    return df.coalesce(max(1, math.ceil(rows / FILE_ROWS)))
+
 
 def project_mapping(df: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select, rename and duplicate columns: {target name: source column or expression}."""

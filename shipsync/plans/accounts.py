@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key
-from shipsync.functions.text import trim_spaces
+from shipsync.functions.text import fold_if, trim_spaces
+from shipsync.operators.components import components
 from shipsync.operators.filters import filter_current_rows, filter_equals
-from shipsync.plans.shipments import Sources
+from shipsync.operators.tables import assign_identity, materialised
+from shipsync.plans.shipments import Sources, account_rows, eligible_facts, stg_accounts
 from shipsync.sources.loads import LoadStore
 
 
@@ -47,6 +50,53 @@ def job_party_accounts(sources: Sources) -> DataFrame:
     )
 
 
+def account_groups(sources: Sources) -> DataFrame:
+    """Customer accounts that share a company name or an e-mail address, directly or through others.
+
+    Returns (customer_number, group_id, accounts): the group's smallest customer number and its size. Each name
+    and address links its accounts to the smallest of them, so one that very many share adds no more links than it has accounts.
+    """
+    billto = filter_current_rows(sources["dim_billto"], "dcb_current_row")
+    email = F.lower(trim_spaces("dcb_email"))
+    signs = F.array(F.struct(F.lit("name").alias("kind"), company_key("dcb_customer_name").alias("value")), F.struct(F.lit("email").alias("kind"), F.when(email != "", email).alias("value")))
+    held = billto.select(F.col("dcb_oracle_customer_number").alias("b"), F.explode(signs).alias("sign")).where("sign.value IS NOT NULL").distinct()
+    links = held.join(held.groupBy("sign").agg(F.min("b").alias("a")), "sign").where("a < b").select("a", "b").distinct()
+    group = components(materialised(links)).select(F.col("id").alias("customer_number"), "component")
+    accounts = billto.select(F.col("dcb_oracle_customer_number").alias("customer_number")).distinct()
+    grouped = accounts.join(group, "customer_number", "left").select("customer_number", F.coalesce("component", "customer_number").alias("group_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("accounts")), "group_id").select("customer_number", "group_id", "accounts")
+
+
+def order_account_repair(sources: Sources, cfg: StagingConfig) -> tuple[DataFrame, DataFrame]:
+    """Orders without an account because all their shipments point at superseded customer versions, and accounts to add.
+
+    The first result is (so_number, customer_number, shipments, current_billto_key, account_staged): the customer the
+    shipments name, its current version if there is one, and whether that customer is staged anyway. The second holds
+    the accounts of customers that have a current version but aren't staged, like rows of stg_accounts.
+    """
+    f = cfg.fold_text
+    billto, lines = sources["dim_billto"], sources["dim_order_info"]
+    keys = eligible_facts(sources, cfg).select("fs_shipments_key", "fs_order_info_key", "fs_customer_billto_key").distinct()
+    found = keys.join(lines, keys["fs_order_info_key"] == lines["doi_order_info_key"]).join(billto, keys["fs_customer_billto_key"] == billto["dcb_customer_billto_key"])
+    rows = found.select(
+        fold_if("doi_sales_order_number", f).alias("order"), fold_if("dcb_oracle_customer_number", f).alias("customer"), "fs_shipments_key",
+        F.col("doi_sales_order_number").alias("so_number"), F.col("dcb_oracle_customer_number").alias("customer_number"), "dcb_current_row",
+    )
+    linked = rows.where("dcb_current_row = 1").select("order").distinct()
+    lost = rows.join(linked, "order", "left_anti").groupBy("order", "customer").agg(
+        F.min("so_number").alias("so_number"), F.min("customer_number").alias("customer_number"), F.count_distinct("fs_shipments_key").alias("shipments")
+    )
+    current = filter_current_rows(billto, "dcb_current_row")
+    newest = current.groupBy(fold_if("dcb_oracle_customer_number", f).alias("customer")).agg(F.max("dcb_customer_billto_key").alias("current_billto_key"))
+    staged = stg_accounts(sources, cfg, with_id=False).select(fold_if("warehouse_id", f).alias("customer"), F.lit(True).alias("staged")).distinct()
+    repaired = materialised(lost.join(newest, "customer", "left").join(staged, "customer", "left").select(
+        "so_number", "customer_number", "shipments", "current_billto_key", F.coalesce("staged", F.lit(False)).alias("account_staged")
+    ))
+    missing = repaired.where(~F.col("account_staged")).select(F.col("current_billto_key").alias("dcb_customer_billto_key")).distinct()
+    added = account_rows(current.join(missing, "dcb_customer_billto_key", "left_semi"), cfg)
+    return repaired, assign_identity(added, added.columns)
+
+
 def shipped_totals(facts: DataFrame) -> DataFrame:
     """Equipment shipped and not returned, summed per bill-to and product key; each shipment counts once."""
     shipped = filter_equals(facts, {"fs_equipment": 1, "fs_returned": 0})

@@ -30,9 +30,10 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key, date_text
 from shipsync.functions.decode import source_system_code
 from shipsync.functions.text import (
-    blank_fallback, coalesce_sources, escape_if, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
+    blank_fallback, coalesce_sources, escape_if, fold, fold_if, key_concat_strict, strip_quotes, strip_sentinel, trim_spaces, upper_case,
 )
 from shipsync.operators.aggregates import agg_survivorship_max, distinct_rows, folded_max
+from shipsync.operators.changes import row_digest
 from shipsync.operators.filters import filter_current_rows, filter_equals, filter_load_window
 from shipsync.operators.joins import (
     join_padded_prefix, join_star, join_touched_members, join_validate_reference,
@@ -168,7 +169,15 @@ def stg_accounts(sources: Sources, cfg: StagingConfig, with_id: bool = True) ->
     billto = filter_current_rows(sources["dim_billto"], "dcb_current_row")
     touched = join_touched_members(billto, eligible_facts(sources, cfg), "dcb_customer_billto_key",
                                    "fs_customer_billto_key")
-    rows = touched.select(
+    rows = account_rows(touched, cfg)
+    if not with_id:
+        return rows
+    return assign_identity(rows, rows.columns)
+
+
+def account_rows(billto: DataFrame, cfg: StagingConfig) -> DataFrame:
+    """The CRM accounts of bill-to versions, each once."""
+    rows = billto.select(
         F.lit(cfg.account_record_type).alias("recordtypeid"),
         blank_fallback("dcb_customer_name", "dcb_oracle_customer_number").alias("name"),
         F.col("dcb_phone").alias("phone"),
@@ -178,10 +187,7 @@ def stg_accounts(sources: Sources, cfg: StagingConfig, with_id: bool = True) ->
         source_system_code("dcb_source_orig", cfg).alias("dw_source_system"),
         F.col("dcb_oracle_customer_number").alias("warehouse_id"),
     )
-    rows = distinct_rows(rows, cfg.fold_text)
-    if not with_id:
-        return rows
-    return assign_identity(rows, rows.columns)
+    return distinct_rows(rows, cfg.fold_text)
 
 
 # ---------------------------------------------------------------- addresses
@@ -408,6 +414,21 @@ def stg_orders(sources: Sources, cfg: StagingConfig, enriched: DataFrame | None
     return agg_survivorship_max(enriched, ORDER_GROUP_KEYS, ORDER_MAX_COLUMNS, cfg.fold_text)
 
 
+def one_row_per_order(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged row of each order that the CRM gets, with `staged_rows`, and all other rows unchanged.
+
+    The row with the latest entry date is taken whole; of several, the greatest by its columns in order. An order is a
+    warehouse_id, ignoring case and trailing spaces.
+    """
+    record = fold("warehouse_id")
+    # Structs compare field by field, text by code point and NULL first.
+    best = F.max(F.struct(F.col("order_entry_date").alias("latest"), *orders.columns))
+    chosen = orders.groupBy(record.alias("_record")).agg(best.alias("_best"), F.count("*").alias("staged_rows"))
+    kept = chosen.select(F.col("_record"), row_digest(orders, prefix="_best.").alias("_digest"))
+    rest = orders.withColumns({"_record": record, "_own": row_digest(orders)}).join(kept, "_record").where(F.col("_own") != F.col("_digest"))
+    return chosen.select(*(f"_best.{c}" for c in orders.columns), "staged_rows"), rest.select(orders.columns)
+
+
 # ---------------------------------------------------------------- products
 
 

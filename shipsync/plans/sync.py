@@ -6,6 +6,7 @@ maintain the account mirror and compute day-over-day change sets.
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
@@ -129,6 +130,15 @@ def staged_tables(
     return {name: store.read_current(name) for name in stages}
 
 
+def crm_orders(spark: SparkSession, orders: DataFrame, target: str) -> DataFrame:
+    """Write the chosen row of each order and the other rows as two tables of one run, `chosen` and `for_review`; return the first."""
+    store = RunStore(spark, f"{target}/orders")
+    run = store.open_run("orders", uuid.uuid4().hex)
+    counts = {name: store.write_table(run, name, rows) for name, rows in zip(("chosen", "for_review"), S.one_row_per_order(orders), strict=True)}
+    store.complete(run, counts)
+    return store.read_table(run, "chosen")
+
+
 def daily_sync_backfill(
     spark: SparkSession, sources: Sources, cfg: StagingConfig, dates: Iterable[date], target: str,
     concurrent_dates: int = 3,
