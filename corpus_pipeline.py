@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shipsync.llm import curve_packing, exact_copies, near_duplicates, quality_model
 from shipsync.llm.queries import held_out, tokenizer_file
-from shipsync.llm.source import materialised, read_table
+from shipsync.llm.source import read_table
+from shipsync.operators.tables import materialised
 from shipsync.session import work_path
 
 #: Documents that score lower are more likely bad than good.
