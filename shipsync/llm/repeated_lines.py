@@ -14,7 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipsync.llm.source import id_and_text, materialised
+from shipsync.llm.source import id_and_text
+from shipsync.operators.tables import materialised
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -25,6 +26,12 @@ def line_key(line: Column) -> Column:
     return F.when(F.length(bare) == F.octet_length(bare), F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def marks(positions: str) -> Column:
+    """A byte per position up to the last of the sorted ones, `1` for those listed, so that each is looked up in one step."""
+    step = F.transform(positions, lambda p, i: F.concat(F.repeat(F.lit("0"), p - F.when(i > 0, F.get(positions, i - 1)).otherwise(-1) - 1), F.lit("1")))
+    return F.array_join(step, "").cast("binary")
+
+
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without the lines whose key at least `min_docs` documents hold: (id, text, n_lines, n_dropped).
 
@@ -47,12 +54,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
         .where("line IS NOT NULL")
         .join(frequent, "line")
         .groupBy("id", "version")
-        .agg(F.collect_set("position").alias("dropped"))
+        .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
+        .select("id", "version", F.size("dropped").alias("n_dropped"), marks("dropped").alias("marks"))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    kept = F.filter(lines, lambda line, i: F.substr("marks", i + 1, F.lit(1)) != F.lit(b"1"))
     return texts.join(dropped, ["id", "version"], "left").select(
         "id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")).alias("text"),
+        F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipsync.session import ensure_checkpoint_dir
-
 #: Rows and characters that are worked on together inside a task; bounds a worker's memory.
 SLICE_ROWS, SLICE_CHARS = 512, 4_000_000
-#: Rows that share a file where a table of numbers is known to be small.
-FILE_ROWS = 100_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,20 +21,6 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def materialised(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, so that later steps read them instead of computing them again.
-
-    Where `rows` tells how many there are at most, a small table goes to few files, and few tasks read it later. The last
-    stage of `df` runs in as few tasks, so it should be a cheap one.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return (df if rows is None else in_few_parts(df, rows)).checkpoint()
-
-
-def in_few_parts(df: DataFrame, rows: int) -> DataFrame:
-    return df.coalesce(max(1, math.ceil(rows / FILE_ROWS)))
-
-
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
     """Ids and texts of (id, text) batches in slices of bounded size. A single longer text is a slice of its own."""
     for batch in batches:

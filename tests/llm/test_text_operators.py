@@ -86,6 +86,24 @@ def test_repeated_lines(odd_docs):
     assert kept[11] == "a  b\n \n c"
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    # Made-up documents of few different lines, with other case, space at the ends, empty lines and copies inside a document.
+    docs = {i: "\n".join(rng.choice(["", " ", "\tA ", "a", "É", "é", "b b", "B b\r", f"own {i}", f"own {rng.randrange(40)}"]) for _ in range(rng.randint(1, 12))) for i in range(60)}
+    docs[60] = "\n".join(f"line {k // 2}" if k % 2 else "b b" for k in range(100_000))
+    key = {line: line.strip(" \t\n\x0b\x0c\r").translate({65 + k: 97 + k for k in range(26)}) for text in docs.values() for line in text.split("\n")}
+    holders = defaultdict(set)
+    for i, text in docs.items():
+        for line in text.split("\n"):
+            holders[key[line]].add(i)
+    want = {}
+    for i, text in docs.items():
+        kept = [line for line in text.split("\n") if not key[line] or len(holders[key[line]]) < 10]
+        want[i] = ("\n".join(kept), text.count("\n") + 1, text.count("\n") + 1 - len(kept))
+    rows = repeated_lines.drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r.id: (r.text, r.n_lines, r.n_dropped) for r in rows} == want
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rng = random.Random(3)
     variants = []  # made-up near copies whose similarity lies around the threshold
