@@ -27,6 +27,8 @@ from shipsync.operators.tables import materialised
 
 #: Frequent pieces known to every task, and distinct pieces that a task counts before it hands them on.
 FREQUENT, MOST_COUNTED = 100_000, 100_000
+#: Bytes of the longest piece that is broadcast, so that the table stays small whatever the texts hold.
+LONGEST = 64
 
 
 def special_strings(tokenizer_file: str) -> list[str]:
@@ -86,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     texts = id_and_text(docs, id_col, text_col)
     special = special_strings(tokenizer_file)
     pieces = materialised(piece_counts(texts, tokenizer_file, special))
-    top = pieces.orderBy(F.desc("n"), "piece").limit(frequent).select("piece", "tokens").toArrow()
+    top = pieces.where(F.octet_length("piece") <= LONGEST).orderBy(F.desc("n"), "piece").limit(frequent).select("piece", "tokens").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist(), strict=True)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
