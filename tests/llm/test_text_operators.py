@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -209,6 +211,63 @@ def test_menus_and_notices_in_plain_markup_are_left_out():
     assert article_text.main_text("<p>Short") == "Short"
 
 
+def test_line_blocks_decide_inside_main():
+    # Made-up pages: menus, teasers and "More stories" lie inside <main>, and nothing names them.
+    links = "".join(f"<li><a href=/{k}>Section {k}</a></li>" for k in range(5))
+    story = ("A long story. " * 20).strip()
+    teasers = "<h2>More stories</h2>" + "<article><h3><a href=/x>Another story</a></h3><p>What it is about, in short.</p></article>" * 3
+    assert article_text.main_text(f"<main><ul><li>Home</li>{links}</ul><h1>Title</h1><p>{story}</p>{teasers}</main>") == f"Title\n{story}"
+    assert article_text.main_text(f"<main><ul>{links}</ul><article><h1><a href=/t>Title</a></h1><p>By me</p><p>{story}</p></article>{teasers}</main>") == f"Title\nBy me\n{story}"
+
+
+def test_closing_paragraph_of_its_own_after_an_advert_stays():
+    links = "".join(f"<li><a href=/{k}>Section {k}</a></li>" for k in range(5))
+    story = ("A long story. " * 20).strip()
+    page = f'<body><ul>{links}</ul><div><p>{story}</p></div><div class="ad">Buy</div><div><p>The closing words.</p></div><div class="comments">{story * 5}</div>'
+    assert article_text.main_text(page) == f"{story}\nThe closing words."
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    for part in ('<div class="ad">x', "<form>x", "<script>x", '<p title="x>', "<!--", "<article>some words ", "<a "):
+        started = time.monotonic()
+        article_text.main_text(part * 50_000)
+        assert time.monotonic() - started < 20
+
+
+class Blocks(HTMLParser):
+    """The blocks of the only <article> of a well-formed page, as a plain parser reads them."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.inside, self.blocks = False, [""]
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.inside |= tag == "article"
+        self.blocks += [""] * (tag not in ("b", "i", "a", "em"))
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        self.blocks += [""] * (tag not in ("b", "i", "a", "em"))
+
+    def handle_data(self, data):
+        self.blocks[-1] += data if self.inside else ""
+
+
+def test_sample_pages_equal_a_plain_parser_with_and_without_article_tags(spark, sf001):
+    for page in spark.read.parquet(f"{sf001}/pages.parquet").where("html IS NOT NULL").collect():
+        want = "\n".join(" ".join(block.split()) for block in Blocks(page.html).blocks if block.strip())
+        assert article_text.main_text(page.html) == want
+        assert article_text.main_text(page.html.replace("<article", "<div").replace("</article", "</div")) == want
+
+
+def test_article_column_of_odd_and_no_pages(spark):
+    pages = spark.createDataFrame([(None,), ("",), ("<nav>Home</nav>",), ("<p>Text",)], "html string")
+    assert [r[0] for r in pages.select(article_text.article_text("html")).collect()] == ["", "", "", "Text"]
+    assert pages.where("html = 'x'").select(article_text.article_text("html")).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     scored = queries.document_quality(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
