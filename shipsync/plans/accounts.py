@@ -122,7 +122,7 @@ def add_new_loads(spark: SparkSession, facts: DataFrame, target: str) -> bool:
     new = facts.where(f"fs_etl_load_date < '{last}'")
     if loads:
         new = new.where(f"fs_etl_load_date >= '{loads[-1].mark}'")
-    return store.append(f"before {last}", {"totals": shipped_totals(new)}, str(last))
+    return store.append(f"before {last}", {"totals": shipped_totals(new)}, str(last)) is not None
 
 
 def account_installed_base(spark: SparkSession, sources: Sources, target: str) -> DataFrame:

@@ -36,7 +36,7 @@ def first_copy(spark: SparkSession, read: Reader, target: str, before: datetime)
     tables = {FACT: read(FACT, f"{LOADED} < '{before}'").dropDuplicates([FACT_KEY])}
     for name, _, _ in CHANGE_FEEDS:
         tables[name] = read(name, "").withColumn(APPLIED, F.lit(None).cast("long"))
-    return LoadStore(spark, target).append("first copy", tables, str(before))
+    return LoadStore(spark, target).append("first copy", tables, str(before)) is not None
 
 
 def _changed_rows(copy: DataFrame, feed: DataFrame, key: str) -> DataFrame:

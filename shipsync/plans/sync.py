@@ -5,7 +5,6 @@ maintain the account mirror and compute day-over-day change sets.
 
 from __future__ import annotations
 
-import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -20,7 +19,8 @@ from shipsync.operators.tables import enforce_widths
 from shipsync.plans import shipments as S
 from shipsync.plans.channels import build_channel_stages
 from shipsync.schemas import CHANNEL_STAGES, SHIPMENT_STAGES, SOURCE_SCHEMAS
-from shipsync.sources.sinks import FileStore, RunStore, as_of_label, sink_csv_export, sink_replace
+from shipsync.sources.loads import LoadStore
+from shipsync.sources.sinks import RunStore, as_of_label, sink_csv_export, sink_replace
 from shipsync.sources.tables import SchemaMismatch, conform
 
 Sources = Mapping[str, DataFrame]
@@ -116,7 +116,7 @@ def daily_sync(
         counts = run_stages(spark, store, run, stages, builders, cfg.declared_widths, SHIPMENT_WAVES)
     finally:
         window.unpersist()
-    store.complete(run, dict(counts))
+    store.complete(run)
     return _counts_frame(spark, counts)
 
 
@@ -134,8 +134,9 @@ def crm_orders(spark: SparkSession, orders: DataFrame, target: str) -> DataFrame
     """Write the chosen row of each order and the other rows as two tables of one run, `chosen` and `for_review`; return the first."""
     store = RunStore(spark, f"{target}/orders")
     run = store.open_run("orders", uuid.uuid4().hex)
-    counts = {name: store.write_table(run, name, rows) for name, rows in zip(("chosen", "for_review"), S.one_row_per_order(orders), strict=True)}
-    store.complete(run, counts)
+    for name, rows in zip(("chosen", "for_review"), S.one_row_per_order(orders), strict=True):
+        store.write_table(run, name, rows)
+    store.complete(run)
     return store.read_table(run, "chosen")
 
 
@@ -175,7 +176,7 @@ def channel_directory_sync(spark: SparkSession, channel_sources: Sources, cfg: S
     builders = build_channel_stages(channel_sources, cfg, lambda n: store.read_table(run, n))
     waves = (("stg_channel_products", "stg_channel_addresses", "stg_channel_contacts"), ("stg_channel_accounts",))
     counts = run_stages(spark, store, run, CHANNEL_STAGES, builders, waves=waves)
-    store.complete(run, dict(counts))
+    store.complete(run)
     return _counts_frame(spark, counts)
 
 
@@ -248,16 +249,13 @@ def account_mirror_upsert(
 
     Days may come in any order and late. For each account the newest day it was
     staged on wins, so a late day adds the accounts that are missing and leaves
-    newer rows alone. A day already applied is skipped. Each merge writes a new
-    mirror version and then publishes it; the previous version stays readable
-    until then.
+    newer rows alone. A day already applied is skipped. Each merge is a load of its
+    own that holds the whole mirror; readers see the one before until it is complete.
     """
-    files = FileStore(spark, mirror)
+    store = LoadStore(spark, mirror)
     for d in sorted(dates):
-        applied = set((files.get_pointer("APPLIED") or "").split(",")) - {""}
-        if d.isoformat() in applied:
+        if d.isoformat() in (load.label for load in store.loads()):
             continue
-        current = files.get_pointer("CURRENT")
         staged = S.stg_accounts(sources, cfg.replace(as_of=d), with_id=False).where(F.col("warehouse_id").isNotNull())
         best = F.max(F.struct("name", "phone", "phone2", "email", "dw_source_system", "recordtypeid",
                               "oracle_customer_number"))
@@ -265,22 +263,19 @@ def account_mirror_upsert(
             "warehouse_id", "r.recordtypeid", "r.name", "r.phone", "r.phone2", "r.email", "r.oracle_customer_number",
             "r.dw_source_system", F.lit(d).cast("date").alias("last_as_of"),
         )
-        if current is not None:
-            old = spark.read.parquet(files.path("versions", current))
+        old = mirrored_accounts(store)
+        if old is not None:
             newer = old.where(F.col("last_as_of") > F.lit(d)).select("warehouse_id")
             day = day.join(newer, "warehouse_id", "left_anti")
             kept = old.join(day.select("warehouse_id"), "warehouse_id", "left_anti")
             day = kept.unionByName(day)
-        version = f"v{time_token()}-{d.isoformat()}"
-        day.write.mode("errorifexists").parquet(files.path("versions", version))
-        files.set_pointer("CURRENT", version)
-        files.set_pointer("APPLIED", ",".join(sorted(applied | {d.isoformat()})))
-    current = files.get_pointer("CURRENT")
-    return spark.read.parquet(files.path("versions", current))
+        store.append(d.isoformat(), {"accounts": day})
+    return mirrored_accounts(store)
 
 
-def time_token() -> str:
-    return f"{time.time_ns():020d}"
+def mirrored_accounts(store: LoadStore) -> DataFrame | None:
+    rows = store.read("accounts", newest=True)
+    return None if rows is None else rows.drop("load")
 
 
 def staging_change_set(old: DataFrame, new: DataFrame, key: str = "warehouse_id__c") -> DataFrame:

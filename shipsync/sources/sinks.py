@@ -1,143 +1,65 @@
-"""Writing staging tables: replace, append, CSV export, and the run store that makes a
-multi-table daily run atomic and restartable.
-
-Run layout under a target folder::
-
-    <target>/runs/<run>/<table>/attempt=<id>/   Parquet data of one write attempt of a table
-    <target>/runs/<run>/_done/<table>           record of the finished attempt and its row count
-    <target>/runs/<run>/_COMPLETE               written after every table
-    <target>/CURRENT/<sequence>                 name of the last complete run, published last
-
-Readers resolve CURRENT, then each table's recorded attempt, so they see either
-the previous complete run or the new one, never a mix, and never a partial
-write. A run that stopped part-way is resumed: recorded tables are kept, every
-other table is written again into a fresh attempt folder; output of the stopped
-attempt is never referenced. Nothing is overwritten or deleted: every write goes
-to a new folder and values that change are published as new files. Markers go
-through the Hadoop FileSystem API, so the same code runs on local disk, HDFS or
-an object store.
+"""Writing staging tables: replace, append, CSV export, and the runs that publish
+several tables together.
+
+Every table is Parquet that Spark writes in partitions, and small tables of
+records, to which Spark adds a row last, tell which partitions are complete::
+
+    <target>/<table>/<label>/run=<n>/attempt=<id>/   rows of one attempt at a table, such as as_of=2026-12-01/run=1
+    <target>/run_records/                            a row per run begun, table written and run completed
+
+Readers keep to the newest complete run and the attempts recorded for it, so they
+see either the previous run or the new one, never a mix or a partial write. A run
+that stopped part-way is resumed: recorded tables are kept, the others are written
+again by a new attempt. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shipsync.sources.loads import LoadStore, add_record, read_records
 
-class FileStore:
-    """Small text files (markers, pointers) through the Hadoop FileSystem API."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file atomically: write a uniquely named sibling, then rename it.
-
-        Files are never overwritten; a value that changes is kept as a sequence
-        of files (see set_pointer).
-        """
-        p = self._Path(path)
-        if self._fs.exists(p):
-            raise FileExistsError(path)
-        tmp = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not self._fs.rename(tmp, p):
-            raise OSError(f"could not publish {path}")
-
-    def set_pointer(self, name: str, value: str) -> None:
-        """Publish a new value of a named pointer as the next file of its sequence.
-
-        Its number follows the last one's, so the newest value wins whatever the hosts' clocks say.
-        """
-        entries = self._pointer_entries(name)
-        self.write_text(self.path(name, f"{int(entries[-1]) + 1 if entries else 0:020d}"), value)
-
-    def _pointer_entries(self, name: str) -> list[str]:
-        return [n for n in self.list_names(self.path(name)) if not n.endswith(".tmp")]
-
-    def get_pointer(self, name: str) -> str | None:
-        entries = self._pointer_entries(name)
-        if not entries:
-            return None
-        text = self.read_text(self.path(name, entries[-1]))
-        return text.strip() if text else None
-
-    def read_text(self, path: str) -> str | None:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines, line = [], reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def list_names(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p))
+#: Mark of a load that replaces the rows of earlier ones.
+REPLACES = "replaces"
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that together hold the table at path as readers see it; none if it isn't versioned."""
-    files = FileStore(spark, path)
-    return [files.path(folder) for folder in (files.get_pointer("CURRENT") or "").splitlines()]
+    """The partitions that together hold the table at path as readers see it; none if it was written by other means."""
+    store = LoadStore(spark, path)
+    loads = store.loads()
+    first = max((i for i, load in enumerate(loads) if load.mark == REPLACES), default=0)
+    return [store.folder("rows", load.load) for load in loads[first:]]
 
 
 def sink_replace(df: DataFrame, path: str) -> str:
-    """Replace the table at path with df (DROP + SELECT INTO) by publishing a new version.
+    """Replace the table at path with df (DROP + SELECT INTO); return the folder of its rows.
 
-    The rows go to a new version folder; the table's CURRENT pointer moves to it
-    only after the write finished, so readers never see a partial table.
+    Readers see the previous rows until all new ones are written.
     """
-    files = FileStore(df.sparkSession, path)
-    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(files.path(version))
-    files.set_pointer("CURRENT", version)
-    return files.path(version)
+    store = LoadStore(df.sparkSession, path)
+    return store.folder("rows", store.append(uuid.uuid4().hex, {"rows": df}, REPLACES))
 
 
 def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Insert rows by column list: columns the rows lack become typed NULLs of the target schema.
 
-    The rows go to a folder of their own that joins the published ones once it is
-    complete, so readers see all of an insert or nothing. A plain Parquet folder,
-    which has no versions, is appended to in place.
+    Readers see all of an insert or nothing. A plain Parquet folder is appended to in place.
     """
     spark = df.sparkSession
-    files, folders = FileStore(spark, path), current_folders(spark, path)
-    plain = not folders and any(name.endswith(".parquet") for name in files.list_names(path))
-    if not folders and not plain:
+    folders = current_folders(spark, path)
+    try:
+        target = spark.read.parquet(*(folders or [path])).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         sink_replace(df, path)
         return
-    target = spark.read.parquet(*(folders or [path])).schema
     cols = columns or df.columns
     aligned = df.select(
         *[
@@ -145,12 +67,10 @@ def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None)
             for f in target.fields
         ]
     )
-    if plain:
+    if folders:
+        LoadStore(spark, path).append(uuid.uuid4().hex, {"rows": aligned})
+    else:
         aligned.write.mode("append").parquet(path)
-        return
-    more = f"append={uuid.uuid4().hex}"
-    aligned.write.mode("errorifexists").parquet(files.path(more))
-    files.set_pointer("CURRENT", "\n".join([*(f.rpartition("/")[2] for f in folders), more]))
 
 
 def csv_line(df: DataFrame) -> DataFrame:
@@ -203,72 +123,68 @@ def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:
 class RunStore:
     """Atomic, restartable multi-table runs under one target folder."""
 
+    SCHEMA = "event string, run string, number long, settings string, table string, rows long, folder string"
+
     def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.files = FileStore(spark, target)
-        self.target = self.files.root
+        self.spark, self.target = spark, target.rstrip("/")
+        self._path = f"{self.target}/run_records"
+        self._written: dict[tuple[str, str], Row] = {}
 
-    # -- runs
-    def current_run(self) -> str | None:
-        return self.files.get_pointer("CURRENT")
+    def _records(self, event: str) -> list[Row]:
+        """Records of an event in order. Those of written tables never change, so they are kept."""
+        rows = read_records(self.spark, self._path, self.SCHEMA)
+        self._written.update({(row.run, row.table): row for row in rows if row.event == "written"})
+        return sorted((row for row in rows if row.event == event), key=lambda row: row.number)
 
-    def run_path(self, run: str, *parts: str) -> str:
-        return self.files.path("runs", run, *parts)
+    def _add(self, event: str, run: str, number: int = 0, settings: str = "", table: str = "", rows: int = 0, folder: str = "") -> Row:
+        return add_record(self.spark, self._path, self.SCHEMA, event, run, number, settings, table, rows, folder)
 
-    def is_complete(self, run: str) -> bool:
-        return self.files.exists(self.run_path(run, "_COMPLETE"))
+    # -- runs
+    def current_run(self) -> str | None:
+        """The run that was completed last."""
+        complete = self._records("complete")
+        return complete[-1].run if complete else None
 
     def open_run(self, label: str, settings: str = "") -> str:
         """Resume the newest unfinished run with this label and the same settings, or start a new one."""
-        runs = [r for r in self.files.list_names(self.files.path("runs")) if r.startswith(label + "-run=")]
-        runs.sort(key=lambda r: int(r.rsplit("=", 1)[1]))
-        if runs and not self.is_complete(runs[-1]):
-            started = json.loads(self.files.read_text(self.run_path(runs[-1], "_STARTED")) or "{}")
-            if started.get("settings", "") == settings:
-                return runs[-1]
-        n = int(runs[-1].rsplit("=", 1)[1]) + 1 if runs else 1
-        run = f"{label}-run={n}"
-        self.files.write_text(
-            self.run_path(run, "_STARTED"), json.dumps({"started": datetime.now(timezone.utc).isoformat(), "settings": settings})
-        )
-        return run
+        begun = [row for row in self._records("begun") if row.run.rpartition("/")[0] == label]
+        if begun and begun[-1].settings == settings and begun[-1].run not in (row.run for row in self._records("complete")):
+            return begun[-1].run
+        number = begun[-1].number + 1 if begun else 1
+        return self._add("begun", f"{label}/run={number}", number, settings).run
 
-    # -- tables
-    def _record(self, run: str, table: str) -> dict | None:
-        text = self.files.read_text(self.run_path(run, "_done", table))
-        return None if text is None else json.loads(text)
+    def complete(self, run: str) -> None:
+        """Point readers at the run, whose tables are all written."""
+        earlier = self._records("complete")
+        self._add("complete", run, earlier[-1].number + 1 if earlier else 1)
 
-    def table_path(self, run: str, table: str) -> str | None:
-        """Folder of the recorded (finished) attempt of a table, or None."""
-        record = self._record(run, table)
-        return None if record is None else self.run_path(run, table, record["attempt"])
+    # -- tables
+    def _record(self, run: str, table: str) -> Row | None:
+        if (run, table) not in self._written:
+            self._records("written")
+        return self._written.get((run, table))
 
     def done_rows(self, run: str, table: str) -> int | None:
+        """How many rows the run wrote to a table, or None if it isn't finished."""
         record = self._record(run, table)
-        return None if record is None else int(record["rows"])
+        return None if record is None else record.rows
 
-    def new_attempt_path(self, run: str, table: str) -> tuple[str, str]:
-        attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return attempt, self.run_path(run, table, attempt)
+    def new_attempt_path(self, run: str, table: str) -> str:
+        return f"{self.target}/{table}/{run}/attempt={uuid.uuid4().hex}"
 
     def write_table(self, run: str, table: str, df: DataFrame) -> int:
-        """Write one table of the run into a fresh attempt folder, then record it as done."""
-        attempt, path = self.new_attempt_path(run, table)
+        """Write one table of the run by a new attempt, then record it as done."""
+        path = self.new_attempt_path(run, table)
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.files.write_text(self.run_path(run, "_done", table), json.dumps({"rows": rows, "attempt": attempt}))
+        self._written[run, table] = self._add("written", run, table=table, rows=rows, folder=path.removeprefix(f"{self.target}/"))
         return rows
 
     def read_table(self, run: str, table: str) -> DataFrame:
-        path = self.table_path(run, table)
-        if path is None:
+        record = self._record(run, table)
+        if record is None:
             raise FileNotFoundError(f"{table} is not recorded in run {run}")
-        return self.spark.read.parquet(path)
-
-    def complete(self, run: str, counts: Mapping[str, int]) -> None:
-        """Mark the run complete, then point readers at it."""
-        self.files.write_text(self.run_path(run, "_COMPLETE"), json.dumps(dict(counts)))
-        self.files.set_pointer("CURRENT", run)
+        return self.spark.read.parquet(f"{self.target}/{record.folder}")
 
     def read_current(self, table: str) -> DataFrame:
         run = self.current_run()

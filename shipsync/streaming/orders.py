@@ -26,7 +26,7 @@ from shipsync.operators.changes import with_changes
 from shipsync.plans.shipments import SHIPMENT_KEYS, Sources, order_attributes
 from shipsync.schemas import CHANGE_FEEDS, CHANGE_SCHEMAS, SOURCE_SCHEMAS
 from shipsync.sources.loads import LoadStore
-from shipsync.sources.sinks import FileStore, sink_replace
+from shipsync.sources.sinks import sink_replace
 from shipsync.sources.tables import table_path
 from shipsync.streaming.shipments import eligible_stream, read_stream, run_to_end
 
@@ -92,7 +92,7 @@ def stream_order_extract(
 
     def apply(batch: DataFrame, number: int) -> None:
         # Spark writes this file once per checkpoint, before the first batch.
-        own = FileStore(spark, checkpoint).read_text(f"{checkpoint}/metadata")
+        own = spark.read.text(f"{checkpoint}/metadata", wholetext=True).first()[0]
         _apply(store, dimensions, cfg, batch, f"{own} batch {number}")
 
     query = (

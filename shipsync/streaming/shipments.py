@@ -10,7 +10,6 @@ the checkpoint folder, so a restarted query resumes without loss or duplicates.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from shipsync.operators.aggregates import distinct_rows
 from shipsync.operators.filters import filter_current_rows, load_window
 from shipsync.plans.shipments import FACT_COLUMNS
 from shipsync.schemas import SOURCE_SCHEMAS
-from shipsync.sources.sinks import FileStore
+from shipsync.sources.loads import read_written
+from shipsync.sources.sinks import current_folders, sink_replace
 
 ACCOUNT_COLUMNS = (
     "recordtypeid", "name", "phone", "phone2", "email", "oracle_customer_number", "dw_source_system", "warehouse_id",
@@ -75,10 +75,9 @@ def _append(spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str,
         .start()
     )
     run_to_end(q)
-    if not FileStore(spark, sink).exists(sink):
-        # no file has arrived yet: an empty sink with the full schema
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink)
+    rows = read_written(spark, sink, schema)
+    # Without any file yet the sink is empty.
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def shipment_stream_extract(
@@ -130,8 +129,7 @@ def stream_daily_load_counts(
 ) -> DataFrame:
     """Distinct shipments per load date, updated as rows arrive; return the latest counts.
 
-    Each micro-batch publishes the complete, small per-date table as a new
-    version; readers take the newest published version.
+    Each micro-batch replaces the small per-date table as a whole.
     """
     stream = read_fact_stream(spark, fact_path, max_files_per_trigger)
     per_day = (
@@ -140,19 +138,15 @@ def stream_daily_load_counts(
         .groupBy("load_date")
         .agg(F.count(F.lit(1)).alias("shipments"))
     )
-    files = FileStore(spark, sink)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(files.path(version))
-        files.set_pointer("LATEST", version)
+        sink_replace(batch, sink)
 
     q = (
         per_day.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     run_to_end(q)
-    latest = files.get_pointer("LATEST")
-    if latest is None:
+    latest = current_folders(spark, sink)
+    if not latest:
         return spark.createDataFrame([], "load_date date, shipments long")
-    return spark.read.parquet(files.path(latest)).select("load_date", F.col("shipments").cast("long"))
+    return spark.read.parquet(*latest).select("load_date", F.col("shipments").cast("long"))

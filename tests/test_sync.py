@@ -57,7 +57,7 @@ def test_restart_finishes_a_partial_run(spark, sources, scratch):
     run = store.open_run(as_of_label(CFG.as_of), repr(CFG))
     store.write_table(run, "stg_accounts", S.stg_accounts(sources, CFG))
     # a writer that stopped part-way: some rows of the next table, no completion record
-    _, partial = store.new_attempt_path(run, "stg_addresses")
+    partial = store.new_attempt_path(run, "stg_addresses")
     S.stg_products(sources, CFG).limit(3).write.parquet(partial)
     assert store.current_run() is None
     resumed = counts(Y.daily_sync(spark, sources, CFG, target))
