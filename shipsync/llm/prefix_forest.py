@@ -9,12 +9,15 @@ no more than the allowed probability, and all vectors under these prefixes are
 scored exactly. Close neighbours therefore need few candidates, and vectors
 without structure need many.
 
-The vectors are dealt into blocks, each with a forest of its own, and the queries
-into blocks too; every pair of blocks is one bounded piece of work.
+The vectors are dealt into blocks, each with a forest of its own that is built
+once. The queries stream past every forest, so a task holds one block and a batch
+of queries, however many there are of either.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +26,22 @@ from pyspark.sql import functions as F
 TREES, DEPTH = 24, 24
 #: Allowed probability of missing a neighbour that is as near as the last one wanted.
 MISS = 0.03
-#: Vectors and queries of a block.
-BLOCK, QUERY_BLOCK = 16_384, 2_048
+#: Vectors of a block.
+BLOCK = 16_384
+
+
+def _matrix(vectors: pa.Array, rows: int) -> np.ndarray:
+    return np.asarray(vectors.flatten(), np.float64).reshape(rows, -1)
 
 
-def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    return np.asarray(column.combine_chunks().flatten(), np.float64).reshape(rows, -1)
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
+    """Neighbouring rows with the same (size, block, asks): these values, the ids and the vectors."""
+    keys = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+    edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        if end > start:
+            rows = batch.slice(start, end - start)
+            yield tuple(keys[start].tolist()), rows["id"].to_numpy(), _matrix(rows["vector"], end - start)
 
 
 class Forest:
@@ -87,32 +100,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
         return rows.where(usable(F.col("vector"))).withColumn("size", F.size("vector"))
 
     vectors, queries = clean(vectors), clean(queries).dropDuplicates(["id"])
-    blocks, query_blocks = -(-vectors.count() // BLOCK) or 1, -(-queries.count() // QUERY_BLOCK) or 1
+    blocks = -(-vectors.count() // BLOCK) or 1
 
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
-
-    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
+    def answers(forest: Forest, ids: np.ndarray, matrix: np.ndarray, own: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
         out: list[tuple[int, int, float]] = []
-        if rows.num_rows and asked.num_rows:
-            ids, own = rows["id"].to_numpy(), asked["id"].to_numpy()
-            matrix, wanted = _matrix(rows["vector"], len(ids)), _matrix(asked["vector"], len(own))
-            lengths = np.sqrt((matrix * matrix).sum(axis=1))
-            forest = Forest(matrix)
-            for query_id, query, found in zip(own, wanted, forest.candidates(wanted, k + 1), strict=True):
-                found = found[ids[found] != query_id]
-                if len(found) > k:
-                    rough = forest.vectors[found] @ (query / np.linalg.norm(query)).astype(np.float32)
-                    found = found[rough >= np.partition(rough, -k)[-k] - 1e-5]
-                scores = (matrix[found] * query).sum(axis=1) / (lengths[found] * np.sqrt((query * query).sum()))
-                best = np.lexsort((ids[found], -scores))[:k]
-                out += zip([query_id] * len(best), ids[found][best], scores[best], strict=True)
+        for query_id, query, found in zip(own, wanted, forest.candidates(wanted, k + 1), strict=True):
+            found = found[ids[found] != query_id]
+            if len(found) > k:
+                rough = forest.vectors[found] @ (query / np.linalg.norm(query)).astype(np.float32)
+                found = found[rough >= np.partition(rough, -k)[-k] - 1e-5]
+            lengths = np.sqrt((matrix[found] * matrix[found]).sum(axis=1))
+            scores = (matrix[found] * query).sum(axis=1) / (lengths * np.sqrt((query * query).sum()))
+            best = np.lexsort((ids[found], -scores))[:k]
+            out += zip([query_id] * len(best), ids[found][best], scores[best], strict=True)
         columns = zip(*out, strict=True) if out else ([], [], [])
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "id", "score"])
-
-    keys = ["size", "block", "query_block"]
-    rows = dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-    asked = dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys)
-    found = rows.cogroup(asked).applyInArrow(search, "query_id long, id long, score double")
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "id", "score"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, forest = None, [], None
+        for batch in batches:
+            for (size, block, asks), ids, matrix in _stretches(batch):
+                if (size, block) != current:
+                    current, held, forest = (size, block), [], None
+                if not asks:
+                    held.append((ids, matrix))
+                elif held:
+                    if forest is None:
+                        held = [tuple(np.concatenate(parts) for parts in zip(*held, strict=True))]
+                        forest = Forest(held[0][1])
+                    yield answers(forest, *held[0], ids, matrix)
+
+    rows = vectors.select("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"), "id", "vector")
+    asked = queries.select("size", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(1).alias("asks"), "id", "vector")
+    keys = ["size", "block"]
+    found = rows.unionByName(asked).repartition(*keys).sortWithinPartitions(*keys, "asks", "id").mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -288,6 +288,25 @@ def test_nearest_recall_and_ties(spark):
     assert right >= 0.9 * 5 * len(found)
 
 
+def test_nearest_is_the_same_for_any_blocks_and_batches(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up vectors of two lengths around a few centres, so that neighbours are near and lie in several blocks.
+    centres = {size: rng.standard_normal((20, size)) for size in (8, 12)}
+    rows = [(i, (centres[8 + i % 2 * 4][i % 20] + 0.01 * rng.standard_normal(8 + i % 2 * 4)).tolist()) for i in range(900)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    one_block = prefix_forest.nearest(table, table.where("vec_id % 50 < 2")).collect()
+    monkeypatch.setattr(prefix_forest, "BLOCK", 100)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        several = prefix_forest.nearest(table, table.where("vec_id % 50 < 2")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert len(one_block) == 36 * 5 and len(several) == len(one_block)
+    assert len({(r.query_id, r.id) for r in one_block} & {(r.query_id, r.id) for r in several}) >= 0.9 * len(one_block)
+    assert prefix_forest.nearest(table.where("vec_id < 0"), table).count() == 0
+
+
 def test_empty_tables(spark, odd_docs, vocabulary, ranks):
     empty = odd_docs.where("doc_id < 0")
     for out in (token_counts.count_tokens(empty, vocabulary), curve_packing.pack(empty, vocabulary), exact_copies.exact_copies(empty), repeated_lines.drop_repeated_lines(empty), near_duplicates.near_duplicate_groups(empty), bpe_tree.encode_documents(empty, ranks)):
