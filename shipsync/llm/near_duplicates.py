@@ -12,6 +12,10 @@ full shingle sets. A second round looks at every remaining pair of a node whose
 ends aren't connected yet, across its blocks too: their full sets meet inside one
 task a block, which hands on a single link for two components. So no more rows
 are written for a group than it has members, however alike these are.
+
+Where many documents of a node stay unconnected, as pages that only share a
+template do, that node branches once more, by shingles that are rare among such
+documents: two sets that reach the threshold have one of their rarest in common.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ MISSED = 1e-4
 SMALL = 48
 #: Documents on each side of a block in the second round.
 PART = 256
+#: Parts of documents outside a node's main component that meet the whole node; with more, the node branches by rare shingles.
+FEW_PARTS = 4
+#: Counters that tell rare shingles from common ones. Shingles share them, which costs time at most.
+COUNTERS = 1 << 18
 #: Agreement of two sketches under the threshold by this much, about five standard deviations, rules a link out.
 MARGIN = 0.17
 
@@ -255,15 +263,24 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, threshold: f
     return materialised(with_both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
-def _crossing_blocks(large: DataFrame, rows: int) -> DataFrame:
-    """Blocks (block, id, label) in which every document outside a large node's main component meets the whole node.
+def _mixed(large: DataFrame, rows: int | None = None) -> DataFrame:
+    """The nodes (node, main, parts, outer_parts) of (node, id, label) with several labels.
 
-    Both sides are cut into parts of bounded size, and each pair of parts is a block.
+    `main` is the most frequent label. The parts say into how many pieces of bounded size all members and those with
+    another label are cut.
     """
     counts = large.groupBy("node", "label").count()
-    main = counts.groupBy("node").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("n"))
-    main = materialised(main.where(F.col("main.count") < F.col("n")).select("node", F.col("main.label").alias("main"), F.ceil(F.col("n") / PART).alias("parts"), F.ceil((F.col("n") - F.col("main.count")) / PART).alias("outer_parts")), rows)
-    members = large.select("node", "id", "label").join(main, "node")
+    main = counts.groupBy("node").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("n")).where("main.count < n")
+    parts, outer_parts = F.ceil(F.col("n") / PART), F.ceil((F.col("n") - F.col("main.count")) / PART)
+    return materialised(main.select("node", F.col("main.label").alias("main"), parts.alias("parts"), outer_parts.alias("outer_parts")), rows)
+
+
+def _crossing_blocks(large: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Blocks (block, id, label) in which every document outside the main component of a `mixed` node meets the whole node.
+
+    Both sides are cut into parts, and each pair of parts is a block.
+    """
+    members = large.select("node", "id", "label").join(mixed, "node")
 
     def blocks(rows: DataFrame, own_parts: str, other_parts: str, own_first: bool) -> DataFrame:
         own = F.pmod(F.xxhash64("id"), F.col(own_parts))
@@ -274,6 +291,44 @@ def _crossing_blocks(large: DataFrame, rows: int) -> DataFrame:
     return blocks(members, "parts", "outer_parts", True).unionByName(blocks(members.where(F.col("label") != F.col("main")), "outer_parts", "parts", False))
 
 
+def rare_nodes(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Nodes (node, id, label) of the documents (id, label, text) that share a shingle which is rare for both.
+
+    All shingles have one order, rare ones first. Two sets that reach the threshold share one of the first that remain
+    when each set is cut by the part they must have in common. Nodes with a single label are left out, and of those
+    with the same members one is kept.
+    """
+    percent = round(100 * threshold)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, np.int64)
+        for _, texts in slices(batches):
+            for shingles in shingle_sets(texts, words):
+                np.add.at(held, shingles % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["counter", "n"])
+
+    # One row for each counter at most, whatever the number of documents.
+    totals = docs.select("id", "text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in slices(batches):
+            nodes = []
+            for shingles in shingle_sets(texts, words):
+                shared = -(-percent * len(shingles) // 100)
+                order = np.lexsort((shingles, common[shingles % np.uint64(COUNTERS)]))
+                nodes.append(shingles[order[: len(shingles) - shared + 1]].view(np.int64))
+            ids = np.repeat(np.array(keys, np.int64), [len(n) for n in nodes])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(ids)], ["node", "id"])
+
+    nodes = materialised(docs.select("id", "text").mapInArrow(rarest, "node long, id long").join(docs.select("id", "label"), "id"))
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members"), (F.min("label") < F.max("label")).alias("mixed"))
+    once = sizes.where("mixed").groupBy("members", "count").agg(F.min("node").alias("node")).select("node")
+    return materialised(nodes.join(once, "node").select("node", "id", "label"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents connected by links of at least `threshold` Jaccard similarity of their sets of `words` shingles.
 
@@ -300,7 +355,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
 
-    open_blocks = labelled(blocks).unionByName(_crossing_blocks(materialised(labelled(large), rows), rows))
+    large = materialised(labelled(large), rows)
+    mixed = _mixed(large, rows)
+    open_blocks = labelled(blocks).unionByName(_crossing_blocks(large, mixed.where(F.col("outer_parts") <= FEW_PARTS)))
+    scattered = mixed.where(F.col("outer_parts") > FEW_PARTS)
+    if not scattered.isEmpty():
+        loose = large.join(scattered, "node", "left_semi").select("id", "label").distinct()
+        rare = rare_nodes(materialised(texts.join(loose, "id")), words, threshold)
+        open_blocks = open_blocks.unionByName(_crossing_blocks(rare, _mixed(rare)))
     open_blocks = materialised(contested(open_blocks, distinct, threshold))
     if not open_blocks.isEmpty():
         # A label is the smallest id of its component, so links between labels join whole components.

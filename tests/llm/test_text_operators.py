@@ -12,6 +12,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -142,6 +143,37 @@ def test_near_duplicates_within_shared_wording(spark):
     assert {r.id: r.component for r in found} == {i: i - i % 2 for i, _ in docs}
 
 
+def test_near_duplicates_among_many_pages_of_a_template(spark, monkeypatch):
+    # Made-up pages that share 70 of 100 words, which is below the threshold; every tenth has a near copy.
+    docs = []
+    for page in range(3000):
+        own = [f"own{page - page % 10 if page % 10 < 2 else page}word{k}" for k in range(30)]
+        docs.append((page, " ".join([f"template{k}" for k in range(70)] + own[:-2] + [f"end{page}", f"last{page}"])))
+    want = {i: i - 1 if i % 10 == 1 else i for i, _ in docs}
+    crossing, written = near_duplicates._crossing_blocks, []
+    monkeypatch.setattr(near_duplicates, "_crossing_blocks", lambda *args: written.append(crossing(*args)) or written[-1])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), words=1).collect()
+    assert {r.id: r.component for r in found} == want
+    assert len(written) == 2 and sum(blocks.count() for blocks in written) < 20 * len(docs)
+
+
+def test_similar_sets_share_a_rare_shingle(spark):
+    # Made-up texts of 5 to 40 words, some common and some rare, with variants around the threshold.
+    rng, docs = random.Random(5), []
+    for _ in range(60):
+        words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randint(5, 40))]
+        for _ in range(4):
+            docs.append((len(docs), " ".join(w if rng.random() > 0.08 else f"w{rng.randrange(900)}" for w in words)))
+    sets = {i: set(text.split()) for i, text in docs}
+    want = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    rows = near_duplicates.rare_nodes(spark.createDataFrame(docs, "id long, text string").withColumn("label", F.col("id")), 1, 0.8)
+    nodes = {}
+    for row in rows.collect():
+        nodes.setdefault(row.node, set()).add(row.id)
+    together = {(a, b) for ids in nodes.values() for a in ids for b in ids if a < b}
+    assert len(want) > 50 and want <= together
+
+
 def test_corpus_keeps_one_of_repeated_rows_and_other_texts_of_an_id(spark):
     # Made-up rows: a repeated one, and ids with two texts of which one is a copy or a near copy.
     words = [f"word{k}" for k in range(200)]
