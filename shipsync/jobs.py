@@ -427,6 +427,15 @@ def staging_archive(spark, source_dir, cfg=None, days: int = 3, target: str | No
     return D.staging_archive(spark, _src(spark, source_dir, *ALL), cfg, _last_days(cfg, days), target)
 
 
+def orphan_key_history(spark, source_dir, cfg=None, days: int = 7, target: str | None = None):
+    """Record the orphan keys of the loads of the days before as_of, each day once, and how they change from day to day.
+
+    Without a target the record starts anew.
+    """
+    cfg, target = _cfg(cfg), target or _fresh(spark, "orphan_key_history", source_dir)
+    return Q.orphan_key_history(spark, _src(spark, source_dir, *ALL), _last_days(cfg, days + 1)[:-1], target)
+
+
 def lasting_record_ids(spark, source_dir, cfg=None, days: int = 3, target: str | None = None):
     """Number accounts and addresses so that a record keeps its number; without a target numbering starts anew."""
     cfg, target = _cfg(cfg), target or _fresh(spark, "lasting_record_ids", source_dir)

@@ -8,7 +8,10 @@ key costs one row per partition, not one row per fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipsync.config import StagingConfig
@@ -21,6 +24,8 @@ from shipsync.plans.shipments import (
     FACT_COLUMNS, JOB_ADDRESS_PARTS, Sources, job_address_key, rep_key, window_facts,
 )
 from shipsync.schemas import SOURCE_SCHEMAS, UPSERT_KEYS
+from shipsync.sources.sinks import current_folders, sink_append
+from shipsync.sources.tables import scan_table
 
 # (dimension name, fact key, dimension table, dimension key, current flag or None)
 DIMENSIONS = (
@@ -262,20 +267,59 @@ def repeated_row_count(df: DataFrame, first: str, per_value: DataFrame | None =
     return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("violations"))
 
 
-def orphan_counts(fact: DataFrame, sources: Sources) -> DataFrame:
-    """(check_name, violations): fact rows whose key finds no row, per dimension, in one pass over the fact."""
-    keys = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(fk).alias("key")) for name, fk, *_ in DIMENSIONS])
-    counts = fact.select(F.inline(keys)).groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("_n"))
+def _fact_keys() -> Column:
+    """A fact row's dimension keys, as (dimension, key)."""
+    return F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(fk).alias("key")) for name, fk, *_ in DIMENSIONS])
+
+
+def _dimension_keys(sources: Sources) -> DataFrame:
+    """The distinct keys (dimension, key) of all dimensions."""
     members = None
     for name, _, table, dk, _ in DIMENSIONS:
         more = distinct_keys(sources[table], dk, "key").withColumn("dimension", F.lit(name))
         members = more if members is None else members.unionByName(more)
-    orphans = counts.join(members, ["dimension", "key"], "left_anti")
+    return members
+
+
+def orphan_counts(fact: DataFrame, sources: Sources) -> DataFrame:
+    """(check_name, violations): fact rows whose key finds no row, per dimension, in one pass over the fact."""
+    counts = fact.select(F.inline(_fact_keys())).groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = counts.join(_dimension_keys(sources), ["dimension", "key"], "left_anti")
     names = [f"orphan_{name}" for name, *_ in DIMENSIONS]
     totals = [F.coalesce(F.sum(F.when(F.concat(F.lit("orphan_"), "dimension") == n, F.col("_n"))), F.lit(0)).alias(n) for n in names]
     return orphans.agg(*totals).unpivot([], names, "check_name", "violations")
 
 
+def orphans_by_load_date(sources: Sources, days: Sequence[date]) -> DataFrame:
+    """(load_date, dimension, orphans): rows loaded on each of the days whose key finds no row; 0 where all do."""
+    asked = sources["fact_shipments"].sparkSession.createDataFrame([(day, name) for day in days for name, *_ in DIMENSIONS], "load_date date, dimension string")
+    if not days:
+        return asked.withColumn("orphans", F.lit(0).cast("long"))
+    # One range of load dates reaches the scan; the last join leaves out days in between that weren't asked for.
+    loaded = F.col("fs_etl_load_date")
+    fact = sources["fact_shipments"].where((loaded >= F.lit(min(days))) & (loaded < F.lit(max(days) + timedelta(days=1))))
+    keys = fact.select(F.to_date(loaded).alias("load_date"), F.inline(_fact_keys()))
+    counts = keys.groupBy("load_date", "dimension", "key").agg(F.count(F.lit(1)).alias("n"))
+    orphans = counts.join(_dimension_keys(sources), ["dimension", "key"], "left_anti").groupBy("load_date", "dimension").agg(F.sum("n").alias("n"))
+    return asked.join(orphans, ["load_date", "dimension"], "left").select("load_date", "dimension", F.coalesce("n", F.lit(0)).alias("orphans"))
+
+
+def orphan_key_history(spark: SparkSession, sources: Sources, days: Sequence[date], target: str) -> DataFrame:
+    """Record how many keys of each day's load had no dimension row on the day they were first counted, and report all days.
+
+    Dimensions are completed later, so the count of a past day can't be had again: a day that is
+    recorded is left alone, and new days are appended together. The loads of the given days should be
+    over. Returns (load_date, dimension, orphans, change), the change since the recorded day before.
+    """
+    path = f"{target}/orphan_keys"
+    recorded = {row.load_date for row in scan_table(spark, path).select("load_date").distinct().collect()} if current_folders(spark, path) else None
+    new = sorted(set(days) - (recorded or set()))
+    if new or recorded is None:
+        sink_append(orphans_by_load_date(sources, new), path)
+    before = F.lag("orphans").over(Window.partitionBy("dimension").orderBy("load_date"))
+    return scan_table(spark, path).select("load_date", "dimension", "orphans", (F.col("orphans") - before).alias("change"))
+
+
 def source_quality_report(sources: Sources, cfg: StagingConfig) -> DataFrame:
     """Rows breaking basic promises in every source table, and orphan fact keys (43 rows)."""
     out = orphan_counts(sources["fact_shipments"], sources).select(F.lit("fact_shipments").alias("table_name"), "check_name", "violations")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from shipsync import jobs
 from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key
 from shipsync.plans import monitoring as M
+from shipsync.plans import quality as Q
 from shipsync.plans.lookups import eligible_shipment_keys
 from shipsync.sources.tables import load_sources
 
@@ -44,3 +47,20 @@ def test_lag_quantiles_within_rank_bound(spark, sf01):
         v = out[q]
         ranks = [i + 1 for i, x in enumerate(lags) if math.isclose(x, v, rel_tol=1e-9, abs_tol=1e-9)]
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_orphan_keys_are_recorded_once_a_day(spark, sf001, scratch):
+    names = ["fact_shipments", *(table for _, _, table, *_ in Q.DIMENSIONS)]
+    tables = {name: rows.toPandas() for name, rows in load_sources(spark, sf001, names).items()}
+    fact, want = tables["fact_shipments"], {}
+    for i in range(1, 6):
+        day = CFG.as_of - timedelta(days=i)
+        loaded = fact[fact["fs_etl_load_date"].dt.date == day]
+        want |= {(day, name): int((~loaded[fk].isin(tables[table][dk].dropna())).sum()) for name, fk, table, dk, _ in Q.DIMENSIONS}
+    assert any(want.values())
+    earlier = jobs.orphan_key_history(spark, sf001, CFG.replace(as_of=CFG.as_of - timedelta(days=2)), days=3, target=scratch)
+    assert earlier.count() == 3 * len(Q.DIMENSIONS)
+    for _ in range(2):
+        rows = jobs.orphan_key_history(spark, sf001, CFG, days=5, target=scratch).collect()
+        assert len(rows) == len(want) and {(r.load_date, r.dimension): r.orphans for r in rows} == want
+        assert all(r.change == (want[r.load_date, r.dimension] - want[before] if (before := (r.load_date - timedelta(days=1), r.dimension)) in want else None) for r in rows)
