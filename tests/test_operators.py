@@ -158,3 +158,16 @@ def test_reference_check_spreads_a_hot_key(spark):
     for job, total in (("hot", 2000), (None, 1000)):
         counts = [r["count"] for r in per_task if r["job"] == job]
         assert sum(counts) == total and max(counts) < total * 0.7
+
+
+def physical_plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_reference_check_sends_no_keys_through_the_driver(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id int, job string")
+    checked = join_validate_reference(rows, "job", spark.createDataFrame([("A ",), ("c",)], "warehouse_id string"), "warehouse_id")
+    assert "Broadcast" not in physical_plan(checked, capsys)
+    assert sorted(checked.collect()) == [(1, "a"), (2, None), (3, None)]
