@@ -76,8 +76,12 @@ def stg_channel_accounts(sources: Sources, cfg: StagingConfig, channel_products:
 
 
 def stg_channel_addresses(sources: Sources, cfg: StagingConfig) -> DataFrame:
-    """A ship-to and a mail-to address row per channel of an account-bearing type, from one scan."""
-    channels = filter_in_list(sources["channels"], "dc_agent_type", cfg.account_agent_types, cfg.fold_text)
+    """A ship-to and a mail-to address row per channel of an account-bearing type, from one scan.
+
+    The channels are dealt out evenly first: the address rows take many times the space of a compressed file, and the task
+    that reads it would sort all of them.
+    """
+    channels = filter_in_list(sources["channels"], "dc_agent_type", cfg.account_agent_types, cfg.fold_text).hint("rebalance")
     common = [
         F.col("dc_id_no").alias("dc_id_no"),
         F.col("dc_id_no").alias("dcw_id"),

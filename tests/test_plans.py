@@ -64,3 +64,16 @@ def test_fact_keys_are_reduced_before_the_shuffle(sources, capsys):
     scan_line = next(i for i, line in enumerate(tree.splitlines()) if "Scan parquet" in line and "(1)" in line)
     above = tree.splitlines()[:scan_line]
     assert any("HashAggregate" in line for line in above[-4:]), "partial aggregate right above the fact scan"
+
+
+def test_channel_addresses_are_not_sorted_where_they_are_read(spark, capsys):
+    from shipsync.plans.channels import SHIP_ADDRESS_PARTS, stg_channel_addresses
+
+    names = ["dc_id_no", "dc_agent_type", *SHIP_ADDRESS_PARTS]
+    channels = spark.createDataFrame([(f"C{i}", "REP", *"abcdefg", 1) for i in range(20)] * 2, ", ".join(f"{n} string" for n in names) + ", dc_active_flag int")
+    rows = stg_channel_addresses({"channels": channels}, StagingConfig())
+    capsys.readouterr()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.rfind("REBALANCE") > plan.rfind("Aggregate") > 0  # the plan is printed from its last step to the scan
+    assert rows.count() == 40
