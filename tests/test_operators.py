@@ -171,3 +171,13 @@ def test_reference_check_sends_no_keys_through_the_driver(spark, capsys):
     checked = join_validate_reference(rows, "job", spark.createDataFrame([("A ",), ("c",)], "warehouse_id string"), "warehouse_id")
     assert "Broadcast" not in physical_plan(checked, capsys)
     assert sorted(checked.collect()) == [(1, "a"), (2, None), (3, None)]
+
+
+def test_duplicate_texts_are_found_by_one_digest(spark, capsys):
+    texts = spark.createDataFrame([("a", "X ", 1), ("A", "x", 1), ("a", None, 1), ("a", "", 1), ("a", None, 1)], "p string, q string, n int")
+    once, merged = distinct_rows(texts), agg_survivorship_max(texts, ["p", "q"], ["n"])
+    for df, keys in ((once, 2), (merged, 1)):
+        shuffled_by = physical_plan(df, capsys).partition("hashpartitioning(")[2].partition("), ENSURE")[0]
+        assert len(shuffled_by.split(",")) == keys + 1  # the last is the number of partitions
+        assert {tuple(r) for r in df.collect()} == {("A", "X ", 1), ("a", None, 1), ("a", "", 1)}
+        assert df.count() == 3
