@@ -77,3 +77,10 @@ def test_channel_addresses_are_not_sorted_where_they_are_read(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.rfind("REBALANCE") > plan.rfind("Aggregate") > 0  # the plan is printed from its last step to the scan
     assert rows.count() == 40
+
+
+def test_asset_plan_leaves_out_the_stages_it_refers_to(spark, sf001, capsys):
+    from shipsync.jobs import _assets
+
+    plan = plan_text(_assets(spark, sf001, CFG), capsys)
+    assert "dim_product" in plan and "dim_billto" not in plan  # only accounts, addresses and orders read bill-to versions
