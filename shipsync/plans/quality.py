@@ -18,7 +18,7 @@ from shipsync.config import StagingConfig
 from shipsync.functions.dates import date_from_key
 from shipsync.functions.text import fold, trim_spaces
 from shipsync.operators.filters import filter_current_rows
-from shipsync.operators.joins import distinct_keys, spread_join
+from shipsync.operators.joins import distinct_keys, shuffled, spread_join
 from shipsync.plans.lookups import eligible_orders, eligible_shipment_keys
 from shipsync.plans.shipments import (
     FACT_COLUMNS, JOB_ADDRESS_PARTS, Sources, job_address_key, rep_key, window_facts,
@@ -367,7 +367,7 @@ def fact_quarantine(sources: Sources, cfg: StagingConfig) -> DataFrame:
 def fact_quarantine_rows(sources: Sources, cfg: StagingConfig, verdict: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted window fact rows unchanged, quarantined window fact rows with their reason), by the verdict per shipment."""
     rows = window_facts(sources, cfg).select(*FACT_COLUMNS).distinct()
-    x = rows.join(verdict, "fs_shipments_key")
+    x = rows.join(shuffled(verdict), "fs_shipments_key")
     accepted = x.where(~F.col("quarantined")).select(*FACT_COLUMNS)
     quarantined = x.where(F.col("quarantined")).select(*FACT_COLUMNS, "reason")
     return accepted, quarantined

@@ -4,6 +4,8 @@ product or a nested-loop join."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shipsync.config import StagingConfig
@@ -50,6 +52,27 @@ def test_stage_plan_shape(sources, capsys, name):
         assert "GreaterThan(fs_etl_load_date,2026-11-21T00:00)" in block
 
 
+def broadcast_tables(text: str) -> set[str]:
+    """The source tables that a formatted plan reads below a broadcast."""
+    tables = dict(re.findall(r"^\((\d+)\) Scan parquet.*?/(\w+)\.parquet", text, re.M | re.S))
+    found, depth = set(), None
+    for line in text.split("\n\n")[0].splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at <= depth:
+            depth = None
+        if depth is None and "BroadcastExchange" in line:
+            depth = at
+        if depth is not None and (scan := re.search(r"Scan parquet\s+\((\d+)\)", line)):
+            found.add(tables[scan[1]])
+    return found
+
+
+@pytest.mark.parametrize("name", [name for name in sorted(STAGES) if name.startswith("stg_")])
+def test_tables_that_grow_are_not_broadcast(sources, capsys, name):
+    text = plan_text(STAGES[name](sources), capsys)
+    assert broadcast_tables(text) <= {"dim_product", "dim_sales_office", "dim_sales_personnel"}
+
+
 def test_fact_scan_is_pruned(sources, capsys):
     text = plan_text(STAGES["stg_accounts"](sources), capsys)
     block = next(b for b in text.split("\n\n") if "fact_shipments.parquet" in b)
