@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -178,6 +179,27 @@ def test_account_mirror_matches_a_direct_merge(spark, sources, scratch):
     assert mirror == want
 
 
+@pytest.fixture
+def side_by_side(monkeypatch):
+    """Replaces daily_sync by a short wait; holds how many runs were under way as each began."""
+    running, found = [], []
+
+    def run(spark, sources, cfg, target):
+        running.append(target)
+        found.append(len(running))
+        time.sleep(0.2)
+        running.remove(target)
+        return spark.createDataFrame([], Y.COUNT_SCHEMA)
+
+    monkeypatch.setattr(Y, "daily_sync", run)
+    return found
+
+
+def test_backfill_dates_follow_one_another(spark, scratch, side_by_side):
+    Y.daily_sync_backfill(spark, {}, CFG, Y.date_range(dt.date(2026, 11, 29), dt.date(2026, 12, 1)), scratch)
+    assert side_by_side == [1, 1, 1]
+
+
 def test_backfill_counts_equal_each_days_stages(spark, sources, scratch):
     days = [dt.date(2026, 11, 25), dt.date(2026, 12, 1)]
     got = {(r["as_of"], r["table_name"]): r["row_count"]
