@@ -200,6 +200,12 @@ def test_backfill_dates_follow_one_another(spark, scratch, side_by_side):
     assert side_by_side == [1, 1, 1]
 
 
+def test_compared_runs_follow_one_another(spark, scratch, side_by_side):
+    with pytest.raises(FileNotFoundError):  # the replaced runs write no tables
+        Y.staging_rerun_check(spark, {}, CFG, os.path.join(scratch, "a"), os.path.join(scratch, "b"))
+    assert side_by_side == [1, 1]
+
+
 def test_backfill_counts_equal_each_days_stages(spark, sources, scratch):
     days = [dt.date(2026, 11, 25), dt.date(2026, 12, 1)]
     got = {(r["as_of"], r["table_name"]): r["row_count"]
