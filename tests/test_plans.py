@@ -107,3 +107,12 @@ def test_asset_plan_leaves_out_the_stages_it_refers_to(spark, sf001, capsys):
 
     plan = plan_text(_assets(spark, sf001, CFG), capsys)
     assert "dim_product" in plan and "dim_billto" not in plan  # only accounts, addresses and orders read bill-to versions
+
+
+def test_wide_assets_are_shuffled_once(spark, sources, scratch, capsys):
+    """The links and tags of a written extract are settled without the names and addresses of the assets."""
+    S.stg_asset_extract(sources, CFG).write.parquet(f"{scratch}/extract")
+    keys = spark.createDataFrame([("A1",)], "warehouse_id string")
+    plan = plan_text(S.stg_assets(sources, CFG, spark.read.parquet(f"{scratch}/extract"), keys, keys), capsys)
+    exchanges = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", block)]
+    assert len([block for block in exchanges if "shipto_customer_address_1" in block]) == 1
