@@ -116,3 +116,11 @@ def test_wide_assets_are_shuffled_once(spark, sources, scratch, capsys):
     plan = plan_text(S.stg_assets(sources, CFG, spark.read.parquet(f"{scratch}/extract"), keys, keys), capsys)
     exchanges = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", block)]
     assert len([block for block in exchanges if "shipto_customer_address_1" in block]) == 1
+
+
+def test_rows_for_review_are_found_without_a_broadcast(spark, capsys):
+    """Orders made up for the test, few enough for Spark to broadcast them by itself."""
+    orders = spark.createDataFrame([("A1", "2026-10-01"), ("A1", "2026-10-02"), ("B2", None)], "warehouse_id string, order_entry_date string")
+    _, rest = S.one_row_per_order(orders)
+    assert "BroadcastHashJoin" not in plan_text(rest, capsys)
+    assert [tuple(row) for row in rest.collect()] == [("A1", "2026-10-01")]
