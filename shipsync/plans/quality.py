@@ -349,10 +349,10 @@ def fact_quarantine(sources: Sources, cfg: StagingConfig) -> DataFrame:
     )
     repeated = per_key.where(F.col("_copies") > 1).select("fs_shipments_key")
     variants = (
-        window.join(repeated, "fs_shipments_key", "left_semi").distinct()
+        window.join(shuffled(repeated), "fs_shipments_key", "left_semi").distinct()
         .groupBy("fs_shipments_key").agg(F.count(F.lit(1)).alias("_variants"))
     )
-    x = per_key.join(variants, "fs_shipments_key", "left")
+    x = per_key.join(shuffled(variants), "fs_shipments_key", "left")
     checks = [(F.coalesce(F.col("_variants"), F.lit(1)) > 1, "conflicting_copies"), (F.col("_null_flag"), "null_flag")]
     for name, fk, table, dk, _ in DIMENSIONS[:5]:
         keys = distinct_keys(sources[table], dk, f"_has_{name}")

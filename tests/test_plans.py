@@ -124,3 +124,9 @@ def test_rows_for_review_are_found_without_a_broadcast(spark, capsys):
     _, rest = S.one_row_per_order(orders)
     assert "BroadcastHashJoin" not in plan_text(rest, capsys)
     assert [tuple(row) for row in rest.collect()] == [("A1", "2026-10-01")]
+
+
+def test_quarantine_needs_no_broadcast(sources, capsys):
+    from shipsync.plans.quality import fact_quarantine
+
+    assert "BroadcastHashJoin" not in plan_text(fact_quarantine(sources, CFG), capsys)
