@@ -206,6 +206,26 @@ def test_compared_runs_follow_one_another(spark, scratch, side_by_side):
     assert side_by_side == [1, 1]
 
 
+def test_stages_of_a_run_follow_one_another(spark, scratch, monkeypatch):
+    """Stages planned at once would add up in the driver's memory. The facts are made up for the test."""
+    running, most, order = [], [], []
+
+    def write_table(store, run, table, df):
+        running.append(table)
+        order.append(table)
+        time.sleep(0.1)
+        most.append(len(running))
+        running.remove(table)
+        return 0
+
+    monkeypatch.setattr(RunStore, "write_table", write_table)
+    monkeypatch.setattr(Y, "_stage_builders", lambda *_: {name: lambda: spark.range(1) for name in SHIPMENT_STAGES})
+    facts = spark.createDataFrame([(dt.datetime(2026, 11, 30),)], "fs_etl_load_date timestamp")
+    counts = Y.daily_sync(spark, {"fact_shipments": facts}, StagingConfig(), scratch)
+    assert max(most) == 1 and order == list(SHIPMENT_STAGES)
+    assert [tuple(row) for row in counts.collect()] == [(name, 0) for name in SHIPMENT_STAGES]
+
+
 def test_backfill_counts_equal_each_days_stages(spark, sources, scratch):
     days = [dt.date(2026, 11, 25), dt.date(2026, 12, 1)]
     got = {(r["as_of"], r["table_name"]): r["row_count"]
